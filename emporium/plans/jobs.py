@@ -12,6 +12,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emporium.plans import extras as _ex
+from emporium.plans import measures as _ms
+from emporium.plans import quality as _q
 from emporium.plans import reports
 from emporium.plans import warehouse as wh
 from emporium.plans.inputs import Inputs
@@ -209,3 +212,115 @@ def customer_ltv(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def weekday_heatmap(spark: SparkSession, raw_dir: str) -> DataFrame:
     return reports.weekday_heatmap(Inputs(spark, raw_dir).fact)
+
+
+# ---------------------------------------------------------------------------
+# measures, checks and further reports
+# ---------------------------------------------------------------------------
+
+
+
+def measures_overall(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return _ms.measures_overall(Inputs(spark, raw_dir).fact)
+
+
+def measures_by_month(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return _ms.measures_by_month(Inputs(spark, raw_dir).fact)
+
+
+def measures_by_category(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return _ms.measures_by_category(Inputs(spark, raw_dir).fact)
+
+
+def measures_by_region_segment(spark: SparkSession, raw_dir: str) -> DataFrame:
+    i = Inputs(spark, raw_dir)
+    return _ms.measures_by_region_segment(i.fact, i.dim_customer)
+
+
+def measures_by_promotion_type(spark: SparkSession, raw_dir: str) -> DataFrame:
+    i = Inputs(spark, raw_dir)
+    return _ms.measures_by_promotion_type(i.fact, i.dim_promotion)
+
+
+def gmv_period_growth(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return _ms.gmv_period_growth(Inputs(spark, raw_dir).fact)
+
+
+def high_value_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    i = Inputs(spark, raw_dir)
+    return _ms.high_value_customers(i.fact, i.customer_behavior)
+
+
+def cohort_repeat_share(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return _ms.cohort_repeat_share(Inputs(spark, raw_dir).customer_behavior)
+
+
+def _all_tables(i: Inputs) -> dict[str, DataFrame]:
+    return {
+        "ods_orders_raw": i.orders,
+        "ods_customers_raw": i.customers,
+        "ods_promotions_raw": i.promotions,
+        "dim_date": i.dim_date,
+        "dim_customer": i.dim_customer,
+        "dim_product": i.dim_product,
+        "dim_promotion": i.dim_promotion,
+        "order_fact": i.fact,
+        "daily_sales": i.daily_sales,
+        "category_monthly": i.category_monthly,
+        "customer_behavior": i.customer_behavior,
+        "promotion_effect": i.promotion_effect,
+    }
+
+
+def unique_key_check(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return _q.unique_key_check(_all_tables(Inputs(spark, raw_dir)), _q.UNIQUE_KEYS)
+
+
+def not_null_check(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return _q.not_null_check(_all_tables(Inputs(spark, raw_dir)), _q.NOT_NULL_COLUMNS)
+
+
+def mart_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
+    i = Inputs(spark, raw_dir)
+    return _q.mart_reconciliation(i.fact, _all_tables(i))
+
+
+def orphan_reference_check(spark: SparkSession, raw_dir: str) -> DataFrame:
+    i = Inputs(spark, raw_dir)
+    return _q.orphan_reference_check(i.fact, i.dim_customer, i.dim_promotion)
+
+
+def cleaning_path_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
+    i = Inputs(spark, raw_dir)
+    return _q.cleaning_path_reconciliation(i.fact, i.strict_orders)
+
+
+def return_rate_by_category_month(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return _ex.return_rate_by_category_month(Inputs(spark, raw_dir).fact)
+
+
+def ship_delay_by_month(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return _ex.ship_delay_by_month(Inputs(spark, raw_dir).fact)
+
+
+def payment_mix_by_month(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return _ex.payment_mix_by_month(Inputs(spark, raw_dir).fact)
+
+
+def promo_vs_nonpromo_monthly(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return _ex.promo_vs_nonpromo_monthly(Inputs(spark, raw_dir).fact)
+
+
+def late_line_report(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return _ex.late_line_report(wh.order_fact(Inputs(spark, raw_dir).orders, keep=["etl_time"]))
+
+
+def top_products_per_category(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return _ex.top_products_per_category(Inputs(spark, raw_dir).dim_product)
+
+
+def customer_360(spark: SparkSession, raw_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Build and store the wide customer table."""
+    i = Inputs(spark, raw_dir)
+    st = _store(spark, raw_dir, store)
+    return st.write(_ex.customer_360(i.fact, i.customer_behavior, i.dim_customer), "customer_360")
