@@ -324,3 +324,37 @@ def customer_360(spark: SparkSession, raw_dir: str, store: TableStore | None = N
     i = Inputs(spark, raw_dir)
     st = _store(spark, raw_dir, store)
     return st.write(_ex.customer_360(i.fact, i.customer_behavior, i.dim_customer), "customer_360")
+
+
+# ---------------------------------------------------------------------------
+# month backfill of the stored fact
+# ---------------------------------------------------------------------------
+
+
+def backfill_fact_months(
+    spark: SparkSession,
+    raw_dir: str,
+    first_month: str | None = None,
+    last_month: str | None = None,
+    store: TableStore | None = None,
+) -> DataFrame:
+    """Rebuild the stored order fact for the order months first..last ('YYYY-MM').
+
+    Without a range, every month from the first to the last valid order month
+    of the raw lines is rebuilt. Only the month partitions inside the range are
+    replaced; returns the fact rows of the range after the run.
+    """
+    from emporium.streaming.incremental import backfill_fact_months as _backfill
+
+    st = _store(spark, raw_dir, store)
+    orders = raw.read_orders(spark, raw_dir)
+    if first_month is None or last_month is None:
+        span = wh.order_fact(orders).agg(
+            F.date_format(F.min("order_date"), "yyyy-MM").alias("lo"),
+            F.date_format(F.max("order_date"), "yyyy-MM").alias("hi"),
+        ).first()
+        if span["lo"] is None:
+            return wh.order_fact(orders).limit(0)
+        first_month = first_month or span["lo"]
+        last_month = last_month or span["hi"]
+    return _backfill(spark, orders, st.path("order_fact"), first_month, last_month)

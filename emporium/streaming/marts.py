@@ -142,9 +142,40 @@ def streaming_category_monthly(spark: SparkSession, source: str, store: TableSto
     return empty if mart is None else mart.select(*empty.columns)
 
 
+def upsert_by_key(
+    spark: SparkSession, mart_path: str, recomputed: DataFrame, key: str, buckets: int = BUCKETS
+) -> None:
+    """Replace the rows of the recomputed keys in a mart stored by key bucket.
+
+    Only the buckets holding a recomputed key are rewritten: their new contents
+    are the old rows of other keys plus the recomputed rows. Keys are matched
+    null-safely, so a NULL key is one key like any other.
+    """
+    fresh = recomputed.withColumn("_bucket", bucket_of(key, buckets))
+    touched = _touched(fresh, ["_bucket"])
+    if not touched:
+        return
+    if _exists(spark, mart_path):
+        old = spark.read.parquet(mart_path).filter(_in(["_bucket"], touched))
+        keys = fresh.select(F.col(key).alias("_k"))
+        kept = old.join(keys, old[key].eqNullSafe(keys["_k"]), "left_anti")
+        fresh = kept.unionByName(fresh.select(*old.columns))
+    write_partitions(fresh, mart_path, ["_bucket"])
+
+
+def _lines_of_keys(m: StreamingMart, batch_lines: DataFrame, key: str) -> DataFrame:
+    """All stored lines of the keys present in a batch (bucket-pruned, then semi-joined)."""
+    touched = _touched(batch_lines, ["_bucket"])
+    keys = batch_lines.select(F.col(key).alias("_k")).distinct()
+    stored = m.lines().filter(_in(["_bucket"], touched))
+    return stored.join(keys, stored[key].eqNullSafe(keys["_k"]), "left_semi").select(*FACT_COLUMNS)
+
+
 def streaming_promotion_effect(
     spark: SparkSession, source: str, store: TableStore, dim_promo: DataFrame, files_per_batch=None
 ) -> DataFrame:
+    """Promotion rows of the promotions a batch reaches are recomputed from all
+    their stored lines and upserted; other promotions keep their rows."""
     m = StreamingMart(spark, store, "promotion_effect")
     empty = wh.promotion_effect(wh.order_fact(spark.createDataFrame([], RAW_ORDERS)), dim_promo)
 
@@ -155,14 +186,9 @@ def streaming_promotion_effect(
             .withColumn("_bucket", bucket_of("promotion_id"))
         )
         write_partitions(lines, m.lines_path, ["_bucket", "_batch"])
-        buckets = _touched(lines, ["_bucket"])
-        if not buckets:
-            return
-        scope = m.lines().filter(_in(["_bucket"], buckets))
-        recomputed = wh.promotion_effect(scope.select(*FACT_COLUMNS), dim_promo).withColumn(
-            "_bucket", bucket_of("promotion_id")
-        )
-        write_partitions(recomputed, m.mart_path, ["_bucket"])
+        stored = _lines_of_keys(m, spark.read.parquet(m.lines_path).filter(F.col("_batch") == batch_id),
+                                "promotion_id")
+        upsert_by_key(spark, m.mart_path, wh.promotion_effect(stored, dim_promo), "promotion_id")
 
     m.run(raw_order_stream(spark, source, files_per_batch), handle)
     mart = m.mart()
@@ -172,31 +198,29 @@ def streaming_promotion_effect(
 def streaming_customer_behavior(
     spark: SparkSession, source: str, store: TableStore, dim_cust: DataFrame, files_per_batch=None
 ) -> DataFrame:
-    """Customer rows are recomputed per customer hash bucket. Recency depends on
-    the latest order date of all lines, which moves for every customer, so the
-    stored rows keep their last order date and recency is taken at read time
-    from the latest date stored with the lines."""
+    """Customer rows of the customers a batch reaches are recomputed from all
+    their stored lines and upserted. Recency depends on the latest order date of
+    all lines, which moves for every customer, so stored rows keep their last
+    order date and recency is taken at read time from the latest stored date."""
     m = StreamingMart(spark, store, "customer_behavior")
     empty = wh.customer_behavior(wh.order_fact(spark.createDataFrame([], RAW_ORDERS)), dim_cust)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         lines = _fact_lines(batch, batch_id).withColumn("_bucket", bucket_of("customer_id"))
         write_partitions(lines, m.lines_path, ["_bucket", "_batch"])
-        buckets = _touched(lines, ["_bucket"])
-        if not buckets:
-            return
-        scope = m.lines().filter(_in(["_bucket"], buckets)).select(*FACT_COLUMNS)
-        recomputed = wh.customer_behavior(scope, dim_cust).drop("recency_days").withColumn(
-            "_bucket", bucket_of("customer_id")
-        )
-        write_partitions(recomputed, m.mart_path, ["_bucket"])
+        stored = _lines_of_keys(m, spark.read.parquet(m.lines_path).filter(F.col("_batch") == batch_id),
+                                "customer_id")
+        recomputed = wh.customer_behavior(stored, dim_cust).drop("recency_days")
+        upsert_by_key(spark, m.mart_path, recomputed, "customer_id")
 
     m.run(raw_order_stream(spark, source, files_per_batch), handle)
     mart = m.mart()
     if mart is None:
         return empty
     latest = m.lines().agg(F.max("order_date")).scalar()
-    return mart.withColumn("recency_days", F.datediff(latest, F.col("last_order_date"))).select(*empty.columns)
+    return mart.withColumn("recency_days", F.datediff(latest, F.col("last_order_date"))).select(
+        *empty.columns
+    )
 
 
 def streaming_fact_ingest(spark: SparkSession, source: str, store: TableStore, files_per_batch=None) -> DataFrame:
