@@ -358,3 +358,68 @@ def backfill_fact_months(
         first_month = first_month or span["lo"]
         last_month = last_month or span["hi"]
     return _backfill(spark, orders, st.path("order_fact"), first_month, last_month)
+
+
+# ---------------------------------------------------------------------------
+# approximate reports and larger baskets
+# ---------------------------------------------------------------------------
+
+
+def approx_monthly_buyers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    from emporium.plans import approx
+
+    return approx.approx_monthly_buyers(Inputs(spark, raw_dir).fact)
+
+
+def approx_line_value_quantiles(spark: SparkSession, raw_dir: str) -> DataFrame:
+    from emporium.plans import approx
+
+    return approx.approx_line_value_quantiles(Inputs(spark, raw_dir).fact)
+
+
+def approx_top_products(spark: SparkSession, raw_dir: str) -> DataFrame:
+    from emporium.plans import approx
+
+    return approx.approx_top_products(Inputs(spark, raw_dir).fact)
+
+
+def approx_rfm_scores(spark: SparkSession, raw_dir: str) -> DataFrame:
+    from emporium.plans import approx
+
+    return approx.approx_rfm_scores(Inputs(spark, raw_dir).customer_behavior)
+
+
+def frequent_category_sets(spark: SparkSession, raw_dir: str) -> DataFrame:
+    from emporium.plans import baskets
+
+    return baskets.frequent_category_sets(Inputs(spark, raw_dir).fact)
+
+
+# ---------------------------------------------------------------------------
+# learned models
+# ---------------------------------------------------------------------------
+
+
+def customer_cluster_segments(spark: SparkSession, raw_dir: str, k: int = 5) -> DataFrame:
+    from emporium.plans import learned
+
+    return learned.customer_cluster_segments(Inputs(spark, raw_dir).customer_behavior, k)
+
+
+def churn_propensity(spark: SparkSession, raw_dir: str) -> DataFrame:
+    from emporium.plans import learned
+
+    return learned.churn_propensity(Inputs(spark, raw_dir).fact)
+
+
+def return_propensity(spark: SparkSession, raw_dir: str) -> DataFrame:
+    from emporium.plans import learned
+
+    i = Inputs(spark, raw_dir)
+    return learned.return_propensity(i.fact, i.dim_customer, i.dim_promotion)
+
+
+def monthly_revenue_forecast(spark: SparkSession, raw_dir: str) -> DataFrame:
+    from emporium.plans import learned
+
+    return learned.monthly_revenue_forecast(Inputs(spark, raw_dir).fact)
