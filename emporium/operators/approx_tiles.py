@@ -25,7 +25,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emporium.operators.ranking import with_position
+from emporium.operators.ranking import materialized, with_position
 
 
 def ntile_bounds(total: int, k: int) -> list[int]:
@@ -53,7 +53,8 @@ def approx_ntiles(
     broken by ``tie`` ascending with NULLs first.
     """
     names = list(orders)
-    base = df.select("*", *[orders[n].alias(f"_v_{n}") for n in names])
+    # every pass below reads the input: store it once
+    base = materialized(df.select("*", *[orders[n].alias(f"_v_{n}") for n in names]))
     probs = [p / k for p in range(1, k)]
 
     # pass 1: row count and approximate boundary values of every order

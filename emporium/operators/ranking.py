@@ -31,6 +31,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def materialized(df: DataFrame) -> DataFrame:
+    """``df`` written once to the reliable checkpoint folder and read back.
+
+    For inputs that several passes read (model fitting, multi-pass
+    aggregation): each pass reads the stored rows instead of recomputing the
+    plan from the raw tables, and a lost executor recomputes nothing before
+    the checkpoint."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def with_position(
     df: DataFrame,
     order: list[Column],

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emporium.functions.numeric import rounded_ratio
+from emporium.operators.ranking import materialized
 from emporium.plans.reports import order_category_sets
 
 MIN_ORDERS = 10
@@ -25,7 +26,8 @@ def frequent_category_sets(
 ) -> DataFrame:
     """Category sets of two or more held by at least ``min_orders`` orders,
     with their order count and share of all non-cancelled orders."""
-    baskets = order_category_sets(fact)
+    # one row per order, read by the count and by the mining passes
+    baskets = materialized(order_category_sets(fact))
     total = baskets.count()
     if total == 0:
         return baskets.sparkSession.createDataFrame(
