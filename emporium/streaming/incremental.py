@@ -6,15 +6,22 @@ storage, so a restart resumes after the last committed batch).
 
 The merged fact holds one row per order line key ``(order_id, line_no)``: of all
 lines of a key that pass the fact rules, the one with the latest ``etl_time``.
-It is stored by key hash bucket; a batch rewrites only the buckets its keys fall
-in, merging old and new rows with a partial (map-side) ``max_by`` aggregation.
-Merging is idempotent, so a batch replayed after a crash gives the same table.
+It is stored by order month, like the batch fact. A batch first finds the
+stored rows of its keys (a scan of the key columns only, joined with the
+batch's keys); the months of those rows and of the batch's own lines are the
+only ones rewritten. Inside them, rows of other keys are carried over
+unchanged and each batch key keeps its latest line, so new lines mostly
+rewrite the newest months and a late line or correction rewrites its own
+month. Merging is idempotent, so a batch replayed after a crash gives the same
+table; a month left without rows is emptied through Spark's own partition
+overwrite.
 
 The daily mart is stored by order month. After a batch merges, the days that
-gained, lost or changed fact rows are recomputed from the merged fact and the
-other days of those months are carried over unchanged. A day left without fact
-rows is kept as an empty marker row (``order_cnt`` 0) that readers skip, so no
-stored partition ever has to be deleted.
+gained, lost or changed fact rows are recomputed from the merged fact (reading
+only their months) and the other days of those months are carried over
+unchanged. A day left without fact rows is kept as an empty marker row
+(``order_cnt`` 0) that readers skip, so no stored partition ever has to be
+deleted.
 
 A backfill rebuilds chosen order months of a month-partitioned fact from the
 raw layer; each month partition is replaced whole by Spark's partition
@@ -42,7 +49,6 @@ from emporium.streaming.marts import (
 )
 
 KEY = ["order_id", "line_no"]
-FACT_BUCKETS = 64
 UPSERT_COLUMNS = FACT_COLUMNS + ["etl_time"]
 
 _PROGRESS = T.StructType(
@@ -56,10 +62,6 @@ _PROGRESS = T.StructType(
 )
 
 
-def key_bucket(buckets: int = FACT_BUCKETS):
-    return F.pmod(F.xxhash64(F.col("order_id"), F.col("line_no")), F.lit(buckets)).cast("int")
-
-
 def latest_per_key(lines: DataFrame) -> DataFrame:
     """One row per key: the line with the greatest etl_time (ties: any one).
 
@@ -72,21 +74,28 @@ def latest_per_key(lines: DataFrame) -> DataFrame:
     return picked.select(*KEY, *[F.col(f"_v.{c}").alias(c) for c in value_cols])
 
 
+def _of_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """Semi or anti join of ``rows`` with the key rows ``_oid``/``_lno``."""
+    on = (rows["order_id"] == keys["_oid"]) & (rows["line_no"] == keys["_lno"])
+    return rows.join(keys, on, how)
+
+
 class FactMerger:
     """The merged fact of one store: its table, progress log and checkpoint."""
 
-    def __init__(self, spark: SparkSession, store: TableStore, buckets: int = FACT_BUCKETS):
+    def __init__(self, spark: SparkSession, store: TableStore):
         self.spark = spark
         self.store = store.sub("streams/fact_upsert")
         self.fact_path = self.store.path("fact")
         self.progress_path = self.store.path("progress")
         self.checkpoint = self.store.path("_checkpoint")
-        self.buckets = buckets
+
+    def _empty(self) -> DataFrame:
+        return wh.order_fact(self.spark.createDataFrame([], RAW_ORDERS), keep=["etl_time"])
 
     def fact(self) -> DataFrame:
         if not _exists(self.spark, self.fact_path):
-            empty = wh.order_fact(self.spark.createDataFrame([], RAW_ORDERS), keep=["etl_time"])
-            return empty
+            return self._empty().select(*UPSERT_COLUMNS)
         return self.spark.read.parquet(self.fact_path).select(*UPSERT_COLUMNS)
 
     def progress(self) -> DataFrame:
@@ -98,36 +107,48 @@ class FactMerger:
         """Merge one raw batch into the fact.
 
         Returns the order dates whose fact rows the batch may change: dates of
-        its passing lines and of the stored rows they replace. They are
+        its passing lines and of the stored rows of its keys. They are
         collected before the write (at most one value per calendar day),
-        because the stored rows are gone once the buckets are rewritten."""
-        passing = latest_per_key(wh.order_fact(batch, keep=["etl_time"])).withColumn(
-            "_bucket", key_bucket(self.buckets)
-        )
-        touched = _touched(passing, ["_bucket"])
-        days: list = []
-        if touched:
-            merged = passing
-            day_source = passing.select("order_date")
-            if _exists(self.spark, self.fact_path):
-                old = self.spark.read.parquet(self.fact_path).filter(_in(["_bucket"], touched))
-                keys = passing.select(*[F.col(k).alias(f"_{k}") for k in KEY])
-                replaced = old.join(
-                    keys,
-                    (old["order_id"] == keys["_order_id"]) & (old["line_no"] == keys["_line_no"]),
-                    "left_semi",
-                )
-                day_source = day_source.unionByName(replaced.select("order_date"))
-                merged = latest_per_key(old.drop("_bucket").unionByName(passing.drop("_bucket")))
-                merged = merged.withColumn("_bucket", key_bucket(self.buckets))
-            days = [r[0] for r in day_source.distinct().collect()]
-            write_partitions(
-                merged.select(*UPSERT_COLUMNS, "_bucket").sortWithinPartitions("order_date"),
-                self.fact_path,
-                ["_bucket"],
-            )
+        because the replaced rows are gone once their months are rewritten."""
+        passing = latest_per_key(wh.order_fact(batch, keep=["etl_time"])).select(*UPSERT_COLUMNS)
+        keys = passing.select(F.col("order_id").alias("_oid"), F.col("line_no").alias("_lno"))
+        exists = _exists(self.spark, self.fact_path)
+        touched = passing.select("order_date", *MONTH)
+        if exists:
+            stored = self.fact()
+            # key columns only; the planner broadcasts the batch keys when small
+            hit = _of_keys(stored.select(*KEY, "order_date", *MONTH), keys, "left_semi")
+            touched = touched.unionByName(hit.select("order_date", *MONTH))
+        day_rows = touched.distinct().collect()  # at most one row per calendar day
+        if day_rows:
+            months = sorted({(r["order_year"], r["order_month"]) for r in day_rows})
+            if exists:
+                scope = stored.filter(_in(MONTH, months))
+                winners = latest_per_key(_of_keys(scope, keys, "left_semi").unionByName(passing))
+                merged = _of_keys(scope, keys, "left_anti").drop("_oid", "_lno").unionByName(winners)
+                present = self._months_left(scope, hit, winners, months)
+            else:
+                merged, present = passing, set(months)
+            write_partitions(merged.sortWithinPartitions("order_date"), self.fact_path, MONTH)
+            emptied = [m for m in months if m not in present]
+            if emptied:
+                _empty_month_partitions(self.spark, self.fact_path, self._empty().schema, emptied)
         self._record(batch, passing, batch_id)
-        return days
+        return [r["order_date"] for r in day_rows]
+
+    @staticmethod
+    def _months_left(scope: DataFrame, hit: DataFrame, winners: DataFrame, months: list) -> set:
+        """Months that still hold rows after the merge: those with a winning
+        line, or with more stored rows than rows of batch keys. All three
+        counts are per month (a few rows each)."""
+        stored_n = {tuple(r[:2]): r[2] for r in scope.groupBy(*MONTH).count().collect()}
+        hit_n = {
+            tuple(r[:2]): r[2]
+            for r in hit.filter(_in(MONTH, months)).groupBy(*MONTH).count().collect()
+        }
+        left = {tuple(r) for r in winners.select(*MONTH).distinct().collect()}
+        left |= {m for m, n in stored_n.items() if n > hit_n.get(m, 0)}
+        return left
 
     def _record(self, batch: DataFrame, passing: DataFrame, batch_id: int) -> None:
         stats = batch.agg(
@@ -199,7 +220,7 @@ def incremental_daily_sales(
             return
         days = spark.createDataFrame([(d,) for d in day_list], "_day date")
         months = sorted({(d.year, d.month) for d in day_list})
-        fresh = _daily_rows_for_days(m.fact(), days)
+        fresh = _daily_rows_for_days(m.fact().filter(_in(MONTH, months)), days)
         if _exists(spark, mart_path):
             old = spark.read.parquet(mart_path).filter(_in(MONTH, months))
             kept = old.join(days, old["order_date"] == days["_day"], "left_anti")

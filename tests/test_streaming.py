@@ -166,6 +166,24 @@ def test_correction_moving_a_line_to_another_day_empties_the_old_day(spark, stor
     assert {r.order_id: r.order_date.day for r in fact.collect()} == {"o1": 7, "o2": 6}
 
 
+def test_correction_moving_a_month_s_only_line_empties_that_month(spark, store):
+    landing = store.path("landing")
+    t0 = dt.datetime(2024, 3, 1)
+    spark.createDataFrame(
+        [_line("o1", 1, "2024-02-10", t0), _line("o2", 1, "2024-03-02", t0)], RAW_ORDERS
+    ).write.parquet(f"{landing}/load_0000")
+    glob = f"{landing}/load_*/*.parquet"
+    inc.incremental_fact_upsert(spark, glob, store, 1)
+    # o1 was February's only line; its correction moves it to March
+    spark.createDataFrame(
+        [_line("o1", 1, "2024-03-09", t0 + dt.timedelta(days=1), amount="12.00")], RAW_ORDERS
+    ).write.parquet(f"{landing}/load_0001")
+    fact = inc.incremental_fact_upsert(spark, glob, store, 1)
+    got = {(r.order_id, r.order_month, str(r.total_amount)) for r in fact.collect()}
+    assert got == {("o1", 3, "12.00"), ("o2", 3, "10.00")}
+    assert fact.filter("order_month = 2").count() == 0
+
+
 def test_backfill_replaces_only_months_in_range(spark, odd, store):
     d, orders = odd
     fact_path = store.path("order_fact")
