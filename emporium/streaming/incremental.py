@@ -36,6 +36,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from emporium.operators.ranking import materialized
 from emporium.plans import warehouse as wh
 from emporium.sources.schemas import FACT_COLUMNS, RAW_ORDERS
 from emporium.sources.store import TableStore
@@ -110,21 +111,29 @@ class FactMerger:
         its passing lines and of the stored rows of its keys. They are
         collected before the write (at most one value per calendar day),
         because the replaced rows are gone once their months are rewritten."""
-        passing = latest_per_key(wh.order_fact(batch, keep=["etl_time"])).select(*UPSERT_COLUMNS)
+        # the batch's winning lines and the stored rows of its keys are read by
+        # several passes below; each is stored once (batch-sized)
+        passing = materialized(
+            latest_per_key(wh.order_fact(batch, keep=["etl_time"])).select(*UPSERT_COLUMNS)
+        )
         keys = passing.select(F.col("order_id").alias("_oid"), F.col("line_no").alias("_lno"))
         exists = _exists(self.spark, self.fact_path)
         touched = passing.select("order_date", *MONTH)
         if exists:
             stored = self.fact()
             # key columns only; the planner broadcasts the batch keys when small
-            hit = _of_keys(stored.select(*KEY, "order_date", *MONTH), keys, "left_semi")
+            hit = materialized(
+                _of_keys(stored.select(*KEY, "order_date", *MONTH), keys, "left_semi")
+            )
             touched = touched.unionByName(hit.select("order_date", *MONTH))
         day_rows = touched.distinct().collect()  # at most one row per calendar day
         if day_rows:
             months = sorted({(r["order_year"], r["order_month"]) for r in day_rows})
             if exists:
                 scope = stored.filter(_in(MONTH, months))
-                winners = latest_per_key(_of_keys(scope, keys, "left_semi").unionByName(passing))
+                winners = materialized(
+                    latest_per_key(_of_keys(scope, keys, "left_semi").unionByName(passing))
+                )
                 merged = _of_keys(scope, keys, "left_anti").drop("_oid", "_lno").unionByName(winners)
                 present = self._months_left(scope, hit, winners, months)
             else:
