@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporium.operators.ranking import ensure_checkpoint_dir
+from emporium.operators.ranking import ensure_checkpoint_dir, materialized
 from emporium.plans import warehouse as wh
 from emporium.sources.schemas import FACT_COLUMNS, RAW_ORDERS
 from emporium.sources.store import TableStore
@@ -151,7 +151,8 @@ def upsert_by_key(
     are the old rows of other keys plus the recomputed rows. Keys are matched
     null-safely, so a NULL key is one key like any other.
     """
-    fresh = recomputed.withColumn("_bucket", bucket_of(key, buckets))
+    # one row per recomputed key, read by the bucket pass and the write
+    fresh = materialized(recomputed.withColumn("_bucket", bucket_of(key, buckets)))
     touched = _touched(fresh, ["_bucket"])
     if not touched:
         return
