@@ -160,16 +160,13 @@ class FactMerger:
         return left
 
     def _record(self, batch: DataFrame, passing: DataFrame, batch_id: int) -> None:
-        stats = batch.agg(
-            F.max("etl_time").alias("last_etl_time"), F.count(F.lit(1)).alias("raw_lines")
-        ).crossJoin(passing.agg(F.count(F.lit(1)).alias("merged_lines")))
-        row = stats.select(
-            F.lit(batch_id).cast("long").alias("batch_id"),
-            "last_etl_time",
-            "raw_lines",
-            "merged_lines",
-            F.current_timestamp().alias("merged_at"),
-        )
+        """Append the batch's progress row: its last load time and line counts."""
+        raw_stats = batch.agg(F.max("etl_time"), F.count(F.lit(1))).first()
+        merged_lines = passing.count()
+        row = self.spark.createDataFrame(
+            [(batch_id, raw_stats[0], raw_stats[1], merged_lines)],
+            "batch_id long, last_etl_time timestamp, raw_lines long, merged_lines long",
+        ).withColumn("merged_at", F.current_timestamp())
         write_partitions(row, self.progress_path, ["batch_id"])
 
     def run(self, source: str, handle, files_per_batch: int | None = None) -> None:
