@@ -29,7 +29,7 @@ def frequent_category_sets(
     # one row per order, read by the count and by the mining passes
     baskets = materialized(order_category_sets(fact))
     total = baskets.count()
-    if total == 0:
+    if total < min_orders:  # no set can reach the threshold
         return baskets.sparkSession.createDataFrame(
             [], "categories array<string>, set_size int, order_cnt bigint, order_pct double"
         )

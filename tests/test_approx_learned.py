@@ -260,3 +260,11 @@ def test_revenue_forecast_matches_least_squares(spark):
     gs, gi = np.polyfit(np.arange(14), gap, 1)
     assert got.loc[("gap", 1), "forecast_revenue"] == pytest.approx(max(gi + gs * 14, 0), abs=0.01)
     assert got.loc[("gap", 1), "history_months"] == 14
+
+
+def test_frequent_category_sets_with_fewer_orders_than_the_threshold(spark):
+    rows = [(f"o{i}", 1, c, "paid") for i in range(5) for c in ("A", "B")]
+    fact = spark.createDataFrame(rows, "order_id string, line_no int, category string, order_status string")
+    got = baskets.frequent_category_sets(fact, min_orders=10)
+    assert got.count() == 0
+    assert got.columns == ["categories", "set_size", "order_cnt", "order_pct"]
