@@ -268,3 +268,31 @@ def test_frequent_category_sets_with_fewer_orders_than_the_threshold(spark):
     got = baskets.frequent_category_sets(fact, min_orders=10)
     assert got.count() == 0
     assert got.columns == ["categories", "set_size", "order_cnt", "order_pct"]
+
+
+def test_learned_models_on_empty_input(spark):
+    beh = spark.createDataFrame([], "customer_id string, recency_days int, frequency long, monetary decimal(22,2)")
+    assert learned.customer_cluster_segments(beh).count() == 0
+    fact = spark.createDataFrame(
+        [],
+        "order_id string, line_no int, customer_id string, category string, order_status string, "
+        "unit_price decimal(10,2), quantity int, discount_rate decimal(4,2), payment_method string, "
+        "promotion_id string, is_promotion int, is_weekend int, order_hour int, "
+        "order_date date, total_amount decimal(12,2)",
+    )
+    dim_cust = spark.createDataFrame([], "customer_id string, region string, segment string")
+    dim_promo = spark.createDataFrame([], "promotion_id string, promotion_type string")
+    assert learned.return_propensity(fact, dim_cust, dim_promo).count() == 0
+    assert learned.churn_propensity(fact).count() == 0
+    assert learned.monthly_revenue_forecast(fact).count() == 0
+
+
+def test_churn_propensity_with_too_short_a_history(spark):
+    # made-up month of orders: no cut-off has a known 90-day outcome yet
+    rows = [(f"o{i}", 1, f"c{i % 4}", "paid", dt.date(2024, 1, 1) + dt.timedelta(days=i), Decimal("5.00")) for i in range(30)]
+    fact = spark.createDataFrame(
+        rows, "order_id string, line_no int, customer_id string, order_status string, order_date date, total_amount decimal(12,2)"
+    )
+    got = learned.churn_propensity(fact).collect()
+    assert sorted(r.customer_id for r in got) == ["c0", "c1", "c2", "c3"]
+    assert all(r.churn_probability is None for r in got)
