@@ -9,7 +9,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporium.llm import decontamination, language_id, mixing, sharding, simhash_dedup
+from emporium.llm import (
+    chat_format,
+    decontamination,
+    embedding_dedup,
+    language_id,
+    mixing,
+    sharding,
+    simhash_dedup,
+    toxicity,
+)
 
 #: Runs of characters between ASCII white space.
 SPACED_WORD = r"[^\x20\x09-\x0D]+"
@@ -69,3 +78,39 @@ def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
     )
     mixed = mixing.mix_sources(narrow, F.col("source"), F.col("size"), F.col("doc_id"))
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity of each document, learned from the labels of four fifths of the rows."""
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    held_out = language_id.id_remainder("doc_id", 5) == 0
+    found = toxicity.score_toxicity(docs, toxicity.train(docs, labels.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def link_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate links and groups of all vectors; the smallest id of a group is kept."""
+    found = embedding_dedup.link_vectors(read_table(spark, folder, "embeddings"))
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def digest_chats(conversations: DataFrame) -> DataFrame:
+    """Format conversations of plain texts and read them back: digests of the
+    turns and of the text under the loss mask, and the string's length."""
+    rows = conversations.select("conv_id", "turn", "role", chat_format.text_part(F.col("text")).alias("parts"))
+    chats = chat_format.format_chats(rows, "conv_id", "turn", "role", "parts")
+    read = chats.select(
+        "conv_id",
+        chat_format.read_turns(F.col("formatted")).alias("turns"),
+        chat_format.read_loss_text(F.col("formatted"), F.col("loss")).alias("learned"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
+    spoken = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    return read.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(spoken, ""), 256).alias("turns_sha256"),
+        F.length("learned").cast("long").alias("loss_chars"),
+        F.sha2("learned", 256).alias("loss_sha256"),
+        "formatted_chars",
+    )
