@@ -86,11 +86,7 @@ def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
     return out
 
 
-def _slots(tokens: np.ndarray) -> np.ndarray:
-    return (tokens >> np.uint64(64 - BITMAP_POWER)).astype(np.int64)
-
-
-def _bitmap(tokens: DataFrame) -> np.ndarray:
+def token_bitmap(tokens: DataFrame) -> np.ndarray:
     """Bitmap of the column ``token``; at most 2 ** (BITMAP_POWER - 6) rows reach the driver."""
     rows = tokens.select(F.shiftrightunsigned("token", 64 - BITMAP_POWER).alias("slot")).select(
         F.shiftright("slot", 6).alias("word"), F.expr("shiftleft(1L, cast(slot & 63 as int))").alias("bit")
@@ -101,8 +97,9 @@ def _bitmap(tokens: DataFrame) -> np.ndarray:
     return bitmap.view(np.uint8)
 
 
-def _passing(bitmap: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    slots = _slots(tokens)
+def passing(bitmap: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    """Places of the tokens that the bitmap may hold."""
+    slots = (tokens >> np.uint64(64 - BITMAP_POWER)).astype(np.int64)
     return np.flatnonzero(bitmap[slots >> 3] >> (slots & 7).astype(np.uint8) & 1)
 
 
@@ -154,7 +151,7 @@ def _corpus_counts(texts_only: DataFrame, lengths: list[int], bitmap: np.ndarray
                 _, _, hashes = hasher.words((data or b"").lower())
                 for length in lengths:
                     tokens = shingle_hashes(hashes, length)
-                    found.append(tokens[_passing(shared.value, tokens)])
+                    found.append(tokens[passing(shared.value, tokens)])
             token, n = np.unique(np.concatenate(found), return_counts=True)
             yield pa.record_batch([pa.array(token.view(np.int64)), pa.array(n.astype(np.int64))], names=["token", "n"])
 
@@ -180,7 +177,7 @@ def _places(docs: DataFrame, lengths: list[int], window_words: int, bitmap: np.n
                 sizes.append(n)
                 for length in lengths:
                     tokens = shingle_hashes(hashes, length)
-                    at = _passing(shared.value, tokens)
+                    at = passing(shared.value, tokens)
                     for k in range(0, len(at), 5_000):
                         part = at[k : k + 5_000]
                         first = np.maximum(part - (window_words - length), 0)
@@ -238,7 +235,7 @@ def benchmark_overlap(
     windows = materialized(benchmark_windows(items, item_id_col, item_text_col, window_words))
     lengths = sorted(r[0] for r in windows.select(F.least("size", F.lit(SHINGLE_WORDS))).distinct().collect())
     narrow = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    counts = materialized(_corpus_counts(narrow.select("text"), lengths, _bitmap(windows.select("token"))))
+    counts = materialized(_corpus_counts(narrow.select("text"), lengths, token_bitmap(windows.select("token"))))
     # A window with a shingle that the corpus lacks occurs nowhere.
     rarest = (
         windows.select("words", "size", "token", "place").distinct()
@@ -249,7 +246,7 @@ def benchmark_overlap(
         .select("words", "size", "least.token", "least.place")
     )
     rarest = materialized(rarest)
-    places = materialized(_places(narrow, lengths, window_words, _bitmap(rarest.select("token"))))
+    places = materialized(_places(narrow, lengths, window_words, token_bitmap(rarest.select("token"))))
     begins = F.col("start") - F.col("place")
     hits = (
         places.where("token is not null")

@@ -26,6 +26,8 @@ from emporium.operators.ranking import materialized
 
 #: Reference points, and how many of them describe a vector.
 PIVOTS, NEAREST = 256, 6
+#: Vectors that reference points are chosen from, and the cosine that two of them may have.
+SAMPLE, APART = 2000, 0.7
 #: Vectors of a block; longer lists are compared block by block.
 BLOCK = 256
 
@@ -33,9 +35,19 @@ _LISTED = "key int, dim int, block int, vec long, copies long, pivots binary, ve
 
 
 def _pivots(vectors: DataFrame) -> np.ndarray:
-    """Up to ``PIVOTS`` vectors chosen by a hash of their id, cut or filled with zeros to one length."""
-    rows = [r[0] for r in vectors.orderBy(F.xxhash64("vec"), "vec").limit(PIVOTS).select("embedding").collect()]
-    return _unit([np.array(r) for r in rows], max(map(len, rows), default=1))
+    """Up to ``PIVOTS`` vectors that are not alike, from a sample chosen by a
+    hash of their id, cut or filled with zeros to one length.
+
+    Several points inside one dense group would be equally near to all of its
+    members and so tell them nothing."""
+    rows = [r[0] for r in vectors.orderBy(F.xxhash64("vec"), "vec").limit(SAMPLE).select("embedding").collect()]
+    sample = _unit([np.array(r) for r in rows], max(map(len, rows), default=1))
+    alike = sample @ sample.T > APART
+    chosen: list[int] = []
+    for k in range(len(sample)):
+        if len(chosen) < PIVOTS and not alike[k, chosen].any():
+            chosen.append(k)
+    return sample[chosen]
 
 
 def _unit(vectors: list[np.ndarray], dim: int) -> np.ndarray:

@@ -13,8 +13,10 @@ from emporium.llm import (
     chat_format,
     decontamination,
     embedding_dedup,
+    html_text,
     language_id,
     mixing,
+    passage_dedup,
     sharding,
     simhash_dedup,
     toxicity,
@@ -114,3 +116,15 @@ def digest_chats(conversations: DataFrame) -> DataFrame:
         F.sha2("learned", 256).alias("loss_sha256"),
         "formatted_chars",
     )
+
+
+def extract_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The article text of every page."""
+    pages = read_table(spark, folder, "pages")
+    found = html_text.extract_text(pages.select("page_id", "url", "html"), html_text.train(pages), keep=("url",))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def find_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every passage of a document that other documents hold too, and which of them keeps it."""
+    return passage_dedup.repeated_passages(read_table(spark, folder, "documents"))

@@ -26,14 +26,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emporium.llm.arrow import texts
+from emporium.llm.decontamination import WordHasher, shingle_hashes
 from emporium.operators.ranking import materialized
 
 #: Labelled rows of each class that training reads, about.
 SAMPLE_ROWS = 5000
 #: Stems are word beginnings of this many letters.
 STEM_LETTERS = range(4, 9)
-#: A stem has this many toxic texts at least, and toxic texts hold it e to this power times as often.
-LEAST_TEXTS, LEAST_ODDS = 8, 3.0
+#: A stem has this many toxic texts and this share of them at least, and toxic
+#: texts hold it e to this power times as often as others.
+LEAST_TEXTS, LEAST_SHARE, LEAST_ODDS = 4, 0.002, 3.0
 MOST_STEMS = 5000
 #: Characters of a text that are read at a time, cut between clauses where it can be.
 SLAB = 1 << 20
@@ -150,12 +152,28 @@ def _stem_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(columns, names=["stem", "clean", "toxic"])
 
 
+def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Adds the smallest hash of each text's three-word shingles, which near copies mostly share."""
+    hasher = WordHasher()
+    for batch in batches:
+        hashes = [shingle_hashes(hasher.words((t or b"").lower())[2], 3) for t in texts(batch.column(1))]
+        least = np.array([h.min(initial=np.uint64(2**64 - 1)) for h in hashes], np.uint64)
+        yield pa.record_batch([*batch.columns, pa.array(least.view(np.int64))], names=["label", "text", "sketch"])
+
+
 def choose_stems(counts: pd.DataFrame, n_clean: int, n_toxic: int) -> list[str]:
-    """The shortest word beginnings that toxic texts hold far more often than others."""
+    """The shortest word beginnings that toxic texts hold far more often than
+    others. One is passed over if the next letter rules out clean texts and
+    hardly any toxic ones."""
     odds = np.log((counts["toxic"] + 0.5) / (n_toxic + 1)) - np.log((counts["clean"] + 0.5) / (n_clean + 1))
+    seen = {s: (clean, toxic) for s, clean, toxic in zip(counts["stem"], counts["clean"], counts["toxic"])}
+    vague = {
+        s[:-1] for s, (clean, toxic) in seen.items()
+        if s[:-1] in seen and clean < seen[s[:-1]][0] and toxic >= 0.9 * seen[s[:-1]][1]
+    }
     chosen: set[str] = set()
     for stem in sorted(counts["stem"][odds >= LEAST_ODDS], key=lambda s: (len(s), s)):
-        if not any(stem[:n] in chosen for n in STEM_LETTERS):
+        if stem not in vague and not any(stem[:n] in chosen for n in STEM_LETTERS):
             chosen.add(stem)
     return sorted(chosen)
 
@@ -179,7 +197,8 @@ class ToxicityModel:
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> ToxicityModel:
     """Learn from about ``SAMPLE_ROWS`` labelled texts of each class.
 
-    The rows are chosen by a hash of their id, so a rerun learns the same.
+    The rows are chosen by a hash of their id, so a rerun learns the same. Of
+    near copies one is read, or their rare words would pass for insults.
     Labels other than 0 and 1 and rows without text are ignored; with no label
     at all the weights stay where they start and no insult is known."""
     known = labels.select(F.col(id_col).alias("_id"), F.col(label_col).cast("int").alias("label")).where("label in (0, 1) and _id is not null")
@@ -188,13 +207,15 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     sample = known.where(F.pmod(F.xxhash64("_id"), F.lit(1_000_003)) < share * 1_000_003).dropDuplicates(["_id"])
     rows = materialized(
         docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("text")).where("text is not null")
-        .join(F.broadcast(sample), "_id").select("label", "text").distinct()
+        .join(F.broadcast(sample), "_id")
+        .select("label", "text").mapInArrow(_sketched, "label int, text string, sketch long")
+        .groupBy("label", "sketch").agg(F.min("text").alias("text")).select("label", "text")
     )
     found = {r[0]: r[1] for r in rows.groupBy("label").count().collect()}
     counts = (
         rows.mapInArrow(_stem_counts, "stem string, clean long, toxic long")
         .groupBy("stem").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-        .where(F.col("toxic") >= LEAST_TEXTS)
+        .where(F.col("toxic") >= max(LEAST_TEXTS, LEAST_SHARE * found.get(1, 0)))
         .where(F.col("toxic") / found.get(1, 1) > F.col("clean") / found.get(0, 1))
         .orderBy(F.desc(F.col("toxic") / (F.col("clean") + 1)), "stem").limit(MOST_STEMS)
     )
