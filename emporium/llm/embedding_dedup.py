@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emporium.llm.components import connected_components
+from emporium.llm.sampling import hashed_sample
 from emporium.operators.ranking import materialized
 
 #: Reference points, and how many of them describe a vector.
@@ -40,7 +41,7 @@ def _pivots(vectors: DataFrame) -> np.ndarray:
 
     Several points inside one dense group would be equally near to all of its
     members and so tell them nothing."""
-    rows = [r[0] for r in vectors.orderBy(F.xxhash64("vec"), "vec").limit(SAMPLE).select("embedding").collect()]
+    rows = [r[1] for r in sorted(hashed_sample(vectors, SAMPLE, "vec").select("vec", "embedding").collect())]
     sample = _unit([np.array(r) for r in rows], max(map(len, rows), default=1))
     alike = sample @ sample.T > APART
     chosen: list[int] = []

@@ -27,6 +27,7 @@ from pyspark.sql import types as T
 
 from emporium.llm.arrow import texts
 from emporium.llm.block_labeller import BlockLabeller
+from emporium.llm.sampling import hashed_sample
 
 #: Pages whose texts fill the layouts, and layouts to train on.
 SAMPLE_PAGES, LAYOUTS = 300, 1500
@@ -152,9 +153,9 @@ def _layout(rng: random.Random, long_texts: list[str], short_texts: list[str]) -
 
 
 def train(pages: DataFrame, html_col: str = "html", seed: int = 0) -> BlockLabeller:
-    """Fit the labeller on layouts filled with texts of up to ``SAMPLE_PAGES`` pages, chosen by hash."""
+    """Fit the labeller on layouts filled with texts of about ``SAMPLE_PAGES`` pages, chosen by hash."""
     rows = pages.select(F.substring(html_col, 1, SAMPLE_CHARS).alias("html")).where("html <> ''")
-    sample = rows.orderBy(F.xxhash64("html"), "html").limit(SAMPLE_PAGES).collect()
+    sample = hashed_sample(rows, SAMPLE_PAGES, "html").collect()
     given = sorted({text for r in sample for _, text, _ in blocks(r[0])}, key=lambda t: (len(t), t)) or ["text"]
     rng = random.Random(seed)
     middle = len(given) // 2
