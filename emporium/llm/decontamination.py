@@ -86,20 +86,20 @@ def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
     return out
 
 
-def token_bitmap(tokens: DataFrame) -> np.ndarray:
-    """Bitmap of the column ``token``; at most 2 ** (BITMAP_POWER - 6) rows reach the driver."""
-    rows = tokens.select(F.shiftrightunsigned("token", 64 - BITMAP_POWER).alias("slot")).select(
+def token_bitmap(tokens: DataFrame, power: int = BITMAP_POWER) -> np.ndarray:
+    """Bitmap of the column ``token`` with 2 ** power bits; one row for each 64 of them at most reaches the driver."""
+    rows = tokens.select(F.shiftrightunsigned("token", 64 - power).alias("slot")).select(
         F.shiftright("slot", 6).alias("word"), F.expr("shiftleft(1L, cast(slot & 63 as int))").alias("bit")
     )
     found = rows.groupBy("word").agg(F.bit_or("bit").alias("bits")).toPandas()
-    bitmap = np.zeros(1 << (BITMAP_POWER - 6), np.int64)
+    bitmap = np.zeros(1 << (power - 6), np.int64)
     bitmap[found["word"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64)
     return bitmap.view(np.uint8)
 
 
 def passing(bitmap: np.ndarray, tokens: np.ndarray) -> np.ndarray:
     """Places of the tokens that the bitmap may hold."""
-    slots = (tokens >> np.uint64(64 - BITMAP_POWER)).astype(np.int64)
+    slots = (tokens >> np.uint64(65 - (8 * len(bitmap)).bit_length())).astype(np.int64)
     return np.flatnonzero(bitmap[slots >> 3] >> (slots & 7).astype(np.uint8) & 1)
 
 

@@ -36,6 +36,9 @@ BANDS = 2
 #: Different texts up to which a band is paired up directly.
 CROWD = 12
 
+#: The bitmap of repeated bands has 2 to this power bits; a full one lets more paragraphs through.
+BITMAP_POWER = 27
+
 _MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], np.uint64)
 
 
@@ -70,7 +73,7 @@ def _band_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([pa.array(token.view(np.int64)), pa.array(n.astype(np.int64))], names=["token", "n"])
 
 
-_PLACES = "doc_id long, first_word long, begin long, end long, text_hash long, keys array<long>, shingles array<long>"
+_PLACES = "doc_id long, first_word long, begin long, end long, text_hash long, key0 long, key1 long, shingles array<int>"
 
 
 def _places(docs: DataFrame, repeated: np.ndarray) -> DataFrame:
@@ -97,8 +100,8 @@ def _places(docs: DataFrame, repeated: np.ndarray) -> DataFrame:
                     pa.array(chars[begins[starts]]),
                     pa.array(chars[ends[starts + PARAGRAPH_WORDS - 1]]),
                     pa.array(whole.view(np.int64)),
-                    pa.array(list(keys.view(np.int64)), pa.list_(pa.int64())),
-                    pa.array(list(own.view(np.int64)), pa.list_(pa.int64())),
+                    *(pa.array(np.ascontiguousarray(k).view(np.int64)) for k in keys.T),
+                    pa.array(list((own >> np.uint64(32)).astype(np.uint32).view(np.int32)), pa.list_(pa.int32())),
                 ]
                 yield pa.record_batch(columns, names=[c.split()[0] for c in _PLACES.split(", ")])
 
@@ -106,22 +109,25 @@ def _places(docs: DataFrame, repeated: np.ndarray) -> DataFrame:
 
 
 def _similar(distinct: DataFrame) -> DataFrame:
-    """``a``, ``b``: verified links between different paragraph texts that share a band."""
-    banded = distinct.select(F.explode("keys").alias("key"), F.struct("text_hash", "shingles").alias("text"))
+    """``a``, ``b``: verified links between different paragraph texts that share a band.
+
+    Texts meet by their hashes alone; only the pairs that result fetch shingles."""
+    banded = distinct.select(F.explode(F.array("key0", "key1")).alias("key"), "text_hash")
     bands = materialized(
-        banded.groupBy("key").agg(F.count("*").alias("n"), F.min("text").alias("low"), F.max("text").alias("high")).where("n > 1")
+        banded.groupBy("key").agg(F.count("*").alias("n"), F.min("text_hash").alias("low"), F.max("text_hash").alias("high")).where("n > 1")
     )
-    members = banded.join(bands, "key")
-    pairs = members.where(F.col("n") > 2).select("text", F.explode(F.array("low", "high")).alias("other"))
-    few = materialized(members.where((F.col("n") > 3) & (F.col("n") <= CROWD)).select("key", "text"))
-    every = few.join(few.select("key", F.col("text").alias("other")), "key").select("text", "other")
-    both = bands.where("n = 2").select(F.col("low").alias("text"), F.col("high").alias("other"))
-    common = F.size(F.array_intersect("text.shingles", "other.shingles"))
+    members = materialized(banded.join(bands, "key"))
+    ends = members.select(F.col("text_hash").alias("a"), F.explode(F.array("low", "high")).alias("b"))
+    few = members.where((F.col("n") > 3) & (F.col("n") <= CROWD)).select("key", "text_hash")
+    every = few.toDF("key", "a").join(few.toDF("key", "b"), "key").select("a", "b")
+    pairs = ends.union(every).where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    left = distinct.select(F.col("text_hash").alias("a"), F.col("shingles").alias("left"))
+    right = distinct.select(F.col("text_hash").alias("b"), F.col("shingles").alias("right"))
+    common = F.size(F.array_intersect("left", "right"))
     return (
-        pairs.union(every).union(both)
-        .where(F.col("text.text_hash") != F.col("other.text_hash"))
-        .where(common >= LEAST_SIMILARITY * F.size(F.array_union("text.shingles", "other.shingles")))
-        .select(F.col("text.text_hash").alias("a"), F.col("other.text_hash").alias("b"))
+        materialized(pairs).join(left, "a").join(right, "b")
+        .where(common >= LEAST_SIMILARITY * F.size(F.array_union("left", "right")))
+        .select("a", "b")
     )
 
 
@@ -136,13 +142,13 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     are ignored."""
     narrow = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     counts = narrow.select("text").mapInArrow(_band_keys, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
-    places = materialized(_places(narrow, token_bitmap(counts.where("n > 1"))))
+    places = materialized(_places(narrow, token_bitmap(counts.where("n > 1"), BITMAP_POWER)))
     distinct = materialized(
         places.groupBy("text_hash").agg(
-            F.first("keys").alias("keys"), F.first("shingles").alias("shingles"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high")
+            *(F.first(c).alias(c) for c in ("key0", "key1", "shingles")), F.min("doc_id").alias("low"), F.max("doc_id").alias("high")
         )
     )
-    groups = connected_components(_similar(distinct.select("text_hash", "keys", "shingles")), "a", "b")
+    groups = connected_components(_similar(distinct), "a", "b")
     rooted = materialized(
         distinct.join(groups, F.col("text_hash") == F.col("node"), "left")
         .select("text_hash", "low", "high", F.coalesce("component", "text_hash").alias("root"))
