@@ -37,7 +37,7 @@ BANDS = 2
 CROWD = 12
 
 #: The bitmap of repeated bands has 2 to this power bits; a full one lets more paragraphs through.
-BITMAP_POWER = 27
+BITMAP_POWER = 25
 
 _MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], np.uint64)
 
