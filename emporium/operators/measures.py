@@ -75,6 +75,8 @@ def measures_from_orders(per_order: DataFrame, by: list[str]) -> DataFrame:
     base = _join_on(sums, orders, keys)
     cond = reduce(lambda a, b: a & b, [base[k].eqNullSafe(renamed[f"_r_{k}"]) for k in keys])
     j = base.join(renamed, cond, "left").drop(*[f"_r_{k}" for k in keys])
+    if not by:  # one row even without any line
+        j = per_order.sparkSession.range(1).select(F.lit(0).alias("_all")).join(j, "_all", "left")
     return _finish(j, by)
 
 
@@ -84,7 +86,7 @@ def _finish(j: DataFrame, by: list[str]) -> DataFrame:
         *by,
         "total_gmv",
         "net_revenue",
-        F.col("total_orders").cast("bigint").alias("total_orders"),
+        F.coalesce("total_orders", F.lit(0)).cast("bigint").alias("total_orders"),
         tc.alias("total_customers"),
         ratio(F.col("total_gmv"), F.col("total_orders")).alias("avg_order_value"),
         ratio(F.coalesce(F.col("_repeat"), F.lit(0)), tc).alias("repurchase_rate"),

@@ -29,7 +29,9 @@ def frequent_category_sets(
     # one row per order, read by the count and by the mining passes
     baskets = materialized(order_category_sets(fact))
     total = baskets.count()
-    if total < min_orders:  # no set can reach the threshold
+    mined = materialized(baskets.filter(F.size("cats") > 0))
+    held = mined.count()
+    if held < min_orders:  # no set can reach the threshold
         return baskets.sparkSession.createDataFrame(
             [], "categories array<string>, set_size int, order_cnt bigint, order_pct double"
         )
@@ -37,16 +39,37 @@ def frequent_category_sets(
     # order below the threshold keeps that exact count clear of rounding
     growth = FPGrowth(
         itemsCol="cats",
-        minSupport=(min_orders - 0.5) / total,
+        minSupport=(min_orders - 0.5) / held,
         minConfidence=1.0,
         numPartitions=num_partitions or int(
             baskets.sparkSession.conf.get("spark.sql.shuffle.partitions")
         ),
     )
-    sets = growth.fit(baskets.filter(F.size("cats") > 0)).freqItemsets
+    sets = growth.fit(mined).freqItemsets.filter(F.col("freq") >= min_orders)
     return sets.filter(F.size("items") >= 2).select(
         F.array_sort("items").alias("categories"),
         F.size("items").cast("int").alias("set_size"),
         F.col("freq").cast("bigint").alias("order_cnt"),
         rounded_ratio(F.col("freq"), F.lit(total), 2, scale=100).alias("order_pct"),
     )
+
+
+def category_cross_sell_lift(fact: DataFrame, min_orders: int = MIN_ORDERS) -> DataFrame:
+    """Every frequent category set as rules "orders with the rest also hold this
+    category", with confidence and lift over all non-cancelled orders.
+
+    Any part of a frequent set is at least as frequent, so the parts' counts
+    are those of the sets and of the single categories."""
+    kept = materialized(order_category_sets(fact))
+    sets = materialized(frequent_category_sets(fact, min_orders).select("categories", "order_cnt"))
+    singles = materialized(kept.select(F.explode("cats").alias("c")).groupBy("c").agg(F.count("*").alias("consequent_order_cnt")))
+    parts = sets.union(singles.select(F.array("c"), "consequent_order_cnt")).toDF("antecedent", "antecedent_order_cnt")
+    rules = sets.select("categories", "order_cnt", F.explode("categories").alias("consequent")).select(
+        F.array_remove("categories", F.col("consequent")).alias("antecedent"), "consequent", "order_cnt"
+    )
+    confidence = F.col("order_cnt") / F.col("antecedent_order_cnt")
+    return rules.join(parts, "antecedent").join(singles.withColumnRenamed("c", "consequent"), "consequent").select(
+        "antecedent", "consequent", "order_cnt", "antecedent_order_cnt", "consequent_order_cnt",
+        confidence.alias("confidence"),
+        (confidence / (F.col("consequent_order_cnt") / F.lit(kept.count()))).alias("lift"),
+    )

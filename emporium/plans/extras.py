@@ -125,3 +125,44 @@ def customer_360(fact: DataFrame, behavior: DataFrame, dim_cust: DataFrame) -> D
         "recency_days", "top_category", "r_score", "f_score", "m_score", "rfm_segment",
         "estimated_ltv", labels.ltv_tier(F.col("estimated_ltv")).alias("ltv_tier"),
     )
+
+
+def repurchase_interval(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
+    """Days between consecutive non-cancelled orders of a customer, per
+    registration cohort. Intervals are whole days, so each cohort holds few
+    distinct values and exact percentiles are cheap."""
+    orders = _kept(fact).filter("customer_id is not null").groupBy("customer_id", "order_id").agg(F.min("order_date").alias("day"))
+    by_date = Window.partitionBy("customer_id").orderBy("day", "order_id")
+    gaps = orders.select("customer_id", F.datediff("day", F.lag("day").over(by_date)).alias("days")).filter("days is not null")
+    cohorts = dim_customer.select("customer_id", "cohort_month")
+    per_customer = gaps.groupBy("customer_id", "days").agg(F.count("*").alias("n"))
+    per_cohort = per_customer.join(cohorts, "customer_id", "left").groupBy("cohort_month")
+    shares = F.array(*[F.lit(p) for p in (0.25, 0.5, 0.75, 0.95)])
+    found = per_cohort.agg(
+        F.count_distinct("customer_id").alias("repeat_customers"),
+        F.sum("n").alias("interval_cnt"),
+        (F.sum(F.col("days") * F.col("n")) / F.sum("n")).alias("mean_days"),
+        F.percentile("days", shares, F.col("n")).alias("p"),
+    )
+    names = ("p25_days", "median_days", "p75_days", "p95_days")
+    return found.select(
+        "cohort_month", "repeat_customers", "interval_cnt", "mean_days", *[F.col("p")[i].alias(n) for i, n in enumerate(names)]
+    )
+
+
+def discount_depth_bands(fact: DataFrame) -> DataFrame:
+    """Orders, revenue and returns per band of discount rate, 0.05 wide and named by its top."""
+    returned = is_returned(F.col("order_status"))
+    top = (F.ceil(F.col("discount_rate") * 20) / F.lit(20)).cast("decimal(5,2)")
+    g = _kept(fact).groupBy(top.alias("band_top")).agg(
+        F.count_distinct("order_id").alias("order_cnt"),
+        F.count("*").alias("line_cnt"),
+        F.sum("total_amount").cast("decimal(22,2)").alias("gross_revenue"),
+        F.sum("actual_amount").cast("decimal(22,2)").alias("net_revenue"),
+        F.count_if(returned).alias("return_line_cnt"),
+        F.coalesce(F.sum(F.when(~returned, F.col("actual_amount"))), F.lit(0)).cast("decimal(22,2)").alias("kept_revenue"),
+    )
+    return g.select(
+        "band_top", "order_cnt", "line_cnt", "gross_revenue", "net_revenue", "return_line_cnt",
+        ratio(F.col("return_line_cnt"), F.col("line_cnt")).alias("return_rate"), "kept_revenue",
+    )

@@ -41,7 +41,9 @@ def row_counts(tables: dict[str, DataFrame], name_col: str = "table_name") -> Da
 
 
 def write_fact(store: TableStore, fact: DataFrame, name: str = "order_fact") -> DataFrame:
-    stored = store.write(fact, name, partition_by=FACT_PARTITIONS)
+    """Store the fact by order month. Rows are dealt out by month first, so that a
+    month is a few files; the hint lets Spark split the big months."""
+    stored = store.write(fact.hint("rebalance", *FACT_PARTITIONS), name, partition_by=FACT_PARTITIONS)
     return stored.select(*FACT_COLUMNS)
 
 
@@ -299,6 +301,21 @@ def return_rate_by_category_month(spark: SparkSession, raw_dir: str) -> DataFram
     return _ex.return_rate_by_category_month(Inputs(spark, raw_dir).fact)
 
 
+def repurchase_interval(spark: SparkSession, raw_dir: str) -> DataFrame:
+    inputs = Inputs(spark, raw_dir)
+    return _ex.repurchase_interval(inputs.fact, inputs.dim_customer)
+
+
+def discount_depth_bands(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return _ex.discount_depth_bands(Inputs(spark, raw_dir).fact)
+
+
+def category_cross_sell_lift(spark: SparkSession, raw_dir: str) -> DataFrame:
+    from emporium.plans import baskets
+
+    return baskets.category_cross_sell_lift(Inputs(spark, raw_dir).fact)
+
+
 def ship_delay_by_month(spark: SparkSession, raw_dir: str) -> DataFrame:
     return _ex.ship_delay_by_month(Inputs(spark, raw_dir).fact)
 

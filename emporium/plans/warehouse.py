@@ -176,7 +176,7 @@ def _sd_cents_half_up(s: str, sq: str, n: str) -> Column:
         "decimal(38,0)"
     )
     lhs = v * F.lit(4)
-    below = lhs < (k0 * 2 - 1) * (k0 * 2 - 1) * nn * nn
+    below = (k0 > 0) & (lhs < (k0 * 2 - 1) * (k0 * 2 - 1) * nn * nn)
     above = lhs >= (k0 * 2 + 1) * (k0 * 2 + 1) * nn * nn
     k = k0 - F.when(below, 1).otherwise(0) + F.when(above, 1).otherwise(0)
     return F.when(nn > 0, k.cast("double") / F.lit(100.0))

@@ -86,19 +86,15 @@ WITH g AS (
          min(unit_price) AS min_unit_price, max(unit_price) AS max_unit_price,
          sum(unit_price) AS ps, count(unit_price) AS pn,
          sum(CAST(unit_price * 100 AS HUGEINT) * CAST(unit_price * 100 AS HUGEINT)) AS sq,
+         sum(CAST(unit_price * 100 AS HUGEINT)) AS cents,
          count(DISTINCT order_id) AS total_orders,
          sum(quantity) AS total_sold_qty, sum(total_amount) AS total_revenue
   FROM ods_orders_raw
   WHERE total_amount IS NOT NULL AND quantity > 0
-  GROUP BY product_name, category, sub_category),
-gv AS (SELECT *, CAST(pn AS HUGEINT) * sq - CAST(ps * 100 AS HUGEINT) * CAST(ps * 100 AS HUGEINT) AS v FROM g),
-gk AS (SELECT *, CAST(floor(sqrt(CAST(v AS DOUBLE)) / pn + 0.5) AS HUGEINT) AS k0 FROM gv)
+  GROUP BY product_name, category, sub_category)
 SELECT product_name, category, sub_category, min_unit_price, max_unit_price,
        {half_up(cents('ps'), 'pn * 100', 2)} AS avg_unit_price,
-       CASE WHEN pn > 0 THEN (k0
-         - CASE WHEN 4 * v < (2 * k0 - 1) * (2 * k0 - 1) * pn * pn THEN 1 ELSE 0 END
-         + CASE WHEN 4 * v >= (2 * k0 + 1) * (2 * k0 + 1) * pn * pn THEN 1 ELSE 0 END) / 100.0
-       END AS price_volatility,
+       floor(sqrt(CAST(pn * sq - cents * cents AS DOUBLE)) / pn + 0.5) / 100 AS price_volatility,
        total_orders, total_sold_qty, total_revenue,
        CASE WHEN pn > 0 AND ps < 50 * pn THEN '低单价(<50)'
             WHEN pn > 0 AND ps < 200 * pn THEN '中单价(50-200)'

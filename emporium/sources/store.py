@@ -19,6 +19,7 @@ import hashlib
 import re
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -120,7 +121,9 @@ class TableStore:
     def latest_run(self, kind: str) -> str | None:
         try:
             log = self.spark.read.schema(_RUN_LOG_SCHEMA).parquet(self.path("_run_log"))
-        except Exception:
-            return None
+        except AnalysisException as e:
+            if e.getCondition() == "PATH_NOT_FOUND":
+                return None
+            raise
         row = log.filter(F.col("kind") == kind).agg(F.max("run_id")).first()
         return row[0] if row else None

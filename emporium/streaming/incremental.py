@@ -286,7 +286,8 @@ def backfill_fact_months(
     empty_months = [ym for ym in months if ym not in present]
     if empty_months and _exists(spark, fact_path):
         _empty_month_partitions(spark, fact_path, rebuilt.schema, empty_months)
-    stored = spark.read.parquet(fact_path)
+    # A new store without any valid line has no file to read the columns from.
+    stored = spark.read.schema(rebuilt.schema).parquet(fact_path)
     return stored.filter(_in(MONTH, months)).select(*FACT_COLUMNS)
 
 

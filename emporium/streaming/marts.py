@@ -12,6 +12,7 @@ build. Progress lives in the query's checkpoint folder on shared storage.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,16 +21,11 @@ from emporium.plans import warehouse as wh
 from emporium.sources.schemas import FACT_COLUMNS, RAW_ORDERS
 from emporium.sources.store import TableStore
 
+NO_TABLE = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 MONTH = ["order_year", "order_month"]
 BUCKETS = 64
 
 
-def as_glob(path: str) -> str:
-    """File stream sources take a folder or a glob; turn one file into a glob."""
-    p = path.rstrip("/")
-    return p[:-1] + "[" + p[-1] + "]"
-
-
 def raw_order_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
     r = spark.readStream.schema(RAW_ORDERS)
     if files_per_batch:
@@ -52,11 +48,16 @@ def bucket_of(col: str, buckets: int = BUCKETS):
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table is stored at ``path``. Only a missing or empty folder
+    counts as none; any other error is raised, so that a failed read never
+    passes for a new table."""
     try:
         spark.read.parquet(path).schema
         return True
-    except Exception:
-        return False
+    except AnalysisException as e:
+        if e.getCondition() in NO_TABLE:
+            return False
+        raise
 
 
 def _touched(df: DataFrame, cols: list[str]) -> list[tuple]:
