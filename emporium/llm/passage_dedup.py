@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from emporium.llm.arrow import texts
 from emporium.llm.components import connected_components
 from emporium.llm.decontamination import WordHasher, passing, shingle_hashes, token_bitmap
+from emporium.llm.stored import stored
 from emporium.operators.ranking import materialized
 
 SHINGLE_WORDS, LEAST_SIMILARITY = 5, 0.8
@@ -121,8 +122,8 @@ def _similar(distinct: DataFrame) -> DataFrame:
     few = members.where((F.col("n") > 3) & (F.col("n") <= CROWD)).select("key", "text_hash")
     every = few.toDF("key", "a").join(few.toDF("key", "b"), "key").select("a", "b")
     pairs = ends.union(every).where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    left = distinct.select(F.col("text_hash").alias("a"), F.col("shingles").alias("left"))
-    right = distinct.select(F.col("text_hash").alias("b"), F.col("shingles").alias("right"))
+    held = stored(distinct.select("text_hash", "shingles").join(members.select("text_hash").distinct(), "text_hash"))
+    left, right = held.toDF("a", "left"), held.toDF("b", "right")
     common = F.size(F.array_intersect("left", "right"))
     return (
         materialized(pairs).join(left, "a").join(right, "b")
@@ -142,8 +143,8 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     are ignored."""
     narrow = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     counts = narrow.select("text").mapInArrow(_band_keys, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
-    places = materialized(_places(narrow, token_bitmap(counts.where("n > 1"), BITMAP_POWER)))
-    distinct = materialized(
+    places = stored(_places(narrow, token_bitmap(counts.where("n > 1"), BITMAP_POWER)))
+    distinct = stored(
         places.groupBy("text_hash").agg(
             *(F.first(c).alias(c) for c in ("key0", "key1", "shingles")), F.min("doc_id").alias("low"), F.max("doc_id").alias("high")
         )
