@@ -100,7 +100,7 @@ SELECT product_name, category, sub_category, min_unit_price, max_unit_price,
             WHEN pn > 0 AND ps < 200 * pn THEN '中单价(50-200)'
             ELSE '高单价(>=200)' END AS price_tier,
        rank() OVER (PARTITION BY category ORDER BY total_revenue DESC) AS category_rank
-FROM gk
+FROM g
 """
 
 DAILY_SALES_SQL = FACT_CTE + f"""
