@@ -84,6 +84,7 @@ def _places(docs: DataFrame, repeated: np.ndarray) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
         for batch in batches:
+            signed: set[int] = set()
             for doc, data in zip(batch.column(0), texts(batch.column(1))):
                 data = (data or b"").lower()
                 begins, ends, hashes = hasher.words(data)
@@ -95,14 +96,17 @@ def _places(docs: DataFrame, repeated: np.ndarray) -> DataFrame:
                 # Offsets in characters: bytes that do not continue a character.
                 chars = np.concatenate(([0], np.cumsum((np.frombuffer(data, np.uint8) & 0xC0) != 0x80)))
                 whole = shingle_hashes(hashes, PARAGRAPH_WORDS)[starts]
+                # Copies of a paragraph in one batch share its signature: the first carries it.
+                again = np.array([h in signed or signed.add(h) is not None for h in whole.tolist()])
+                short = (own >> np.uint64(32)).astype(np.uint32).view(np.int32)
                 columns = [
                     pa.array([doc.as_py()] * len(starts), pa.int64()),
                     pa.array(starts),
                     pa.array(chars[begins[starts]]),
                     pa.array(chars[ends[starts + PARAGRAPH_WORDS - 1]]),
                     pa.array(whole.view(np.int64)),
-                    *(pa.array(np.ascontiguousarray(k).view(np.int64)) for k in keys.T),
-                    pa.array(list((own >> np.uint64(32)).astype(np.uint32).view(np.int32)), pa.list_(pa.int32())),
+                    *(pa.array(np.ascontiguousarray(k).view(np.int64), mask=again) for k in keys.T),
+                    pa.array([None if a else x for a, x in zip(again, short)], pa.list_(pa.int32())),
                 ]
                 yield pa.record_batch(columns, names=[c.split()[0] for c in _PLACES.split(", ")])
 
@@ -146,7 +150,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     places = stored(_places(narrow, token_bitmap(counts.where("n > 1"), BITMAP_POWER)))
     distinct = stored(
         places.groupBy("text_hash").agg(
-            *(F.first(c).alias(c) for c in ("key0", "key1", "shingles")), F.min("doc_id").alias("low"), F.max("doc_id").alias("high")
+            *(F.first(c, ignorenulls=True).alias(c) for c in ("key0", "key1", "shingles")), F.min("doc_id").alias("low"), F.max("doc_id").alias("high")
         )
     )
     groups = connected_components(_similar(distinct), "a", "b")
