@@ -7,10 +7,11 @@ itself decides where anchors stand, two documents that share a passage of
 ``PASSAGE_WORDS`` words share at least one whole paragraph in it.
 
 Paragraphs are signed by MinHash, and those that agree in a band are brought
-together: few are paired up, many are compared with the band's first and last
-text, so a band costs in proportion to its size. Each pair's exact Jaccard
-similarity is verified, equal texts are one node with any number of places,
-and connected components cluster what is to be removed.
+together: few are paired up, many are grouped once more by all their shingles
+but one, which similar paragraphs share, so a band costs in proportion to its
+size and loses no link. Each pair's exact Jaccard similarity is verified, equal
+texts are one node with any number of places, and connected components cluster
+what is to be removed.
 """
 
 from __future__ import annotations
@@ -66,6 +67,16 @@ def _paragraphs(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     return starts, own, np.stack(keys, 1)
 
 
+def _numbered(shingles: np.ndarray) -> np.ndarray:
+    """32-bit shingles of each paragraph, repeats told apart by their number: all are sets of one size."""
+    short = np.sort((shingles >> np.uint64(32)).astype(np.uint32), 1)
+    place = np.arange(short.shape[1])
+    first = np.ones(short.shape, bool)
+    first[:, 1:] = short[:, 1:] != short[:, :-1]
+    repeat = place - np.maximum.accumulate(np.where(first, place, 0), 1)
+    return (short + repeat.astype(np.uint32) * np.uint32(0x9E3779B1)).view(np.int32)
+
+
 def _band_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     hasher = WordHasher()
     for batch in batches:
@@ -98,7 +109,6 @@ def _places(docs: DataFrame, repeated: np.ndarray) -> DataFrame:
                 whole = shingle_hashes(hashes, PARAGRAPH_WORDS)[starts]
                 # Copies of a paragraph in one batch share its signature: the first carries it.
                 again = np.array([h in signed or signed.add(h) is not None for h in whole.tolist()])
-                short = (own >> np.uint64(32)).astype(np.uint32).view(np.int32)
                 columns = [
                     pa.array([doc.as_py()] * len(starts), pa.int64()),
                     pa.array(starts),
@@ -106,15 +116,30 @@ def _places(docs: DataFrame, repeated: np.ndarray) -> DataFrame:
                     pa.array(chars[ends[starts + PARAGRAPH_WORDS - 1]]),
                     pa.array(whole.view(np.int64)),
                     *(pa.array(np.ascontiguousarray(k).view(np.int64), mask=again) for k in keys.T),
-                    pa.array([None if a else x for a, x in zip(again, short)], pa.list_(pa.int32())),
+                    pa.array([None if a else x for a, x in zip(again, _numbered(own))], pa.list_(pa.int32())),
                 ]
                 yield pa.record_batch(columns, names=[c.split()[0] for c in _PLACES.split(", ")])
 
     return docs.mapInArrow(run, _PLACES)
 
 
+def _sharing_all_but_one(texts: DataFrame) -> DataFrame:
+    """Candidate links ``a``, ``b`` that join all texts which have the same shingles but for one.
+
+    Two paragraphs reach the least similarity only if they differ in one
+    shingle at most, so they meet under the digest of the others. As all texts
+    under a digest are similar to each other, links to the first one join them."""
+    hashed = texts.select("text_hash", F.transform("shingles", lambda s: F.xxhash64(s)).alias("hashes"))
+    total = F.aggregate("hashes", F.lit(0).cast("long"), lambda x, h: x.bitwiseXOR(h))
+    digests = hashed.withColumn("total", total).select(
+        "text_hash", F.explode(F.transform("hashes", lambda h: F.col("total").bitwiseXOR(h))).alias("rest")
+    )
+    first = digests.groupBy("rest").agg(F.min("text_hash").alias("a"), F.max("text_hash").alias("high")).where("a < high")
+    return digests.join(first, "rest").select("a", F.col("text_hash").alias("b"))
+
+
 def _similar(distinct: DataFrame) -> DataFrame:
-    """``a``, ``b``: verified links between different paragraph texts that share a band.
+    """``a``, ``b``: verified links that join all similar paragraph texts which share a band.
 
     Texts meet by their hashes alone; only the pairs that result fetch shingles."""
     banded = distinct.select(F.explode(F.array("key0", "key1")).alias("key"), "text_hash")
@@ -122,11 +147,13 @@ def _similar(distinct: DataFrame) -> DataFrame:
         banded.groupBy("key").agg(F.count("*").alias("n"), F.min("text_hash").alias("low"), F.max("text_hash").alias("high")).where("n > 1")
     )
     members = materialized(banded.join(bands, "key"))
-    ends = members.select(F.col("text_hash").alias("a"), F.explode(F.array("low", "high")).alias("b"))
+    held = stored(distinct.select("text_hash", "shingles").join(members.select("text_hash").distinct(), "text_hash"))
+    ends = members.where("n <= 3").select(F.col("text_hash").alias("a"), F.explode(F.array("low", "high")).alias("b"))
     few = members.where((F.col("n") > 3) & (F.col("n") <= CROWD)).select("key", "text_hash")
     every = few.toDF("key", "a").join(few.toDF("key", "b"), "key").select("a", "b")
-    pairs = ends.union(every).where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    held = stored(distinct.select("text_hash", "shingles").join(members.select("text_hash").distinct(), "text_hash"))
+    crowded = members.where(F.col("n") > max(CROWD, 3)).select("text_hash").distinct()
+    many = _sharing_all_but_one(held.join(crowded, "text_hash"))
+    pairs = ends.union(every).union(many).where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     left, right = held.toDF("a", "left"), held.toDF("b", "right")
     common = F.size(F.array_intersect("left", "right"))
     return (

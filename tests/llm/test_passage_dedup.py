@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 from rows import odd_texts, words
 
 from emporium.llm import passage_dedup as pd_
@@ -38,5 +39,17 @@ def test_passages_planted_anywhere_are_found_and_clean_texts_left_alone(spark, m
         assert {r.first_doc_id for r in found if r.doc_id % 4 == 0} == {0}
 
 
+def test_no_link_is_lost_in_a_band_of_many_texts(spark):
+    texts = [(100 * k + half, 7, -(100 * k + half), [100 * k + half + i for i in range(16)]) for k in range(20) for half in (0, 1)]
+    frame = spark.createDataFrame(texts, "text_hash long, key0 long, key1 long, shingles array<int>")
+    assert {tuple(r) for r in pd_._similar(frame).collect()} == {(100 * k, 100 * k + 1) for k in range(20)}
+
+
+def test_repeated_shingles_are_numbered():
+    found = pd_._numbered(np.array([[5, 3, 5, 5], [1, 2, 3, 4]], np.uint64) << np.uint64(32))
+    assert [len(set(row)) for row in found.tolist()] == [4, 4]
+    assert set(found[0].tolist()) == set(pd_._numbered(np.array([[5, 5, 3, 5]], np.uint64) << np.uint64(32))[0].tolist())
+
+
 def test_empty_table(spark):
     assert pd_.repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
