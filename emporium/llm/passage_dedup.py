@@ -138,16 +138,17 @@ def _sharing_all_but_one(texts: DataFrame) -> DataFrame:
     return digests.join(first, "rest").select("a", F.col("text_hash").alias("b"))
 
 
-def _similar(distinct: DataFrame) -> DataFrame:
+def _similar(distinct: DataFrame, signed: DataFrame) -> DataFrame:
     """``a``, ``b``: verified links that join all similar paragraph texts which share a band.
 
-    Texts meet by their hashes alone; only the pairs that result fetch shingles."""
+    Texts meet by their hashes alone; only those that share a band fetch their
+    shingles from ``signed``, which may hold a text more than once."""
     banded = distinct.select(F.explode(F.array("key0", "key1")).alias("key"), "text_hash")
     bands = materialized(
         banded.groupBy("key").agg(F.count("*").alias("n"), F.min("text_hash").alias("low"), F.max("text_hash").alias("high")).where("n > 1")
     )
     members = materialized(banded.join(bands, "key"))
-    held = stored(distinct.select("text_hash", "shingles").join(members.select("text_hash").distinct(), "text_hash"))
+    held = stored(signed.join(members.select("text_hash").distinct(), "text_hash").dropDuplicates(["text_hash"]))
     ends = members.where("n <= 3").select(F.col("text_hash").alias("a"), F.explode(F.array("low", "high")).alias("b"))
     few = members.where((F.col("n") > 3) & (F.col("n") <= CROWD)).select("key", "text_hash")
     every = few.toDF("key", "a").join(few.toDF("key", "b"), "key").select("a", "b")
@@ -177,10 +178,11 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     places = stored(_places(narrow, token_bitmap(counts.where("n > 1"), BITMAP_POWER)))
     distinct = stored(
         places.groupBy("text_hash").agg(
-            *(F.first(c, ignorenulls=True).alias(c) for c in ("key0", "key1", "shingles")), F.min("doc_id").alias("low"), F.max("doc_id").alias("high")
+            *(F.first(c, ignorenulls=True).alias(c) for c in ("key0", "key1")), F.min("doc_id").alias("low"), F.max("doc_id").alias("high")
         )
     )
-    groups = connected_components(_similar(distinct), "a", "b")
+    signed = places.where("shingles is not null").select("text_hash", "shingles")
+    groups = connected_components(_similar(distinct, signed), "a", "b")
     rooted = materialized(
         distinct.join(groups, F.col("text_hash") == F.col("node"), "left")
         .select("text_hash", "low", "high", F.coalesce("component", "text_hash").alias("root"))

@@ -42,7 +42,7 @@ def test_passages_planted_anywhere_are_found_and_clean_texts_left_alone(spark, m
 def test_no_link_is_lost_in_a_band_of_many_texts(spark):
     texts = [(100 * k + half, 7, -(100 * k + half), [100 * k + half + i for i in range(16)]) for k in range(20) for half in (0, 1)]
     frame = spark.createDataFrame(texts, "text_hash long, key0 long, key1 long, shingles array<int>")
-    assert {tuple(r) for r in pd_._similar(frame).collect()} == {(100 * k, 100 * k + 1) for k in range(20)}
+    assert {tuple(r) for r in pd_._similar(frame, frame.select("text_hash", "shingles").union(frame.select("text_hash", "shingles"))).collect()} == {(100 * k, 100 * k + 1) for k in range(20)}
 
 
 def test_repeated_shingles_are_numbered():
