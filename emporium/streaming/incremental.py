@@ -12,16 +12,13 @@ batch's keys); the months of those rows and of the batch's own lines are the
 only ones rewritten. Inside them, rows of other keys are carried over
 unchanged and each batch key keeps its latest line, so new lines mostly
 rewrite the newest months and a late line or correction rewrites its own
-month. Merging is idempotent, so a batch replayed after a crash gives the same
-table; a month left without rows is emptied through Spark's own partition
-overwrite.
+month. The rewritten months are committed together, and merging is idempotent,
+so a batch replayed after a stop at any point gives the same table.
 
-The daily mart is stored by order month. After a batch merges, the days that
-gained, lost or changed fact rows are recomputed from the merged fact (reading
-only their months) and the other days of those months are carried over
-unchanged. A day left without fact rows is kept as an empty marker row
-(``order_cnt`` 0) that readers skip, so no stored partition ever has to be
-deleted.
+The daily mart is stored by order month. While a batch merges, the days that
+gain, lose or change fact rows are recomputed from the merged months and the
+other days of those months are carried over unchanged. The mart is committed
+before the fact, so that a replayed batch still knows which days it changed.
 
 A backfill rebuilds chosen order months of a month-partitioned fact from the
 raw layer; each month partition is replaced whole by Spark's partition
@@ -31,6 +28,7 @@ overwrite, and months outside the range are not touched.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,10 +38,10 @@ from emporium.operators.ranking import materialized
 from emporium.plans import warehouse as wh
 from emporium.sources.schemas import FACT_COLUMNS, RAW_ORDERS
 from emporium.sources.store import TableStore
+from emporium.sources.versioned import VersionedTable, in_partitions
 from emporium.streaming.marts import (
     MONTH,
     _exists,
-    _in,
     _touched,
     raw_order_stream,
     write_partitions,
@@ -87,77 +85,53 @@ class FactMerger:
     def __init__(self, spark: SparkSession, store: TableStore):
         self.spark = spark
         self.store = store.sub("streams/fact_upsert")
-        self.fact_path = self.store.path("fact")
+        self.table = VersionedTable(spark, self.store.path("fact"), MONTH)
         self.progress_path = self.store.path("progress")
         self.checkpoint = self.store.path("_checkpoint")
 
-    def _empty(self) -> DataFrame:
-        return wh.order_fact(self.spark.createDataFrame([], RAW_ORDERS), keep=["etl_time"])
+    def _schema(self) -> T.StructType:
+        lines = self.spark.createDataFrame([], RAW_ORDERS)
+        return wh.order_fact(lines, keep=["etl_time"]).select(*UPSERT_COLUMNS).schema
 
     def fact(self) -> DataFrame:
-        if not _exists(self.spark, self.fact_path):
-            return self._empty().select(*UPSERT_COLUMNS)
-        return self.spark.read.parquet(self.fact_path).select(*UPSERT_COLUMNS)
+        return self.table.read(self._schema())
 
     def progress(self) -> DataFrame:
         if not _exists(self.spark, self.progress_path):
             return self.spark.createDataFrame([], _PROGRESS)
         return self.spark.read.parquet(self.progress_path).select(*_PROGRESS.fieldNames())
 
-    def merge(self, batch: DataFrame, batch_id: int) -> list:
+    def merge(
+        self, batch: DataFrame, batch_id: int, follow: Callable[[list, DataFrame], None] | None = None
+    ) -> None:
         """Merge one raw batch into the fact.
 
-        Returns the order dates whose fact rows the batch may change: dates of
-        its passing lines and of the stored rows of its keys. They are
-        collected before the write (at most one value per calendar day),
-        because the replaced rows are gone once their months are rewritten."""
-        # the batch's winning lines and the stored rows of its keys are read by
-        # several passes below; each is stored once (batch-sized)
+        ``follow`` gets the order dates whose fact rows the batch may change
+        (dates of its passing lines and of the stored rows of its keys, at most
+        one value per calendar day) and the months that hold them as they will
+        be. It runs before the fact is committed: after a stop in between, the
+        batch is merged again and still finds the days that its lines left."""
+        # the batch's winning lines are read by several passes below; they are
+        # stored once (batch-sized)
         passing = materialized(
             latest_per_key(wh.order_fact(batch, keep=["etl_time"])).select(*UPSERT_COLUMNS)
         )
         keys = passing.select(F.col("order_id").alias("_oid"), F.col("line_no").alias("_lno"))
-        exists = _exists(self.spark, self.fact_path)
-        touched = passing.select("order_date", *MONTH)
-        if exists:
-            stored = self.fact()
-            # key columns only; the planner broadcasts the batch keys when small
-            hit = materialized(
-                _of_keys(stored.select(*KEY, "order_date", *MONTH), keys, "left_semi")
-            )
-            touched = touched.unionByName(hit.select("order_date", *MONTH))
+        stored = self.fact()
+        # key columns only; the planner broadcasts the batch keys when small
+        hit = _of_keys(stored.select(*KEY, "order_date", *MONTH), keys, "left_semi")
+        touched = passing.select("order_date", *MONTH).unionByName(hit.select("order_date", *MONTH))
         day_rows = touched.distinct().collect()  # at most one row per calendar day
         if day_rows:
             months = sorted({(r["order_year"], r["order_month"]) for r in day_rows})
-            if exists:
-                scope = stored.filter(_in(MONTH, months))
-                winners = materialized(
-                    latest_per_key(_of_keys(scope, keys, "left_semi").unionByName(passing))
-                )
-                merged = _of_keys(scope, keys, "left_anti").drop("_oid", "_lno").unionByName(winners)
-                present = self._months_left(scope, hit, winners, months)
-            else:
-                merged, present = passing, set(months)
-            write_partitions(merged.sortWithinPartitions("order_date"), self.fact_path, MONTH)
-            emptied = [m for m in months if m not in present]
-            if emptied:
-                _empty_month_partitions(self.spark, self.fact_path, self._empty().schema, emptied)
+            scope = stored.filter(in_partitions(MONTH, months))
+            winners = latest_per_key(_of_keys(scope, keys, "left_semi").unionByName(passing))
+            merged = _of_keys(scope, keys, "left_anti").unionByName(winners)
+            version = self.table.stage(merged.hint("rebalance", *MONTH))
+            if follow:
+                follow([r["order_date"] for r in day_rows], self.table.read_staged(self._schema(), version, months))
+            self.table.commit(version, months)
         self._record(batch, passing, batch_id)
-        return [r["order_date"] for r in day_rows]
-
-    @staticmethod
-    def _months_left(scope: DataFrame, hit: DataFrame, winners: DataFrame, months: list) -> set:
-        """Months that still hold rows after the merge: those with a winning
-        line, or with more stored rows than rows of batch keys. All three
-        counts are per month (a few rows each)."""
-        stored_n = {tuple(r[:2]): r[2] for r in scope.groupBy(*MONTH).count().collect()}
-        hit_n = {
-            tuple(r[:2]): r[2]
-            for r in hit.filter(_in(MONTH, months)).groupBy(*MONTH).count().collect()
-        }
-        left = {tuple(r) for r in winners.select(*MONTH).distinct().collect()}
-        left |= {m for m, n in stored_n.items() if n > hit_n.get(m, 0)}
-        return left
 
     def _record(self, batch: DataFrame, passing: DataFrame, batch_id: int) -> None:
         """Append the batch's progress row: its last load time and line counts."""
@@ -194,50 +168,24 @@ def incremental_fact_upsert(
 # ---------------------------------------------------------------------------
 
 
-def _daily_rows_for_days(fact: DataFrame, days: DataFrame) -> DataFrame:
-    """Daily mart rows of the given days; a day with no fact rows gets an empty
-    marker row (order_cnt 0) so that its stored row is replaced, not kept."""
-    lines = fact.join(days, fact["order_date"] == days["_day"], "left_semi")
-    computed = wh.daily_sales(lines.select(*FACT_COLUMNS))
-    missing = days.join(computed, days["_day"] == computed["order_date"], "left_anti")
-    d = F.col("_day")
-    markers = missing.select(
-        d.alias("order_date"),
-        F.year(d).alias("order_year"),
-        F.month(d).alias("order_month"),
-    )
-    for f in computed.schema.fields:
-        if f.name not in ("order_date", "order_year", "order_month"):
-            fill = F.lit(0) if f.name == "order_cnt" else F.lit(None)
-            markers = markers.withColumn(f.name, fill.cast(f.dataType))
-    return computed.unionByName(markers.select(*computed.columns))
-
-
 def incremental_daily_sales(
     spark: SparkSession, source: str, store: TableStore, files_per_batch: int | None = None
 ) -> DataFrame:
     """Merge load batches into the fact and rewrite only the mart days they touch."""
     m = FactMerger(spark, store)
-    mart_path = m.store.path("daily_sales")
+    mart = VersionedTable(spark, m.store.path("daily_sales"), MONTH)
+    schema = wh.daily_sales(wh.order_fact(spark.createDataFrame([], RAW_ORDERS))).schema
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        day_list = m.merge(batch, batch_id)
-        if not day_list:
-            return
+    def rewrite_days(day_list: list, fact: DataFrame) -> None:
         days = spark.createDataFrame([(d,) for d in day_list], "_day date")
         months = sorted({(d.year, d.month) for d in day_list})
-        fresh = _daily_rows_for_days(m.fact().filter(_in(MONTH, months)), days)
-        if _exists(spark, mart_path):
-            old = spark.read.parquet(mart_path).filter(_in(MONTH, months))
-            kept = old.join(days, old["order_date"] == days["_day"], "left_anti")
-            fresh = kept.unionByName(fresh.select(*old.columns))
-        write_partitions(fresh, mart_path, MONTH)
+        old = mart.read(schema).filter(in_partitions(MONTH, months))
+        kept = old.join(days, old["order_date"] == days["_day"], "left_anti")
+        lines = fact.join(days, fact["order_date"] == days["_day"], "left_semi")
+        mart.commit(mart.stage(kept.unionByName(wh.daily_sales(lines.select(*FACT_COLUMNS)))), months)
 
-    m.run(source, handle, files_per_batch)
-    empty = wh.daily_sales(wh.order_fact(spark.createDataFrame([], RAW_ORDERS)))
-    if not _exists(spark, mart_path):
-        return empty
-    return spark.read.parquet(mart_path).filter(F.col("order_cnt") > 0).select(*empty.columns)
+    m.run(source, lambda batch, batch_id: m.merge(batch, batch_id, rewrite_days), files_per_batch)
+    return mart.read(schema)
 
 
 # ---------------------------------------------------------------------------
@@ -288,7 +236,7 @@ def backfill_fact_months(
         _empty_month_partitions(spark, fact_path, rebuilt.schema, empty_months)
     # A new store without any valid line has no file to read the columns from.
     stored = spark.read.schema(rebuilt.schema).parquet(fact_path)
-    return stored.filter(_in(MONTH, months)).select(*FACT_COLUMNS)
+    return stored.filter(in_partitions(MONTH, months)).select(*FACT_COLUMNS)
 
 
 def _empty_month_partitions(

@@ -20,6 +20,7 @@ from emporium.operators.ranking import ensure_checkpoint_dir, materialized
 from emporium.plans import warehouse as wh
 from emporium.sources.schemas import FACT_COLUMNS, RAW_ORDERS
 from emporium.sources.store import TableStore
+from emporium.sources.versioned import VersionedTable, in_partitions
 
 NO_TABLE = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 MONTH = ["order_year", "order_month"]
@@ -65,16 +66,6 @@ def _touched(df: DataFrame, cols: list[str]) -> list[tuple]:
     return [tuple(r) for r in df.select(*cols).distinct().collect()]
 
 
-def _in(cols: list[str], values: list[tuple]):
-    cond = F.lit(False)
-    for v in values:
-        c = F.lit(True)
-        for name, x in zip(cols, v):
-            c = c & (F.col(name).eqNullSafe(F.lit(x)))
-        cond = cond | c
-    return cond
-
-
 class StreamingMart:
     """A mart recomputed per touched partition from stored stream lines."""
 
@@ -115,7 +106,7 @@ def streaming_daily_sales(spark: SparkSession, source: str, store: TableStore, f
         months = _touched(lines, MONTH)
         if not months:
             return
-        recomputed = wh.daily_sales(m.lines().filter(_in(MONTH, months)).select(*FACT_COLUMNS))
+        recomputed = wh.daily_sales(m.lines().filter(in_partitions(MONTH, months)).select(*FACT_COLUMNS))
         write_partitions(recomputed, m.mart_path, MONTH)
 
     m.run(raw_order_stream(spark, source, files_per_batch), handle)
@@ -135,7 +126,7 @@ def streaming_category_monthly(spark: SparkSession, source: str, store: TableSto
         months = _touched(lines, MONTH)
         if not months:
             return
-        recomputed = wh.category_monthly(m.lines().filter(_in(MONTH, months)).select(*FACT_COLUMNS))
+        recomputed = wh.category_monthly(m.lines().filter(in_partitions(MONTH, months)).select(*FACT_COLUMNS))
         write_partitions(recomputed, m.mart_path, MONTH)
 
     m.run(raw_order_stream(spark, source, files_per_batch), handle)
@@ -148,28 +139,32 @@ def upsert_by_key(
 ) -> None:
     """Replace the rows of the recomputed keys in a mart stored by key bucket.
 
-    Only the buckets holding a recomputed key are rewritten: their new contents
-    are the old rows of other keys plus the recomputed rows. Keys are matched
-    null-safely, so a NULL key is one key like any other.
+    Only the buckets holding a recomputed key are rewritten, all at once: their
+    new contents are the old rows of other keys plus the recomputed rows. Keys
+    are matched null-safely, so a NULL key is one key like any other.
     """
     # one row per recomputed key, read by the bucket pass and the write
     fresh = materialized(recomputed.withColumn("_bucket", bucket_of(key, buckets)))
     touched = _touched(fresh, ["_bucket"])
     if not touched:
         return
-    if _exists(spark, mart_path):
-        old = spark.read.parquet(mart_path).filter(_in(["_bucket"], touched))
-        keys = fresh.select(F.col(key).alias("_k"))
-        kept = old.join(keys, old[key].eqNullSafe(keys["_k"]), "left_anti")
-        fresh = kept.unionByName(fresh.select(*old.columns))
-    write_partitions(fresh, mart_path, ["_bucket"])
+    mart = VersionedTable(spark, mart_path, ["_bucket"])
+    old = mart.read(fresh.schema).filter(in_partitions(["_bucket"], touched))
+    keys = fresh.select(F.col(key).alias("_k"))
+    kept = old.join(keys, old[key].eqNullSafe(keys["_k"]), "left_anti")
+    mart.commit(mart.stage(kept.unionByName(fresh)), touched)
+
+
+def keyed_mart(spark: SparkSession, mart_path: str, rows: DataFrame) -> DataFrame:
+    """The mart that :func:`upsert_by_key` keeps, with the columns of ``rows``."""
+    return VersionedTable(spark, mart_path, ["_bucket"]).read(rows.withColumn("_bucket", F.lit(0)).schema).drop("_bucket")
 
 
 def _lines_of_keys(m: StreamingMart, batch_lines: DataFrame, key: str) -> DataFrame:
     """All stored lines of the keys present in a batch (bucket-pruned, then semi-joined)."""
     touched = _touched(batch_lines, ["_bucket"])
     keys = batch_lines.select(F.col(key).alias("_k")).distinct()
-    stored = m.lines().filter(_in(["_bucket"], touched))
+    stored = m.lines().filter(in_partitions(["_bucket"], touched))
     return stored.join(keys, stored[key].eqNullSafe(keys["_k"]), "left_semi").select(*FACT_COLUMNS)
 
 
@@ -193,8 +188,7 @@ def streaming_promotion_effect(
         upsert_by_key(spark, m.mart_path, wh.promotion_effect(stored, dim_promo), "promotion_id")
 
     m.run(raw_order_stream(spark, source, files_per_batch), handle)
-    mart = m.mart()
-    return empty if mart is None else mart.select(*empty.columns)
+    return keyed_mart(spark, m.mart_path, empty)
 
 
 def streaming_customer_behavior(
@@ -216,9 +210,9 @@ def streaming_customer_behavior(
         upsert_by_key(spark, m.mart_path, recomputed, "customer_id")
 
     m.run(raw_order_stream(spark, source, files_per_batch), handle)
-    mart = m.mart()
-    if mart is None:
+    if not _exists(spark, m.lines_path):
         return empty
+    mart = keyed_mart(spark, m.mart_path, empty.drop("recency_days"))
     latest = m.lines().agg(F.max("order_date")).scalar()
     return mart.withColumn("recency_days", F.datediff(latest, F.col("last_order_date"))).select(
         *empty.columns

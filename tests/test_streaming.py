@@ -7,6 +7,7 @@ from decimal import Decimal
 
 import pytest
 from conftest import data_dir
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
@@ -15,6 +16,7 @@ from emporium.plans import warehouse as wh
 from emporium.sources import raw
 from emporium.sources.schemas import FACT_COLUMNS, RAW_ORDERS
 from emporium.sources.store import TableStore
+from emporium.sources.versioned import VersionedTable
 from emporium.streaming import incremental as inc
 from emporium.streaming import marts
 
@@ -222,3 +224,46 @@ def test_backfill_job_defaults_to_whole_span(spark, odd, store):
     d, orders = odd
     out = jobs.backfill_fact_months(spark, d, store=store)
     same_rows(out, wh.order_fact(orders))
+
+
+@pytest.mark.parametrize("stopped_table", ["fact", "daily_sales"])
+def test_a_merge_stopped_before_its_commit_is_repeated_whole(spark, scratch, monkeypatch, stopped_table):
+    store = TableStore(spark, os.path.join(scratch, "streams", f"stopped_{stopped_table}"))
+    landing = store.path("landing")
+    glob = f"{landing}/load_*/*.parquet"
+    t0 = dt.datetime(2024, 1, 1)
+    first = [_line("o1", 1, "2024-01-05", t0), _line("o2", 1, "2024-01-06", t0)]
+    spark.createDataFrame(first, RAW_ORDERS).coalesce(1).write.parquet(f"{landing}/load_0000")
+    inc.incremental_daily_sales(spark, glob, store)
+    # the correction moves o1 to another month, so its old day loses its only line
+    moved = [_line("o1", 1, "2024-02-07", t0 + dt.timedelta(days=1))]
+    spark.createDataFrame(moved, RAW_ORDERS).coalesce(1).write.parquet(f"{landing}/load_0001")
+    commit = VersionedTable.commit
+
+    def stop(table, version, partitions):
+        if f"/{stopped_table}/" in table.data:
+            raise RuntimeError("stopped before the commit")
+        commit(table, version, partitions)
+
+    monkeypatch.setattr(VersionedTable, "commit", stop)
+    with pytest.raises(StreamingQueryException):
+        inc.incremental_daily_sales(spark, glob, store)
+    assert {r.order_id: r.order_date.month for r in inc.FactMerger(spark, store).fact().collect()} == {"o1": 1, "o2": 1}
+    monkeypatch.setattr(VersionedTable, "commit", commit)
+    again = inc.incremental_daily_sales(spark, glob, store)
+    assert sorted((r.order_date.month, r.order_date.day) for r in again.collect()) == [(1, 6), (2, 7)]
+    assert {r.order_id: r.order_date.month for r in inc.FactMerger(spark, store).fact().collect()} == {"o1": 2, "o2": 1}
+
+
+def test_upserted_buckets_stay_whole_when_a_write_stops(spark, store, monkeypatch):
+    path = store.path("mart")
+    rows = spark.createDataFrame([(f"k{i}", 1) for i in range(20)] + [(None, 1)], "key string, n int")
+    marts.upsert_by_key(spark, path, rows, "key", 4)
+    newer = spark.createDataFrame([("k3", 2), (None, 2)], "key string, n int")
+    with monkeypatch.context() as m, pytest.raises(RuntimeError):
+        m.setattr(VersionedTable, "commit", lambda *a: (_ for _ in ()).throw(RuntimeError("stopped")))
+        marts.upsert_by_key(spark, path, newer, "key", 4)
+    same_rows(marts.keyed_mart(spark, path, rows), rows)
+    marts.upsert_by_key(spark, path, newer, "key", 4)
+    expected = {f"k{i}": 1 for i in range(20)} | {"k3": 2, None: 2}
+    assert {r.key: r.n for r in marts.keyed_mart(spark, path, rows).collect()} == expected
