@@ -41,6 +41,9 @@ CROWD = 12
 #: The bitmap of repeated bands has 2 to this power bits; a full one lets more paragraphs through.
 BITMAP_POWER = 25
 
+#: Paragraphs that are signed at a time, and those of the text that reaches this number.
+GROUP_PARAGRAPHS = 20_000
+
 _MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], np.uint64)
 
 
@@ -53,18 +56,37 @@ def _anchors(shingles: np.ndarray) -> np.ndarray:
     found = []
     for at in range(0, n - width + 1, 1 << 16):
         part = shingles[at : min(at + (1 << 16) + width - 1, n)]
-        found.append(np.unique(np.lib.stride_tricks.sliding_window_view(part, width).argmin(1) + np.arange(len(part) - width + 1)) + at)
-    return np.unique(np.concatenate(found))
+        found.append(np.lib.stride_tricks.sliding_window_view(part, width).argmin(1) + np.arange(at, at + len(part) - width + 1))
+    # The first minimum of a moving window never moves back: repeats adjoin.
+    places = np.concatenate(found)
+    return places[np.diff(places, prepend=-1) > 0]
 
 
-def _paragraphs(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start, shingle hashes and band keys of each paragraph of a text's word hashes."""
+def _paragraphs(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and shingle hashes of each paragraph of a text's word hashes."""
     shingles = shingle_hashes(hashes, SHINGLE_WORDS)
     starts = _anchors(shingles)
-    own = shingles[starts[:, None] + np.arange(PARAGRAPH_WORDS - SHINGLE_WORDS + 1)]
+    return starts, shingles[starts[:, None] + np.arange(PARAGRAPH_WORDS - SHINGLE_WORDS + 1)]
+
+
+def _keys(own: np.ndarray) -> np.ndarray:
+    """Band keys of paragraphs from their shingle hashes."""
     lowest = np.stack([(own * m).min(1, initial=np.uint64(2**64 - 1)) for m in _MULTIPLIERS], 1)
     keys = [(lowest[:, 2 * b] ^ (lowest[:, 2 * b + 1] >> np.uint64(1))) * _MULTIPLIERS[b] for b in range(BANDS)]
-    return starts, own, np.stack(keys, 1)
+    return np.stack(keys, 1)
+
+
+def _in_groups(texts_held: Iterator[tuple]) -> Iterator[tuple[np.ndarray, ...]]:
+    """Columns of several texts' paragraphs at a time, at least ``GROUP_PARAGRAPHS`` unless they end."""
+    held, n = [], 0
+    for columns in texts_held:
+        held.append(columns)
+        n += len(columns[0])
+        if n >= GROUP_PARAGRAPHS:
+            yield tuple(np.concatenate(c) for c in zip(*held))
+            held, n = [], 0
+    if n:
+        yield tuple(np.concatenate(c) for c in zip(*held))
 
 
 def _numbered(shingles: np.ndarray) -> np.ndarray:
@@ -80,14 +102,28 @@ def _numbered(shingles: np.ndarray) -> np.ndarray:
 def _band_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     hasher = WordHasher()
     for batch in batches:
-        found = [_paragraphs(hasher.words((t or b"").lower())[2])[2].ravel() for t in texts(batch.column(0))]
-        token, n = np.unique(np.concatenate([np.zeros(0, np.uint64), *found]), return_counts=True)
-        yield pa.record_batch([pa.array(token.view(np.int64)), pa.array(n.astype(np.int64))], names=["token", "n"])
+        found = ((_paragraphs(hasher.words((t or b"").lower())[2])[1],) for t in texts(batch.column(0)))
+        for (own,) in _in_groups(found):
+            token, n = np.unique(_keys(own), return_counts=True)
+            yield pa.record_batch([pa.array(token.view(np.int64)), pa.array(n.astype(np.int64))], names=["token", "n"])
 
 
 _PLACES = "doc_id long, first_word long, begin long, end long, text_hash long, key0 long, key1 long, shingles array<int>"
 
 
+def _located(batch: pa.RecordBatch, hasher: WordHasher) -> Iterator[tuple]:
+    """Document, first word, begin, end and shingle hashes of each text's paragraphs."""
+    for doc, data in zip(batch.column(0).to_pylist(), texts(batch.column(1))):
+        data = (data or b"").lower()
+        begins, ends, hashes = hasher.words(data)
+        starts, own = _paragraphs(hashes)
+        if len(starts):
+            # Offsets in characters: bytes that do not continue a character.
+            chars = np.concatenate(([0], np.cumsum((np.frombuffer(data, np.uint8) & 0xC0) != 0x80)))
+            docs = np.full(len(starts), doc or 0, np.int64), np.full(len(starts), doc is None)
+            yield *docs, starts, chars[begins[starts]], chars[ends[starts + PARAGRAPH_WORDS - 1]], own
+
+
 def _places(docs: DataFrame, repeated: np.ndarray) -> DataFrame:
     """The paragraphs with a band key that the bitmap of repeated keys lets through."""
     shared = docs.sparkSession.sparkContext.broadcast(repeated)
@@ -96,29 +132,22 @@ def _places(docs: DataFrame, repeated: np.ndarray) -> DataFrame:
         hasher = WordHasher()
         for batch in batches:
             signed: set[int] = set()
-            for doc, data in zip(batch.column(0), texts(batch.column(1))):
-                data = (data or b"").lower()
-                begins, ends, hashes = hasher.words(data)
-                starts, own, keys = _paragraphs(hashes)
+            for columns in _in_groups(_located(batch, hasher)):
+                keys = _keys(columns[-1])
                 kept = np.unique(passing(shared.value, keys.ravel()) // BANDS)
-                if not len(kept):
-                    continue
-                starts, own, keys = starts[kept], own[kept], keys[kept]
-                # Offsets in characters: bytes that do not continue a character.
-                chars = np.concatenate(([0], np.cumsum((np.frombuffer(data, np.uint8) & 0xC0) != 0x80)))
-                whole = shingle_hashes(hashes, PARAGRAPH_WORDS)[starts]
+                doc, no_doc, starts, begins, ends, own = (c[kept] for c in columns)
+                # One hash of a paragraph's shingles in order stands for its text.
+                whole = shingle_hashes(own.T, own.shape[1])[0]
                 # Copies of a paragraph in one batch share its signature: the first carries it.
-                again = np.array([h in signed or signed.add(h) is not None for h in whole.tolist()])
-                columns = [
-                    pa.array([doc.as_py()] * len(starts), pa.int64()),
-                    pa.array(starts),
-                    pa.array(chars[begins[starts]]),
-                    pa.array(chars[ends[starts + PARAGRAPH_WORDS - 1]]),
-                    pa.array(whole.view(np.int64)),
-                    *(pa.array(np.ascontiguousarray(k).view(np.int64), mask=again) for k in keys.T),
-                    pa.array([None if a else x for a, x in zip(again, _numbered(own))], pa.list_(pa.int32())),
+                again = np.array([h in signed or signed.add(h) is not None for h in whole.tolist()], bool)
+                offsets = np.concatenate(([0], np.cumsum(~again * own.shape[1]))).astype(np.int32)
+                arrays = [
+                    pa.array(doc, mask=no_doc),
+                    *(pa.array(c) for c in (starts, begins, ends, whole.view(np.int64))),
+                    *(pa.array(np.ascontiguousarray(k).view(np.int64), mask=again) for k in keys[kept].T),
+                    pa.ListArray.from_arrays(pa.array(offsets, mask=np.append(again, False)), pa.array(_numbered(own[~again]).ravel())),
                 ]
-                yield pa.record_batch(columns, names=[c.split()[0] for c in _PLACES.split(", ")])
+                yield pa.record_batch(arrays, names=[c.split()[0] for c in _PLACES.split(", ")])
 
     return docs.mapInArrow(run, _PLACES)
 
