@@ -38,15 +38,21 @@ CLEANED_CUSTOMERS_SCHEMA = T.StructType(
     ]
 )
 
+#: How cleaned files are written and read. NULL has its own mark, so that an empty text stays one.
+CSV_FORMAT = {
+    "header": True,
+    "nullValue": "\\N",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "dateFormat": "yyyy-MM-dd",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+}
+
 
 def _csv(store: TableStore, df: DataFrame, name: str, schema: T.StructType) -> DataFrame:
     (
         df.write.mode("overwrite")
-        .option("header", True)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("dateFormat", "yyyy-MM-dd")
-        .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+        .options(**CSV_FORMAT)
         .csv(store.path(name))
     )
     return read_cleaned(store, name, schema)
@@ -56,12 +62,8 @@ def read_cleaned(store: TableStore, name: str, schema: T.StructType) -> DataFram
     """Read a cleaned CSV back with typed columns (dates as DATE)."""
     return (
         store.spark.read.schema(schema)
-        .option("header", True)
+        .options(**CSV_FORMAT)
         .option("multiLine", True)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("dateFormat", "yyyy-MM-dd")
-        .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
         .csv(store.path(name))
     )
 
@@ -124,9 +126,11 @@ def analyses(spark: SparkSession, orders: DataFrame, customers: DataFrame) -> di
 
 
 def run_analysis_suite(spark: SparkSession, raw_dir: str, store: TableStore | None = None) -> DataFrame:
-    """Clean to files, read them back typed, compute and store every analysis."""
+    """Clean to files, read them back typed, compute and store every analysis.
+
+    The files are parsed once, into Parquet tables that all analyses read."""
     st = store or TableStore.for_input(spark, raw_dir)
-    cleaned = write_cleaned(spark, raw_dir, st)
+    cleaned = {name: st.write(df, f"typed/{name}") for name, df in write_cleaned(spark, raw_dir, st).items()}
     results = analyses(spark, cleaned["cleaned_orders"], cleaned["cleaned_customers"])
     stored = {name: st.write(df, f"analysis/{name}") for name, df in results.items()}
     return row_counts({**cleaned, **stored}, "output_name")

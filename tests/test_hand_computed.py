@@ -7,8 +7,9 @@ import pytest
 from test_warehouse_fixtures import order
 
 from emporium.operators import measures
-from emporium.plans import baskets, extras, learned, warehouse
-from emporium.sources.schemas import RAW_CUSTOMERS, RAW_ORDERS
+from emporium.plans import analysis_jobs, baskets, extras, learned, warehouse
+from emporium.sources.schemas import RAW_CUSTOMERS, RAW_ORDERS, RAW_PROMOTIONS
+from emporium.sources.store import TableStore
 from emporium.streaming import incremental, marts
 
 
@@ -78,3 +79,15 @@ def test_discount_depth_bands(spark):
     assert set(got) == {D("0.00"), D("0.05"), D("0.10")}
     deep = got[D("0.10")]
     assert (deep.order_cnt, deep.line_cnt, deep.gross_revenue, deep.return_rate, deep.kept_revenue) == (2, 2, D("20.00"), 0.5, D("9.40"))
+
+
+def test_cleaned_files_keep_empty_texts_apart_from_null(spark, tmp_path):
+    rows = [order("O1", 1, cat=""), order("O2", 1, cat=None), order("O3", 1, cat='a "b",\nc')]
+    tables = {"ods_orders_raw": (rows, RAW_ORDERS), "ods_customers_raw": ([], RAW_CUSTOMERS), "ods_promotions_raw": ([], RAW_PROMOTIONS)}
+    for name, (held, schema) in tables.items():
+        spark.createDataFrame(held, schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    store = TableStore(spark, f"{tmp_path}/store")
+    got = {r.order_id: r.category for r in analysis_jobs.clean_orders_strict(spark, str(tmp_path), store).collect()}
+    assert got == {"O1": "", "O2": None, "O3": 'a "b",\nc'}
+    counts = {r[0]: r[1] for r in analysis_jobs.run_analysis_suite(spark, str(tmp_path), store).collect()}
+    assert (counts["cleaned_orders"], counts["cleaned_customers"], counts["profile_overview"]) == (3, 0, 1)
