@@ -12,6 +12,10 @@ but one, which similar paragraphs share, so a band costs in proportion to its
 size and loses no link. Each pair's exact Jaccard similarity is verified, equal
 texts are one node with any number of places, and connected components cluster
 what is to be removed.
+
+A shared passage reaches beyond its paragraphs. So around each repeated one, the
+paragraphs from every word on are compared too, and together they cover all
+words that two documents share there.
 """
 
 from __future__ import annotations
@@ -41,6 +45,9 @@ CROWD = 12
 #: The bitmap of repeated bands has 2 to this power bits; a full one lets more paragraphs through.
 BITMAP_POWER = 25
 
+#: The same for the texts of repeated paragraphs; each one let through by chance has its surroundings compared.
+TEXTS_POWER = 27
+
 #: Paragraphs that are signed at a time, and those of the text that reaches this number.
 GROUP_PARAGRAPHS = 20_000
 
@@ -69,6 +76,13 @@ def _paragraphs(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, shingles[starts[:, None] + np.arange(PARAGRAPH_WORDS - SHINGLE_WORDS + 1)]
 
 
+def _text_hashes(shingles: np.ndarray) -> np.ndarray:
+    """Hash of the paragraph from each word on, by the shingles that hold each of its words once."""
+    n = max(0, len(shingles) - (PARAGRAPH_WORDS - SHINGLE_WORDS))
+    side_by_side = np.stack([shingles[k : k + n] for k in range(0, PARAGRAPH_WORDS, SHINGLE_WORDS)])
+    return shingle_hashes(side_by_side, len(side_by_side))[0]
+
+
 def _keys(own: np.ndarray) -> np.ndarray:
     """Band keys of paragraphs from their shingle hashes."""
     lowest = np.stack([(own * m).min(1, initial=np.uint64(2**64 - 1)) for m in _MULTIPLIERS], 1)
@@ -108,20 +122,54 @@ def _band_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch([pa.array(token.view(np.int64)), pa.array(n.astype(np.int64))], names=["token", "n"])
 
 
-_PLACES = "doc_id long, first_word long, begin long, end long, text_hash long, key0 long, key1 long, shingles array<int>"
+_PLACES = "doc_id long, text_hash long, key0 long, key1 long, shingles array<int>"
+_AROUND = "doc_id long, first_word long, begin long, end long, text_hash long"
+
+
+def _signed(batch: pa.RecordBatch, hasher: WordHasher) -> Iterator[tuple]:
+    """Document, text hash and shingle hashes of each text's paragraphs."""
+    for doc, data in zip(batch.column(0).to_pylist(), texts(batch.column(1))):
+        shingles = shingle_hashes(hasher.words((data or b"").lower())[2], SHINGLE_WORDS)
+        starts = _anchors(shingles)
+        if len(starts):
+            own = shingles[starts[:, None] + np.arange(PARAGRAPH_WORDS - SHINGLE_WORDS + 1)]
+            yield np.full(len(starts), doc or 0, np.int64), np.full(len(starts), doc is None), _text_hashes(shingles)[starts], own
 
 
-def _located(batch: pa.RecordBatch, hasher: WordHasher) -> Iterator[tuple]:
-    """Document, first word, begin, end and shingle hashes of each text's paragraphs."""
+def _surroundings(batch: pa.RecordBatch, hasher: WordHasher, repeated: np.ndarray) -> Iterator[tuple]:
+    """Document, first word, begin, end and text hash of the paragraphs from every word near a repeated one."""
+    reach = PASSAGE_WORDS - PARAGRAPH_WORDS
     for doc, data in zip(batch.column(0).to_pylist(), texts(batch.column(1))):
         data = (data or b"").lower()
         begins, ends, hashes = hasher.words(data)
-        starts, own = _paragraphs(hashes)
+        shingles = shingle_hashes(hashes, SHINGLE_WORDS)
+        starts = _anchors(shingles)
+        if not len(starts):
+            continue
+        whole = _text_hashes(shingles)
+        starts = starts[passing(repeated, whole[starts])]
         if len(starts):
+            turns = np.zeros(len(whole) + 1, np.int64)
+            np.add.at(turns, np.maximum(starts - reach, 0), 1)
+            np.add.at(turns, np.minimum(starts + reach + 1, len(whole)), -1)
+            near = np.flatnonzero(np.cumsum(turns[:-1]))
             # Offsets in characters: bytes that do not continue a character.
             chars = np.concatenate(([0], np.cumsum((np.frombuffer(data, np.uint8) & 0xC0) != 0x80)))
-            docs = np.full(len(starts), doc or 0, np.int64), np.full(len(starts), doc is None)
-            yield *docs, starts, chars[begins[starts]], chars[ends[starts + PARAGRAPH_WORDS - 1]], own
+            docs = np.full(len(near), doc or 0, np.int64), np.full(len(near), doc is None)
+            yield *docs, near, chars[begins[near]], chars[ends[near + PARAGRAPH_WORDS - 1]], whole[near].view(np.int64)
+
+
+def _around(docs: DataFrame, repeated: np.ndarray) -> DataFrame:
+    """The paragraphs from every word near one whose text hash the bitmap lets through."""
+    shared = docs.sparkSession.sparkContext.broadcast(repeated)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = WordHasher()
+        for batch in batches:
+            for doc, no_doc, *rest in _in_groups(_surroundings(batch, hasher, shared.value)):
+                yield pa.record_batch([pa.array(doc, mask=no_doc), *map(pa.array, rest)], names=[c.split()[0] for c in _AROUND.split(", ")])
+
+    return docs.mapInArrow(run, _AROUND)
 
 
 def _places(docs: DataFrame, repeated: np.ndarray) -> DataFrame:
@@ -132,18 +180,16 @@ def _places(docs: DataFrame, repeated: np.ndarray) -> DataFrame:
         hasher = WordHasher()
         for batch in batches:
             signed: set[int] = set()
-            for columns in _in_groups(_located(batch, hasher)):
+            for columns in _in_groups(_signed(batch, hasher)):
                 keys = _keys(columns[-1])
                 kept = np.unique(passing(shared.value, keys.ravel()) // BANDS)
-                doc, no_doc, starts, begins, ends, own = (c[kept] for c in columns)
-                # One hash of a paragraph's shingles in order stands for its text.
-                whole = shingle_hashes(own.T, own.shape[1])[0]
+                doc, no_doc, whole, own = (c[kept] for c in columns)
                 # Copies of a paragraph in one batch share its signature: the first carries it.
                 again = np.array([h in signed or signed.add(h) is not None for h in whole.tolist()], bool)
                 offsets = np.concatenate(([0], np.cumsum(~again * own.shape[1]))).astype(np.int32)
                 arrays = [
                     pa.array(doc, mask=no_doc),
-                    *(pa.array(c) for c in (starts, begins, ends, whole.view(np.int64))),
+                    pa.array(whole.view(np.int64)),
                     *(pa.array(np.ascontiguousarray(k).view(np.int64), mask=again) for k in keys[kept].T),
                     pa.ListArray.from_arrays(pa.array(offsets, mask=np.append(again, False)), pa.array(_numbered(own[~again]).ravel())),
                 ]
@@ -218,7 +264,10 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     )
     shared = materialized(rooted.groupBy("root").agg(F.min("low").alias("first_doc_id"), F.max("high").alias("high")).where("first_doc_id < high"))
     named = materialized(rooted.join(shared.select("root", "first_doc_id"), "root").select("text_hash", "first_doc_id"))
-    found = places.select("doc_id", "first_word", "begin", "end", "text_hash").join(named, "text_hash")
+    around = stored(_around(narrow, token_bitmap(named.select(F.col("text_hash").alias("token")), TEXTS_POWER)))
+    copied = around.groupBy("text_hash").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("high")).where("first_doc_id < high")
+    keepers = materialized(copied.drop("high").union(named).groupBy("text_hash").agg(F.min("first_doc_id").alias("first_doc_id")))
+    found = around.join(keepers, "text_hash")
     order = Window.partitionBy("doc_id").orderBy("first_word", "end")
     last_word = F.col("first_word") + PARAGRAPH_WORDS
     starts_anew = F.col("first_word") > F.coalesce(F.lag("first_word").over(order) + PARAGRAPH_WORDS, F.lit(-1))

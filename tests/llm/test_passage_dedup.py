@@ -22,7 +22,8 @@ def test_passages_planted_anywhere_are_found_and_clean_texts_left_alone(spark, m
         else:
             passage = []
         at = rng.randint(0, len(text) - 14)
-        docs.append((i, " ".join(text[:at] + passage + text[at:]) + " ß", "x"))
+        # Words of its own on both sides, so that no two texts share more than the passage by chance.
+        docs.append((i, " ".join([*text[:at], f"before{i}", *passage, f"after{i}", *text[at:]]) + " ß", "x"))
         if passage:
             planted[i] = " ".join(passage)
     docs += [(1000 + i, t, None) for i, t in enumerate(odd_texts())]
@@ -39,6 +40,23 @@ def test_passages_planted_anywhere_are_found_and_clean_texts_left_alone(spark, m
         assert {r.first_doc_id for r in found if r.doc_id % 4 == 0} == {0}
 
 
+def test_copies_are_reported_from_their_first_word_to_their_last(spark):
+    rng = random.Random(3)
+    docs, planted = [], {}
+    for k, n in enumerate([50, 51, 75, 100, 300, 1000] * 5):
+        passage = " ".join(words(rng, n))
+        for i in (2 * k, 2 * k + 1):
+            before, after = " ".join([*words(rng, 40), f"é{i}"]), " ".join([f"after{i}", *words(rng, 40)])
+            docs.append((i, f"{before} {passage} {after}"))
+            planted[i] = (len(before) + 1, len(before) + 1 + len(passage), n)
+    found = pd_.repeated_passages(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert sorted(r.doc_id for r in found) == sorted(planted)
+    for r in found:
+        begin, end, n = planted[r.doc_id]
+        # A paragraph that differs in its outermost word is still similar enough.
+        assert r.begin <= begin and r.end >= end and r.n_words <= n + 2
+
+
 def test_no_link_is_lost_in_a_band_of_many_texts(spark):
     texts = [(100 * k + half, 7, -(100 * k + half), [100 * k + half + i for i in range(16)]) for k in range(20) for half in (0, 1)]
     frame = spark.createDataFrame(texts, "text_hash long, key0 long, key1 long, shingles array<int>")
