@@ -8,8 +8,9 @@ with the lowest numbers are that pair, so each candidate has at least two
 points in common and is looked at once. Its cosine is then computed in full.
 
 Exact copies are one vector with a count. A list is cut into blocks, and each
-pair of blocks is a task's work of bounded size; only links to the smallest
-partner and the number of partners leave it, never the pairs themselves.
+pair of blocks is a task's work of bounded size; only the smallest vector that
+each one reaches there and its number of partners leave it, never the pairs
+themselves.
 """
 
 from __future__ import annotations
@@ -92,8 +93,19 @@ def _listed(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
     return vectors.select("vec", "embedding", "copies").mapInArrow(run, _LISTED)
 
 
+def _smallest_reached(n: int, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """For each of ``n`` nodes the smallest one that the links ``i``, ``j`` lead to."""
+    low = np.arange(n)
+    while (low[i] != low[j]).any():
+        least = np.minimum(low[i], low[j])
+        np.minimum.at(low, i, least)
+        np.minimum.at(low, j, least)
+        low = low[low]
+    return low
+
+
 def _links(rows: dict[str, np.ndarray], n_pivots: int, least: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For the vectors of one pair of blocks: id, smallest partner and number of partners."""
+    """For the vectors of one pair of blocks: id, smallest one reachable and number of partners."""
     vec, order = np.unique(rows["vec"], return_index=True)
     side, copies = rows["block"][order], rows["copies"][order]
     x = np.stack([np.frombuffer(rows["vector"][k], np.float64) for k in order])
@@ -110,10 +122,8 @@ def _links(rows: dict[str, np.ndarray], n_pivots: int, least: float) -> tuple[np
     n = np.zeros(len(vec), np.int64)
     np.add.at(n, i, copies[j])
     np.add.at(n, j, copies[i])
-    smallest = vec.copy()
-    np.minimum.at(smallest, j, vec[i])
     linked = n > 0
-    return vec[linked], smallest[linked], n[linked]
+    return vec[linked], vec[_smallest_reached(len(vec), i, j)][linked], n[linked]
 
 
 def link_vectors(vectors: DataFrame, least_cosine: float = 0.9, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:

@@ -47,5 +47,11 @@ def test_links_match_all_pairs(spark, monkeypatch):
         assert all(got[i].n_links == 0 and got[i].component_id == i for i, v in rows if not want[i])
 
 
+def test_vectors_linked_only_through_a_later_one_are_one_component(spark):
+    rows = [(i, [float(np.cos(np.radians(a))), float(np.sin(np.radians(a)))], None) for i, a in [(1, 0), (2, 50), (3, 25), (4, 75), (5, 180)]]
+    found = {r.vec_id: (r.n_links, r.component_id) for r in ed.link_vectors(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found == {1: (1, 1), 2: (2, 1), 3: (2, 1), 4: (1, 1), 5: (0, 5)}
+
+
 def test_empty_table(spark):
     assert ed.link_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
