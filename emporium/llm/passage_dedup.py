@@ -245,8 +245,9 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     ``begin`` and ``end`` are character offsets, ``n_words`` the passage's
     length, ``first_doc_id`` the smallest id among the documents of its
     cluster and ``kept`` whether this is that document. Adjoining paragraphs
-    make one passage, which takes the smallest of their ids. Null, empty and
-    short texts hold no passage. Rows of one id are one document; extra columns
+    with the same ``first_doc_id`` make one passage, so passages with different
+    ones can overlap, and without those that are not ``kept`` each text is
+    still held once. Null, empty and short texts hold no passage. Rows of one id are one document; extra columns
     are ignored."""
     narrow = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     counts = narrow.select("text").mapInArrow(_band_keys, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
@@ -268,18 +269,17 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     copied = around.groupBy("text_hash").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("high")).where("first_doc_id < high")
     keepers = materialized(copied.drop("high").union(named).groupBy("text_hash").agg(F.min("first_doc_id").alias("first_doc_id")))
     found = around.join(keepers, "text_hash")
-    order = Window.partitionBy("doc_id").orderBy("first_word", "end")
+    order = Window.partitionBy("doc_id", "first_doc_id").orderBy("first_word", "end")
     last_word = F.col("first_word") + PARAGRAPH_WORDS
     starts_anew = F.col("first_word") > F.coalesce(F.lag("first_word").over(order) + PARAGRAPH_WORDS, F.lit(-1))
     return (
         found.withColumn("new", starts_anew.cast("int"))
         .withColumn("passage", F.sum("new").over(order))
-        .groupBy("doc_id", "passage")
+        .groupBy("doc_id", "first_doc_id", "passage")
         .agg(
             F.min("begin").alias("begin"),
             F.max("end").alias("end"),
             (F.max(last_word) - F.min("first_word")).alias("n_words"),
-            F.min("first_doc_id").alias("first_doc_id"),
         )
         .select("doc_id", "begin", "end", "n_words", "first_doc_id", (F.col("doc_id") == F.col("first_doc_id")).alias("kept"))
     )

@@ -57,6 +57,17 @@ def test_copies_are_reported_from_their_first_word_to_their_last(spark):
         assert r.begin <= begin and r.end >= end and r.n_words <= n + 2
 
 
+def test_one_copy_stays_when_a_text_joins_parts_of_others(spark):
+    rng = random.Random(8)
+    first, second = words(rng, 100), words(rng, 100)
+    text = {i: " ".join([*words(rng, 30), f"before{i}", *held, f"after{i}", *words(rng, 30)]) for i, held in [(1, first), (5, first + second), (7, second)]}
+    left = dict(text)
+    for r in pd_.repeated_passages(spark.createDataFrame(list(text.items()), "doc_id long, text string")).collect():
+        if not r.kept:
+            left[r.doc_id] = left[r.doc_id][: r.begin] + "#" * (r.end - r.begin) + left[r.doc_id][r.end :]
+    assert [sum(" ".join(part) in t for t in left.values()) for part in (first, second)] == [1, 1]
+
+
 def test_no_link_is_lost_in_a_band_of_many_texts(spark):
     texts = [(100 * k + half, 7, -(100 * k + half), [100 * k + half + i for i in range(16)]) for k in range(20) for half in (0, 1)]
     frame = spark.createDataFrame(texts, "text_hash long, key0 long, key1 long, shingles array<int>")
