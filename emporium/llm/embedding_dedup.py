@@ -7,6 +7,10 @@ among their nearest; two vectors meet there if the two points that they share
 with the lowest numbers are that pair, so each candidate has at least two
 points in common and is looked at once. Its cosine is then computed in full.
 
+Where vectors lean one way, even linked ones see different points. The points
+are then made fewer until the links of a sample are found, at worst two, under
+which every vector meets every other.
+
 Exact copies are one vector with a count. A list is cut into blocks, and each
 pair of blocks is a task's work of bounded size; only the smallest vector that
 each one reaches there and its number of partners leave it, never the pairs
@@ -30,25 +34,42 @@ from emporium.operators.ranking import materialized
 PIVOTS, NEAREST = 256, 6
 #: Vectors that reference points are chosen from, and the cosine that two of them may have.
 SAMPLE, APART = 2000, 0.7
+#: Share of the sample's own links that the reference points must bring together.
+LEAST_FOUND = 0.99
 #: Vectors of a block; longer lists are compared block by block.
 BLOCK = 256
 
 _LISTED = "key int, dim int, block int, vec long, copies long, pivots binary, vector binary"
 
 
-def _pivots(vectors: DataFrame) -> np.ndarray:
-    """Up to ``PIVOTS`` vectors that are not alike, from a sample chosen by a
-    hash of their id, cut or filled with zeros to one length.
+def _nearest(cosines: np.ndarray) -> np.ndarray:
+    """The nearest reference points of each vector, nearest first."""
+    return np.argsort(-cosines, axis=1, kind="stable")[:, :NEAREST]
+
+
+def _pivots(vectors: DataFrame, least: float) -> np.ndarray:
+    """Up to ``PIVOTS`` vectors from a sample chosen by a hash of their id, cut
+    or filled with zeros to one length: first those that are not alike, then
+    others.
 
     Several points inside one dense group would be equally near to all of its
     members and so tell them nothing."""
     rows = [r[1] for r in sorted(hashed_sample(vectors, SAMPLE, "vec").select("vec", "embedding").collect())]
     sample = _unit([np.array(r) for r in rows], max(map(len, rows), default=1))
-    alike = sample @ sample.T > APART
+    cosines = sample @ sample.T
+    alike = cosines > APART
     chosen: list[int] = []
     for k in range(len(sample)):
         if len(chosen) < PIVOTS and not alike[k, chosen].any():
             chosen.append(k)
+    chosen += np.setdiff1d(np.arange(len(sample)), chosen)[: PIVOTS - len(chosen)].tolist()
+    links = np.triu(cosines >= least, 1)
+    while len(chosen) > 2:
+        seen = np.zeros((len(sample), len(chosen)), np.float32)
+        np.put_along_axis(seen, _nearest(cosines[:, chosen]), 1, axis=1)
+        if (links & (seen @ seen.T >= 2)).sum() >= LEAST_FOUND * links.sum():
+            break
+        chosen = chosen[: len(chosen) // 2 if len(chosen) > 4 * NEAREST else 2]
     return sample[chosen]
 
 
@@ -70,7 +91,7 @@ def _listed(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
             for at in range(0, len(whole), 1000):
                 batch = whole.slice(at, 1000)
                 own = [np.array(v.as_py()) for v in batch.column(1)]
-                near = np.argsort(-_unit(own, pivots.shape[1]) @ pivots.T, axis=1, kind="stable")[:, :nearest]
+                near = _nearest(_unit(own, pivots.shape[1]) @ pivots.T)
                 near = np.sort(near.astype(np.int16), axis=1)
                 keys = near[:, first].astype(np.int32) * len(pivots) + near[:, second]
                 row = np.repeat(np.arange(len(own)), len(first))
@@ -141,7 +162,7 @@ def link_vectors(vectors: DataFrame, least_cosine: float = 0.9, id_col: str = "v
         keyed.where("embedding is not null and vec is not null").groupBy("embedding")
         .agg(F.min("vec").alias("vec"), F.count("*").alias("copies"))
     )
-    pivots = _pivots(classes)
+    pivots = _pivots(classes, least_cosine)
     listed = materialized(_listed(classes, pivots))
     # A list longer than a block is dealt out so that every two of its blocks meet once.
     long_lists = materialized(

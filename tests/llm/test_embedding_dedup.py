@@ -1,4 +1,5 @@
 import numpy as np
+import pytest
 
 from emporium.llm import embedding_dedup as ed
 
@@ -53,5 +54,16 @@ def test_vectors_linked_only_through_a_later_one_are_one_component(spark):
     assert found == {1: (1, 1), 2: (2, 1), 3: (2, 1), 4: (1, 1), 5: (0, 5)}
 
 
+@pytest.mark.parametrize("n, lean", [(2, 9.0), (400, 2.0), (400, 2.8)])
+def test_links_are_found_where_all_vectors_lean_one_way(spark, n, lean):
+    rng = np.random.default_rng(7)
+    common = np.full(32, lean / 32**0.5)
+    rows = [(i, [float(x) for x in np.float32(common + rng.standard_normal(32) / 32**0.5)]) for i in range(n)]
+    want = plain_links(rows)
+    got = {r.vec_id: r.n_links for r in ed.link_vectors(spark.createDataFrame([(*r, None) for r in rows], SCHEMA)).collect()}
+    assert sum(map(len, want.values())) > 0
+    assert all(got[i] <= len(want[i]) for i in got) and sum(got.values()) >= 0.98 * sum(map(len, want.values()))
+
+
 def test_empty_table(spark):
     assert ed.link_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
