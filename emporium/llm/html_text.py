@@ -37,17 +37,23 @@ PATH_SLOTS, WORD_SLOTS = 192, 32
 #: Pages labelled together.
 TOGETHER = 256
 
-INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
+INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split()) | frozenset(
+    "math menclose merror mfrac mi mn mo mover mpadded mphantom mroot mrow ms mspace msqrt mstyle msub msubsup msup mtext munder munderover semantics".split()
+)
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-UNREAD = "script|style|noscript|template|svg|math|iframe|object|select|textarea|title|canvas|audio|video"
+#: Tags whose whole contents are no text of the page.
+UNREAD = "script|style|template|select|textarea|title"
 #: Tags that a new one of the same kind closes.
 SELF_CLOSING = frozenset("p li dt dd tr td th option".split())
 
+_ATTRIBUTES = r"(?:\"[^\"]*\"|'[^']*'|[^'\">])*"
 _TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({UNREAD})\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*(?:>|\Z)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)(?:>|\Z)",
+    rf"<!--.*?(?:-->|\Z)|<({UNREAD})(?=[\s/>]|\Z)(?!/>|{_ATTRIBUTES}(?<=[\s\"'])/>).*?(?:</\1\s*>|\Z)|<[!?][^>]*(?:>|\Z)"
+    rf"|<(/?)([a-zA-Z][^\s/>]*)({_ATTRIBUTES})(?:>|\Z)",
     re.S | re.I,
 )
+#: The end of a self-closed tag; a slash right after an unquoted value belongs to the value.
+_CLOSED = re.compile(r"(?:\A|[\s\"'])/\Z")
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 _PART = re.compile(r"[a-z]+")
 _SPACE = re.compile(r"\s+")
@@ -88,7 +94,7 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str, float]]:
         at = m.end()
         tag = (m[3] or "").lower()
         if tag in INLINE:
-            in_link = not m[2] if tag == "a" else in_link
+            in_link = not (m[2] or _CLOSED.search(m[4])) if tag == "a" else in_link
             parts.append(" " if tag == "br" else "")
             continue
         if not tag:
@@ -98,7 +104,7 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str, float]]:
             deep = next((k for k in range(len(path) - 1, 0, -1) if path[k][0] == tag), 0)
             if deep:
                 del path[deep:]
-        elif tag not in VOID:
+        elif tag not in VOID and not _CLOSED.search(m[4]):
             if tag in SELF_CLOSING and path[-1][0] == tag:
                 path.pop()
             names = " ".join(a or b or c for a, b, c in _NAMES.findall(m[4])).lower() if m[4] else ""

@@ -39,6 +39,17 @@ def test_articles_of_unseen_pages_come_out_whole(spark, labeller):
     assert sum(got[i] == want for i, (_, want) in enumerate(made)) >= 57
 
 
+def test_text_after_and_inside_embedded_parts_is_read():
+    page = (
+        "<article><p>one</p><svg class='icon' /><p>two</p><title-bar>three</title-bar><video-js><p>four</p></video-js><script src='a.js' /><p>five</p>"
+        "<p>so <math><mi>x</mi><mo>=</mo><mn>1</mn></math> holds</p><noscript><p>six</p></noscript><object><p>seven</p></object>"
+        "<script src=a/>var hidden = '<p>';</script><select><option>hidden</select><template><p>hidden</p></template><p>eight</p></article><p>nine</p>"
+    )
+    found = ht.blocks(page)
+    assert [text for _, text, _ in found] == ["one", "two", "three", "four", "five", "so x=1 holds", "six", "seven", "eight", "nine"]
+    assert found[1][0] == ("html", "article", "p") and found[-1][0] == ("html", "p")
+
+
 def test_odd_pages(spark, labeller):
     pages = odd_texts() + ["<", "<article", "<p a='", "</p></p>", "<script>", "<article>" * 3000 + "deep &#0; &#xD800; &bogus;", "<p>" * 5000]
     got = ht.extract_text(spark.createDataFrame(list(enumerate(pages)), "page_id long, html string"), labeller).collect()
