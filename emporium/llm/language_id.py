@@ -22,7 +22,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emporium.llm.arrow import texts
@@ -30,8 +30,8 @@ from emporium.llm.arrow import texts
 UNDETERMINED = "und"
 #: Labelled rows per language that training reads, about; the rest of the labels is not needed.
 SAMPLE_ROWS = 1500
-#: Most frequent four-symbol sequences kept per model, all languages together.
-MOST_GRAMS = 400_000
+#: Most frequent four-symbol sequences kept of each language.
+MOST_GRAMS = 100_000
 #: Bound of the table of code lengths that is sent to the executors.
 MODEL_BYTES = 96 << 20
 #: Bytes of a text that are scored at a time.
@@ -120,7 +120,8 @@ def build_model(grams: pd.DataFrame) -> PpmModel:
 
     per_row = max(1, size * len(languages) * 4)
     context = (c[0] * size + c[1]) * size + c[2]
-    often = np.bincount(context, n, size**3)
+    # Shares, not counts: a language with few rows keeps its contexts too.
+    often = np.bincount(context, n / np.maximum(np.bincount(lang, n), 1)[lang], size**3)
     most = max(0, MODEL_BYTES // per_row - size - 1)
     kept = np.flatnonzero(often)
     kept = np.sort(kept[np.argsort(-often[kept], kind="stable")[:most]])
@@ -179,7 +180,8 @@ def train(labelled: DataFrame, lang_col: str = "lang", text_col: str = "text", s
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, sample_rows / n))])
     chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share[F.col("lang")] * 1_000_003)
     grams = chosen.mapInArrow(_count_grams, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    return build_model(grams.orderBy(F.desc("n"), "lang", "gram").limit(MOST_GRAMS).toPandas())
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
+    return build_model(grams.withColumn("rank", rank).where(F.col("rank") <= MOST_GRAMS).drop("rank").toPandas())
 
 
 def identify_language(docs: DataFrame, model: PpmModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -48,6 +48,14 @@ def test_small_bounds_still_give_a_distribution(spark, monkeypatch):
     assert model.predict(sample("bb", random.Random(4)).encode())[0] == "bb"
 
 
+def test_a_language_with_few_rows_keeps_its_sequences(spark, monkeypatch):
+    monkeypatch.setattr(li, "MOST_GRAMS", 60)
+    rng = random.Random(5)
+    rows = [(i, sample("aa", rng), "aa") for i in range(300)] + [(300, sample("bb", rng, 20), "bb")]
+    model = li.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert model.languages == ["aa", "bb"] and model.predict(sample("bb", rng).encode())[0] == "bb"
+
+
 def test_odd_texts_and_no_labels(spark):
     docs = spark.createDataFrame(list(enumerate(odd_texts())), "doc_id long, text string")
     found = {r.doc_id: r for r in li.identify_language(docs, li.train(labelled(spark))).collect()}
