@@ -15,7 +15,9 @@ what is to be removed.
 
 A shared passage reaches beyond its paragraphs. So around each repeated one, the
 paragraphs from every word on are compared too, and together they cover all
-words that two documents share there.
+words that two documents share there. Stretches on both sides of edited words are
+one passage if, taken together, they are similar enough to what the other
+document holds in their place.
 """
 
 from __future__ import annotations
@@ -35,7 +37,9 @@ from emporium.operators.ranking import materialized
 
 SHINGLE_WORDS, LEAST_SIMILARITY = 5, 0.8
 #: Words of a paragraph, and of the shortest copied passage that is found for certain.
-PARAGRAPH_WORDS, PASSAGE_WORDS = 20, 50
+PARAGRAPH_WORDS, PASSAGE_WORDS = 20, 30
+#: Words on both sides of a repeated paragraph that are compared too: far enough to pass an edited word.
+REACH = 40
 #: Bands of two MinHash values each. At a similarity of 0.8 one paragraph is
 #: brought together with a chance of 87 %, and a passage holds several.
 BANDS = 2
@@ -123,6 +127,8 @@ def _band_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 _PLACES = "doc_id long, text_hash long, key0 long, key1 long, shingles array<int>"
+#: A place beyond every text.
+_UNKNOWN = 1 << 60
 _AROUND = "doc_id long, first_word long, begin long, end long, text_hash long"
 
 
@@ -138,7 +144,6 @@ def _signed(batch: pa.RecordBatch, hasher: WordHasher) -> Iterator[tuple]:
 
 def _surroundings(batch: pa.RecordBatch, hasher: WordHasher, repeated: np.ndarray) -> Iterator[tuple]:
     """Document, first word, begin, end and text hash of the paragraphs from every word near a repeated one."""
-    reach = PASSAGE_WORDS - PARAGRAPH_WORDS
     for doc, data in zip(batch.column(0).to_pylist(), texts(batch.column(1))):
         data = (data or b"").lower()
         begins, ends, hashes = hasher.words(data)
@@ -150,8 +155,8 @@ def _surroundings(batch: pa.RecordBatch, hasher: WordHasher, repeated: np.ndarra
         starts = starts[passing(repeated, whole[starts])]
         if len(starts):
             turns = np.zeros(len(whole) + 1, np.int64)
-            np.add.at(turns, np.maximum(starts - reach, 0), 1)
-            np.add.at(turns, np.minimum(starts + reach + 1, len(whole)), -1)
+            np.add.at(turns, np.maximum(starts - REACH, 0), 1)
+            np.add.at(turns, np.minimum(starts + REACH + 1, len(whole)), -1)
             near = np.flatnonzero(np.cumsum(turns[:-1]))
             # Offsets in characters: bytes that do not continue a character.
             chars = np.concatenate(([0], np.cumsum((np.frombuffer(data, np.uint8) & 0xC0) != 0x80)))
@@ -266,20 +271,40 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     shared = materialized(rooted.groupBy("root").agg(F.min("low").alias("first_doc_id"), F.max("high").alias("high")).where("first_doc_id < high"))
     named = materialized(rooted.join(shared.select("root", "first_doc_id"), "root").select("text_hash", "first_doc_id"))
     around = stored(_around(narrow, token_bitmap(named.select(F.col("text_hash").alias("token")), TEXTS_POWER)))
-    copied = around.groupBy("text_hash").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("high")).where("first_doc_id < high")
-    keepers = materialized(copied.drop("high").union(named).groupBy("text_hash").agg(F.min("first_doc_id").alias("first_doc_id")))
-    found = around.join(keepers, "text_hash")
+    copied = around.groupBy("text_hash").agg(F.min(F.struct("doc_id", "first_word")).alias("first"), F.max("doc_id").alias("high"), F.min("doc_id").alias("low"))
+    copied = copied.where("low < high").select("text_hash", F.struct(F.col("low").alias("doc_id"), F.col("first.first_word").alias("at")).alias("first"), F.lit(True).alias("exact"))
+    # Where a similar paragraph stands in its first document is not known.
+    similar = named.select("text_hash", F.struct(F.col("first_doc_id").alias("doc_id"), F.lit(_UNKNOWN).alias("at")).alias("first"), F.lit(False).alias("exact"))
+    keepers = materialized(copied.union(similar).groupBy("text_hash").agg(F.min("first").alias("first"), F.max("exact").alias("exact")))
+    # A paragraph that is only similar differs in an outermost word: next to a copied one it would add just that.
+    beside = Window.partitionBy("doc_id").orderBy("first_word").rangeBetween(-PARAGRAPH_WORDS, PARAGRAPH_WORDS)
+    found = around.join(keepers, "text_hash").withColumn("beside", F.max("exact").over(beside)).where("exact or not beside").select(
+        "doc_id", "first_word", "begin", "end", F.col("first.doc_id").alias("first_doc_id"), (F.col("first.at") - F.col("first_word")).alias("shift")
+    )
     order = Window.partitionBy("doc_id", "first_doc_id").orderBy("first_word", "end")
-    last_word = F.col("first_word") + PARAGRAPH_WORDS
     starts_anew = F.col("first_word") > F.coalesce(F.lag("first_word").over(order) + PARAGRAPH_WORDS, F.lit(-1))
-    return (
-        found.withColumn("new", starts_anew.cast("int"))
-        .withColumn("passage", F.sum("new").over(order))
+    stretches = (
+        found.withColumn("passage", F.sum(starts_anew.cast("int")).over(order))
         .groupBy("doc_id", "first_doc_id", "passage")
         .agg(
             F.min("begin").alias("begin"),
             F.max("end").alias("end"),
-            (F.max(last_word) - F.min("first_word")).alias("n_words"),
+            F.min("first_word").alias("first_word"),
+            (F.max("first_word") + PARAGRAPH_WORDS).alias("last_word"),
+            F.min_by("shift", "first_word").alias("shift"),
+            F.max_by("shift", "first_word").alias("last_shift"),
         )
+    )
+    order = Window.partitionBy("doc_id", "first_doc_id").orderBy("first_word", "end")
+    before = {c: F.lag(c).over(order) for c in ("first_word", "last_word", "last_shift")}
+    n_edited, n_moved = F.col("first_word") - before["last_word"], F.col("shift") - before["last_shift"]
+    lost = SHINGLE_WORDS - 1
+    common = F.col("last_word") - F.col("first_word") + before["last_word"] - before["first_word"] - 2 * lost
+    every = 2 * (F.col("last_word") - before["first_word"] - lost) + n_moved - common
+    goes_on = (n_edited >= 0) & (n_edited + n_moved >= 0) & (common >= LEAST_SIMILARITY * every)
+    return (
+        stretches.withColumn("passage", F.sum((~F.coalesce(goes_on, F.lit(False))).cast("int")).over(order))
+        .groupBy("doc_id", "first_doc_id", "passage")
+        .agg(F.min("begin").alias("begin"), F.max("end").alias("end"), (F.max("last_word") - F.min("first_word")).alias("n_words"))
         .select("doc_id", "begin", "end", "n_words", "first_doc_id", (F.col("doc_id") == F.col("first_doc_id")).alias("kept"))
     )

@@ -57,6 +57,23 @@ def test_copies_are_reported_from_their_first_word_to_their_last(spark):
         assert r.begin <= begin and r.end >= end and r.n_words <= n + 2
 
 
+def test_edited_copies_are_found_as_one_passage(spark):
+    rng = random.Random(9)
+    docs, planted = [], {}
+    for k in range(100):
+        passage = words(rng, 60)
+        for i in (2 * k, 2 * k + 1):
+            own = [*passage]
+            if i % 2:
+                own[rng.randrange(21, 39)] = f"edited{k}"
+            docs.append((i, " ".join([*words(rng, 40), f"before{i}", *own, f"after{i}", *words(rng, 40)])))
+            planted[i] = " ".join(own)
+    text = dict(docs)
+    found = pd_.repeated_passages(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    whole = {r.doc_id for r in found if planted[r.doc_id] in text[r.doc_id][r.begin : r.end]}
+    assert whole == set(planted)
+
+
 def test_one_copy_stays_when_a_text_joins_parts_of_others(spark):
     rng = random.Random(8)
     first, second = words(rng, 100), words(rng, 100)
