@@ -15,6 +15,7 @@ from emporium.llm import (
     embedding_dedup,
     html_text,
     language_id,
+    line_dedup,
     mixing,
     passage_dedup,
     sharding,
@@ -128,3 +129,9 @@ def extract_main_text(spark: SparkSession, folder: str) -> DataFrame:
 def find_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every passage of a document that other documents hold too, and which of them keeps it."""
     return passage_dedup.repeated_passages(read_table(spark, folder, "documents"))
+
+
+def drop_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """How many lines each document loses to earlier ones, and a digest of the text that stays."""
+    found = line_dedup.drop_repeated_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
