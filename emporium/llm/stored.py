@@ -4,16 +4,21 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from emporium.operators.ranking import ensure_checkpoint_dir
 
 
+def new_folder(spark: SparkSession) -> str:
+    """A path of its own below the session's checkpoint folder."""
+    return f"{ensure_checkpoint_dir(spark)}/table-{uuid.uuid4().hex}"
+
+
 def stored(df: DataFrame, *partition_by: str) -> DataFrame:
     """``df`` written once to a folder of its own below the session's checkpoint
     folder and read back. For wide rows of which later steps read few columns:
     a checkpoint keeps whole rows uncompressed. The files go when the
     checkpoint folder is cleared."""
-    path = f"{ensure_checkpoint_dir(df.sparkSession)}/table-{uuid.uuid4().hex}"
+    path = new_folder(df.sparkSession)
     df.write.partitionBy(*partition_by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
