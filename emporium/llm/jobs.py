@@ -135,3 +135,9 @@ def drop_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """How many lines each document loses to earlier ones, and a digest of the text that stays."""
     found = line_dedup.drop_repeated_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
     return found.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def digest_repairs(repairs: DataFrame) -> DataFrame:
+    """Repaired conversations with a digest in place of their messages."""
+    said = F.transform("repaired", lambda m: F.concat(m["role"], F.lit(":"), m["text"]))
+    return repairs.withColumn("repaired_sha256", F.sha2(F.array_join(said, "\n"), 256)).drop("repaired")
