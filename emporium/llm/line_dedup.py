@@ -81,17 +81,17 @@ class SeenLines:
             self.spark.sql(f"DROP TABLE {run}")
 
 
-def _key(line: Column) -> Column:
-    """The line without white space at both ends and with A-Z in lower case."""
-    bare = F.trim(line, F.lit(PADDING))
-    ascii_only = F.octet_length(bare) == F.char_length(bare)
-    return F.when(ascii_only, F.lower(bare)).otherwise(F.translate(bare, UPPER, LOWER))
+def _keys(text: Column) -> Column:
+    """The lines of a text without white space at both ends and with A-Z in lower case."""
+    bare = F.transform(F.split(text, "\n"), lambda line: F.trim(line, F.lit(PADDING)))
+    return F.transform(
+        bare, lambda line: F.when(F.octet_length(line) == F.char_length(line), F.lower(line)).otherwise(F.translate(line, UPPER, LOWER))
+    )
 
 
 def _lines_of(docs: DataFrame, least_chars: int) -> DataFrame:
     """Hashes and places of all lines of ``least_chars`` characters or more."""
-    keys = F.transform(F.split("text", "\n"), _key)
-    hashed = F.transform(keys, lambda key, place: F.struct(
+    hashed = F.transform(_keys(F.col("text")), lambda key, place: F.struct(
         F.xxhash64(key).alias("line"), F.xxhash64(F.lit(1), key).alias("check"), place.alias("place"), F.char_length(key).alias("chars")
     ))
     return docs.select("batch", "doc_id", "part", F.inline(hashed)).where(F.col("chars") >= least_chars).drop("chars")

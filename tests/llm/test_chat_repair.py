@@ -9,7 +9,7 @@ from emporium.llm.chat_repair import Message, apply_edits, cheapest_edits, fault
 
 
 def brute_force(messages):
-    """All edits up to a cost, extended message by message; every state keeps its best."""
+    """The best edits for every last role, extended message by message."""
     follows = {"": "su", "s": "u", "u": "a", "a": "u"}
     states = {"": (0, "")}
 
