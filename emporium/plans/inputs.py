@@ -8,28 +8,28 @@ from pyspark.sql import DataFrame, SparkSession
 
 from emporium.plans import warehouse as wh
 from emporium.sources import raw
+from emporium.sources.store import TableStore
 
 
 class Inputs:
     """Raw tables of one input directory and the warehouse tables derived from
     them, as unexecuted DataFrames (nothing is computed until an action)."""
 
-    def __init__(self, spark: SparkSession, raw_dir: str, fmt: str = "parquet"):
+    def __init__(self, spark: SparkSession, raw_dir: str):
         self.spark = spark
         self.raw_dir = raw_dir
-        self.fmt = fmt
 
     @cached_property
     def orders(self) -> DataFrame:
-        return raw.read_orders(self.spark, self.raw_dir, self.fmt)
+        return raw.read_orders(self.spark, self.raw_dir)
 
     @cached_property
     def customers(self) -> DataFrame:
-        return raw.read_customers(self.spark, self.raw_dir, self.fmt)
+        return raw.read_customers(self.spark, self.raw_dir)
 
     @cached_property
     def promotions(self) -> DataFrame:
-        return raw.read_promotions(self.spark, self.raw_dir, self.fmt)
+        return raw.read_promotions(self.spark, self.raw_dir)
 
     @cached_property
     def fact(self) -> DataFrame:
@@ -78,3 +78,23 @@ class Inputs:
         from emporium.plans.analysis import clean_customers
 
         return clean_customers(self.customers)
+
+
+class StoredInputs(Inputs):
+    """The same over the raw layer of a store."""
+
+    def __init__(self, store: TableStore):
+        super().__init__(store.spark, store.path("raw"))
+        self.store = store
+
+    @cached_property
+    def orders(self) -> DataFrame:
+        return self.store.read("raw/ods_orders_raw")
+
+    @cached_property
+    def customers(self) -> DataFrame:
+        return self.store.read("raw/ods_customers_raw")
+
+    @cached_property
+    def promotions(self) -> DataFrame:
+        return self.store.read("raw/ods_promotions_raw")

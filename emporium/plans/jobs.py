@@ -7,17 +7,19 @@ stored rows; report jobs return their result DataFrame unexecuted.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.plans import extras as _ex
+from emporium.plans import measure_cube as _cube
 from emporium.plans import measures as _ms
 from emporium.plans import quality as _q
 from emporium.plans import reports
 from emporium.plans import warehouse as wh
-from emporium.plans.inputs import Inputs
+from emporium.plans.inputs import Inputs, StoredInputs
 from emporium.sources import raw
 from emporium.sources.schemas import FACT_COLUMNS, RAW_SCHEMAS
 from emporium.sources.store import TableStore, new_run_id
@@ -52,17 +54,26 @@ def write_fact(store: TableStore, fact: DataFrame, name: str = "order_fact") ->
 # ---------------------------------------------------------------------------
 
 
-def load_raw_tables(
-    spark: SparkSession, raw_dir: str, store: TableStore | None = None, fmt: str = "parquet"
-) -> DataFrame:
+def load_raw_tables(spark: SparkSession, raw_dir: str, store: TableStore | None = None) -> DataFrame:
     """Store the three raw inputs unchanged (declared types, etl_time kept)."""
     st = _store(spark, raw_dir, store)
-    stored = {
-        t: st.write(raw.read_raw(spark, raw_dir, t, fmt), f"raw/{t}") for t in RAW_SCHEMAS
-    }
+    stored = {t: st.write(raw.read_raw(spark, raw_dir, t), f"raw/{t}") for t in RAW_SCHEMAS}
     return row_counts(stored)
 
 
+def load_csv_exports(
+    spark: SparkSession, export_dir: str, store: TableStore, loaded_at: datetime | None = None
+) -> dict[str, DataFrame]:
+    """Store the CSV exports of a folder as the raw layer, replacing the one before.
+
+    Every row is stamped with the time of this load, now unless given."""
+    stamp = F.lit(loaded_at or datetime.now(timezone.utc)).alias(raw.LOAD_TIME)
+    return {
+        t: store.write(raw.read_raw(spark, export_dir, t, "csv").select("*", stamp), f"raw/{t}")
+        for t in RAW_SCHEMAS
+    }
+
+
 def build_order_fact(spark: SparkSession, raw_dir: str, store: TableStore | None = None) -> DataFrame:
     """Build and store the order-line fact, partitioned by order year and month."""
     st = _store(spark, raw_dir, store)
@@ -98,17 +109,9 @@ build_promotion_effect = _stored("promotion_effect", lambda i: i.promotion_effec
 WAREHOUSE_RUN = "warehouse"
 
 
-def refresh_warehouse(spark: SparkSession, raw_dir: str, store: TableStore | None = None) -> DataFrame:
-    """Rebuild dimensions, fact and marts as one run, in dependency order.
-
-    Tables go to a fresh run folder; marts are built from the fact and
-    dimensions as stored by this run; the run is committed last, so readers
-    never see a half-finished run.
-    """
-    st = _store(spark, raw_dir, store)
-    run_id = new_run_id()
-    rs = st.run_store(WAREHOUSE_RUN, run_id)
-    i = Inputs(spark, raw_dir)
+def write_warehouse_run(i: Inputs, rs: TableStore) -> dict[str, DataFrame]:
+    """Write dimensions, fact and marts to ``rs`` in dependency order; marts are
+    built from the fact and dimensions as stored there."""
     out: dict[str, DataFrame] = {}
     out["dim_date"] = rs.write(i.dim_date, "dim_date")
     out["dim_customer"] = rs.write(i.dim_customer, "dim_customer")
@@ -124,8 +127,37 @@ def refresh_warehouse(spark: SparkSession, raw_dir: str, store: TableStore | Non
     out["promotion_effect"] = rs.write(
         wh.promotion_effect(fact, out["dim_promotion"]), "promotion_effect"
     )
+    return out
+
+
+def _refresh(i: Inputs, st: TableStore) -> dict[str, DataFrame]:
+    """Build a run and commit it last, so readers never see a half-finished one."""
+    run_id = new_run_id()
+    out = write_warehouse_run(i, st.run_store(WAREHOUSE_RUN, run_id))
     st.commit_run(WAREHOUSE_RUN, run_id)
-    return row_counts(out)
+    return out
+
+
+def refresh_warehouse(spark: SparkSession, raw_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Rebuild dimensions, fact and marts as one run, in dependency order."""
+    return row_counts(_refresh(Inputs(spark, raw_dir), _store(spark, raw_dir, store)))
+
+
+def audited_warehouse_release(spark: SparkSession, raw_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Rebuild the warehouse as a run that readers don't see yet, audit it, and
+    release it only if no blocking check finds a violation.
+
+    The audit is stored with the run, released or not. Until the run is
+    committed, and for good if it fails or stops, readers keep the one before."""
+    st = _store(spark, raw_dir, store)
+    run_id = new_run_id()
+    rs = st.run_store(WAREHOUSE_RUN, run_id)
+    i = Inputs(spark, raw_dir)
+    audit = rs.write(_q.release_audit(i.orders, write_warehouse_run(i, rs)), "audit")
+    blocked = audit.where("blocking = 1 and violations > 0").count() > 0
+    if not blocked:
+        st.commit_run(WAREHOUSE_RUN, run_id)
+    return audit.withColumn("released", F.lit(int(not blocked)))
 
 
 def warehouse_tables(spark: SparkSession, raw_dir: str, store: TableStore | None = None) -> dict[str, DataFrame]:
@@ -159,12 +191,29 @@ def compute_reports(t: dict[str, DataFrame]) -> dict[str, DataFrame]:
     }
 
 
+def _publish(st: TableStore, t: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    return {name: st.write(df, f"reports/{name}") for name, df in compute_reports(t).items()}
+
+
 def publish_reports(spark: SparkSession, raw_dir: str, store: TableStore | None = None) -> DataFrame:
     """Compute the ten reports from one committed warehouse run and store each."""
     st = _store(spark, raw_dir, store)
-    t = warehouse_tables(spark, raw_dir, st)
-    stored = {name: st.write(df, f"reports/{name}") for name, df in compute_reports(t).items()}
-    return row_counts(stored, "report_name")
+    return row_counts(_publish(st, warehouse_tables(spark, raw_dir, st)), "report_name")
+
+
+def csv_exports_to_reports(
+    spark: SparkSession, export_dir: str, store: TableStore | None = None, loaded_at: datetime | None = None
+) -> DataFrame:
+    """From CSV exports to published reports: load the files as the raw layer,
+    rebuild the warehouse from it and publish the reports of that warehouse.
+
+    Every table replaces the one before. Returns the rows of each."""
+    st = _store(spark, export_dir, store)
+    layers = {"raw": load_csv_exports(spark, export_dir, st, loaded_at)}
+    layers["warehouse"] = _refresh(StoredInputs(st), st)
+    layers["report"] = _publish(st, layers["warehouse"])
+    counts = [row_counts(tables).select(F.lit(layer).alias("layer"), "*") for layer, tables in layers.items()]
+    return reduce(DataFrame.unionByName, counts)
 
 
 # ---------------------------------------------------------------------------
@@ -253,6 +302,13 @@ def high_value_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
     return _ms.high_value_customers(i.fact, i.customer_behavior)
 
 
+def dashboard_measure_cube(spark: SparkSession, raw_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Build and store all monthly measures for every setting of the dashboard's slicers."""
+    i = Inputs(spark, raw_dir)
+    cube = _cube.dashboard_measure_cube(i.fact, i.dim_customer, i.customer_behavior)
+    return _store(spark, raw_dir, store).write(cube, "dashboard_measure_cube")
+
+
 def cohort_repeat_share(spark: SparkSession, raw_dir: str) -> DataFrame:
     return _ms.cohort_repeat_share(Inputs(spark, raw_dir).customer_behavior)
 
@@ -440,3 +496,14 @@ def monthly_revenue_forecast(spark: SparkSession, raw_dir: str) -> DataFrame:
     from emporium.plans import learned
 
     return learned.monthly_revenue_forecast(Inputs(spark, raw_dir).fact)
+
+
+def product_recommendations(spark: SparkSession, raw_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Suggest ten new products to every buyer, and store beside them how often
+    such suggestions hit purchases that were held back from learning."""
+    from emporium.plans import recommendations
+
+    st = _store(spark, raw_dir, store)
+    bought = recommendations.purchases(Inputs(spark, raw_dir).fact)
+    st.write(recommendations.recommendation_hits(bought), "recommendation_hits")
+    return st.write(recommendations.product_recommendations(bought), "product_recommendations")

@@ -11,6 +11,10 @@ from emporium.functions.numeric import ratio
 from emporium.operators import measures as m
 
 
+#: Non-cancelled spend from which a customer is of high value.
+HIGH_VALUE_SPEND = 2000
+
+
 def measures_overall(fact: DataFrame) -> DataFrame:
     return m.evaluate(fact, [])
 
@@ -58,7 +62,7 @@ def gmv_period_growth(fact: DataFrame) -> DataFrame:
     )
 
 
-def high_value_customers(fact: DataFrame, behavior: DataFrame, threshold: int = 2000) -> DataFrame:
+def high_value_customers(fact: DataFrame, behavior: DataFrame, threshold: int = HIGH_VALUE_SPEND) -> DataFrame:
     """Customers with non-cancelled spend of at least ``threshold`` and their share
     of all revenue (every status)."""
     per_customer = fact.groupBy("customer_id").agg(F.sum("total_amount").alias("_gmv"))

@@ -65,3 +65,39 @@ SELECT cohort_month, count(*) AS cohort_size, count(*) FILTER (WHERE total_order
        CAST(count(*) FILTER (WHERE total_orders >= 2) AS DOUBLE) / CAST(count(*) AS DOUBLE) AS repeat_share
 FROM customer_behavior GROUP BY cohort_month
 """
+
+_CELL = ["all_categories", "all_regions", "all_segments", "category", "region", "segment"]
+_CUBED = """GROUPING(category) AS all_categories, GROUPING(region) AS all_regions, GROUPING(segment) AS all_segments,
+       category, region, segment"""
+
+
+def _same_cell(a: str, b: str) -> str:
+    return " AND ".join(f"{a}.{c} IS NOT DISTINCT FROM {b}.{c}" for c in _CELL)
+
+
+DASHBOARD_MEASURE_CUBE_SQL = FACT_CTE + CUSTOMER_BEHAVIOR_BODY + f"""
+, src AS (SELECT f.*, order_year * 12 + order_month AS m, c.region, c.segment,
+                 f.customer_id IN (SELECT customer_id FROM customer_behavior WHERE monetary >= 2000) AS high
+          FROM fact f LEFT JOIN dim_customer c ON f.customer_id = c.customer_id),
+a AS (SELECT m, {_CUBED}, sum(total_amount) AS gmv, sum(actual_amount) AS net, sum(total_amount * discount_rate) AS disc,
+             count(DISTINCT order_id) AS orders, count(DISTINCT customer_id) AS customers,
+             count(DISTINCT order_id) FILTER (WHERE is_promotion = 1) AS promo_orders,
+             count(DISTINCT customer_id) FILTER (WHERE high) AS high, sum(total_amount) FILTER (WHERE high) AS high_gmv
+      FROM src GROUP BY m, CUBE (category, region, segment)),
+buyers AS (SELECT m, {_CUBED}, customer_id, count(DISTINCT order_id) AS n
+       FROM src WHERE customer_id IS NOT NULL GROUP BY m, customer_id, CUBE (category, region, segment)),
+r AS (SELECT m, {", ".join(_CELL)}, count(*) FILTER (WHERE n >= 2) AS rep FROM buyers GROUP BY ALL)
+SELECT strftime(make_date((a.m - 1) // 12, (a.m - 1) % 12 + 1, 1), '%Y-%m') AS year_month, {", ".join("a." + c for c in _CELL)},
+       CAST(a.gmv AS DECIMAL(22,2)) AS total_gmv, CAST(a.net AS DECIMAL(22,2)) AS net_revenue,
+       a.orders AS total_orders, a.customers AS total_customers,
+       CAST(a.gmv AS DOUBLE) / a.orders AS avg_order_value,
+       CAST(coalesce(r.rep, 0) AS DOUBLE) / nullif(a.customers, 0) AS repurchase_rate,
+       CAST(a.promo_orders AS DOUBLE) / a.orders AS promo_rate,
+       CAST(a.gmv AS DOUBLE) / CAST(nullif(a.disc, 0) AS DOUBLE) AS promotion_roi,
+       CAST(a.gmv - p.gmv AS DOUBLE) / CAST(p.gmv AS DOUBLE) AS mom_growth,
+       CAST(a.gmv - y.gmv AS DOUBLE) / CAST(y.gmv AS DOUBLE) AS yoy_growth,
+       a.high AS high_value_customers, CAST(coalesce(a.high_gmv, 0) AS DOUBLE) / CAST(a.gmv AS DOUBLE) AS high_value_gmv_share
+FROM a LEFT JOIN r ON r.m = a.m AND {_same_cell("a", "r")}
+LEFT JOIN a p ON p.m = a.m - 1 AND {_same_cell("a", "p")}
+LEFT JOIN a y ON y.m = a.m - 12 AND {_same_cell("a", "y")}
+"""

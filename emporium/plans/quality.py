@@ -5,12 +5,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emporium.functions import dates
 from emporium.functions.numeric import rounded_ratio
-from emporium.plans.warehouse import not_cancelled
+from emporium.plans.warehouse import not_cancelled, reject_reason
 
 
 def key_violations(table: str, df: DataFrame, keys: list[str]) -> DataFrame:
@@ -135,6 +135,34 @@ def cleaning_path_reconciliation(fact: DataFrame, strict: DataFrame) -> DataFram
     )
 
 
+def release_audit(orders_raw: DataFrame, run: dict[str, DataFrame]) -> DataFrame:
+    """Checks of a warehouse run before readers see it: ``check_name``,
+    ``blocking`` (1 if a violation must keep the run back) and ``violations``.
+
+    Every raw line must be in the fact or among the rejected ones, dimensions
+    must not repeat a key, and marts must add up to the fact. Repeated lines and
+    references to unknown customers or promotions are counted only."""
+    fact = run["order_fact"]
+    lines = orders_raw.agg(F.count(F.lit(1)) - F.count(reject_reason())).scalar()
+    dims = ["dim_date", "dim_customer", "dim_promotion"]
+    dim_keys = unique_key_check(run, {t: UNIQUE_KEYS[t] for t in dims})
+    fact_keys = key_violations("order_fact", fact, UNIQUE_KEYS["order_fact"])
+    orphans = orphan_reference_check(fact, run["dim_customer"], run["dim_promotion"])
+
+    def check(name: str, blocking: int, found: DataFrame, violations: Column) -> DataFrame:
+        n = F.coalesce(violations, F.lit(0)).cast("bigint").alias("violations")
+        return found.agg(n).select(F.lit(name).alias("check_name"), F.lit(blocking).alias("blocking"), "violations")
+
+    return reduce(DataFrame.unionByName, [
+        check("row_accounting", 1, fact, F.abs(lines - F.count(F.lit(1)))),
+        check("dimension_keys", 1, dim_keys, F.sum("excess_rows")),
+        check("mart_totals", 1, mart_reconciliation(fact, run), F.count_if(F.col("diff") != 0)),
+        check("repeated_fact_lines", 0, fact_keys, F.sum("excess_rows")),
+        check("orphan_customers", 0, orphans.where("check_name = 'customer'"), F.sum("orphan_lines")),
+        check("orphan_promotions", 0, orphans.where("check_name = 'promotion'"), F.sum("orphan_lines")),
+    ])
+
+
 UNIQUE_KEYS = {
     "ods_orders_raw": ["order_id", "line_no"],
     "ods_customers_raw": ["customer_id"],

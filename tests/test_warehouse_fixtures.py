@@ -13,8 +13,8 @@ T0 = dt.datetime(2024, 1, 1, 0, 0, 0)
 
 
 def order(oid, line, cat="A", qty=1, amt="10.00", disc=None, status="paid", cust="C1",
-          od="2022-01-05", sd="2022-01-06", promo=None, etl=T0, price="10.00"):
-    return (oid, line, f"prod-{cat}", cat, "sub", D(price) if price else None, qty,
+          od="2022-01-05", sd="2022-01-06", promo=None, etl=T0, price="10.00", prod="prod-{}"):
+    return (oid, line, prod and prod.format(cat), cat, "sub", D(price) if price else None, qty,
             D(amt) if amt is not None else None, D(disc) if disc else None, "alipay", status, cust, "R",
             od, sd, promo, etl)
 
