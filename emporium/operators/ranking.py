@@ -102,6 +102,18 @@ def ntile(
     return pos.withColumn(out_col, tile_of(F.col("_p"), F.col("_n"), k)).drop("_p", "_n")
 
 
+def ntile_by(df: DataFrame, group: str, order: list[Column], k: int, out_col: str) -> DataFrame:
+    """Exact NTILE(k) over ``order`` within each value of ``group``.
+
+    All groups are numbered in one go, so that a group of any size is spread
+    over the tasks; ``group`` and ``order`` together must be total."""
+    pos = with_position(df, [F.col(group), *order], pos_col="_p", total_col="_n").drop("_n")
+    groups = pos.groupBy(F.col(group).alias("_group")).agg(F.min("_p").alias("_first"), F.count(F.lit(1)).alias("_size"))
+    placed = pos.join(groups, F.col(group).eqNullSafe(F.col("_group")))
+    tile = tile_of(F.col("_p") - F.col("_first") + 1, F.col("_size"), k)
+    return placed.withColumn(out_col, tile).drop("_p", "_group", "_first", "_size")
+
+
 def top_rows(
     df: DataFrame, order: list[Column], count: Column, num_partitions: int | None = None
 ) -> DataFrame:

@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.plans import extras as _ex
+from emporium.plans import history as _hist
 from emporium.plans import measure_cube as _cube
 from emporium.plans import measures as _ms
+from emporium.plans import promotions as _promo
 from emporium.plans import quality as _q
 from emporium.plans import reports
 from emporium.plans import warehouse as wh
@@ -399,6 +401,24 @@ def customer_360(spark: SparkSession, raw_dir: str, store: TableStore | None = N
     return st.write(_ex.customer_360(i.fact, i.customer_behavior, i.dim_customer), "customer_360")
 
 
+def revenue_restatement(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return _hist.revenue_restatement(Inputs(spark, raw_dir).orders)
+
+
+def rfm_segment_migration(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return _hist.rfm_segment_migration(Inputs(spark, raw_dir).fact)
+
+
+def promotion_window_audit(spark: SparkSession, raw_dir: str) -> DataFrame:
+    i = Inputs(spark, raw_dir)
+    return _promo.promotion_window_audit(i.fact, i.dim_promotion)
+
+
+def promotion_uplift_by_segment(spark: SparkSession, raw_dir: str) -> DataFrame:
+    i = Inputs(spark, raw_dir)
+    return _promo.promotion_uplift_by_segment(i.fact, i.dim_customer, i.dim_promotion)
+
+
 # ---------------------------------------------------------------------------
 # month backfill of the stored fact
 # ---------------------------------------------------------------------------

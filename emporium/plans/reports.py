@@ -156,9 +156,10 @@ def rfm_scores(behavior: DataFrame, num_partitions: int | None = None) -> DataFr
     return s
 
 
-def with_rfm_labels(scored: DataFrame) -> DataFrame:
+def with_rfm_labels(scored: DataFrame, *keep: str) -> DataFrame:
     r, f, m = F.col("r_score"), F.col("f_score"), F.col("m_score")
     return scored.select(
+        *keep,
         "customer_id",
         "recency_days",
         "frequency",
