@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emporium.plans import customers as _cust
 from emporium.plans import extras as _ex
 from emporium.plans import history as _hist
 from emporium.plans import measure_cube as _cube
@@ -419,6 +420,15 @@ def promotion_uplift_by_segment(spark: SparkSession, raw_dir: str) -> DataFrame:
     return _promo.promotion_uplift_by_segment(i.fact, i.dim_customer, i.dim_promotion)
 
 
+def customer_region_drift(spark: SparkSession, raw_dir: str) -> DataFrame:
+    i = Inputs(spark, raw_dir)
+    return _cust.customer_region_drift(i.orders, raw.read_deliveries(spark, raw_dir), i.dim_customer)
+
+
+def customer_revenue_bridge(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return _cust.customer_revenue_bridge(Inputs(spark, raw_dir).fact)
+
+
 # ---------------------------------------------------------------------------
 # month backfill of the stored fact
 # ---------------------------------------------------------------------------

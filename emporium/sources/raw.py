@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from emporium.sources.schemas import RAW_SCHEMAS
+from emporium.sources.schemas import RAW_DELIVERIES, RAW_SCHEMAS
 
 LOAD_TIME = "etl_time"
 
@@ -65,3 +65,7 @@ def read_promotions(
     spark: SparkSession, raw_dir: str, fmt: str = "parquet"
 ) -> DataFrame:
     return read_raw(spark, raw_dir, "ods_promotions_raw", fmt)
+
+
+def read_deliveries(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return spark.read.schema(RAW_DELIVERIES).parquet(raw_path(raw_dir, "ods_deliveries_raw"))

@@ -54,6 +54,16 @@ RAW_PROMOTIONS = T.StructType(
     ]
 )
 
+#: Delivery reports; the warehouse keeps no copy of them.
+RAW_DELIVERIES = T.StructType(
+    [
+        T.StructField("order_id", T.StringType(), False),
+        T.StructField("line_no", T.IntegerType(), False),
+        T.StructField("delivery_region", T.StringType()),
+        T.StructField("etl_time", T.TimestampType(), False),
+    ]
+)
+
 RAW_SCHEMAS = {
     "ods_orders_raw": RAW_ORDERS,
     "ods_customers_raw": RAW_CUSTOMERS,

@@ -8,7 +8,7 @@ from decimal import Decimal
 import duckdb
 import pandas as pd
 
-RAW_TABLES = ("ods_orders_raw", "ods_customers_raw", "ods_promotions_raw")
+RAW_TABLES = ("ods_orders_raw", "ods_customers_raw", "ods_promotions_raw", "ods_deliveries_raw")
 
 
 def duck(raw_dir: str) -> duckdb.DuckDBPyConnection:

@@ -6,6 +6,7 @@ import os
 from decimal import Decimal
 
 import pytest
+from compare import assert_same, duck
 from conftest import data_dir
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -13,12 +14,13 @@ from pyspark.sql import Window
 
 from emporium.plans import jobs
 from emporium.plans import warehouse as wh
+from emporium.plans.sessions import PURCHASE_SESSIONS_SQL
 from emporium.sources import raw
 from emporium.sources.schemas import FACT_COLUMNS, RAW_ORDERS
 from emporium.sources.store import TableStore
 from emporium.sources.versioned import VersionedTable
 from emporium.streaming import incremental as inc
-from emporium.streaming import marts
+from emporium.streaming import marts, sessions
 
 
 def same_rows(a, b):
@@ -96,6 +98,12 @@ def test_streaming_promotion_effect_equals_batch(spark, odd, store):
     same_rows(out, wh.promotion_effect(wh.order_fact(orders), dim))
 
 
+def test_streaming_purchase_sessions_equal_sql(spark, odd, store):
+    d, orders = odd
+    out = _two_phase(spark, orders, store, lambda g: sessions.streaming_purchase_sessions(spark, g, store, files_per_batch=1))
+    assert assert_same(out, duck(d), PURCHASE_SESSIONS_SQL) > 100
+
+
 def test_streaming_fact_ingest_and_quarantine(spark, odd, store):
     d, orders = odd
     out = _two_phase(spark, orders, store, lambda g: marts.streaming_fact_ingest(spark, g, store, 1))
