@@ -1,9 +1,10 @@
 """Exact percentiles with linear interpolation, computed distributed.
 
 For n sorted values v[0..n-1] the p-th percentile is v[k] + (v[k+1]-v[k])*f
-with (n-1)*p = k + f. Rows get their global position (range partitioning, see
-:mod:`emporium.operators.ranking`); only the rows at the needed positions reach
-the final aggregation, so no task ever holds all values.
+with (n-1)*p = k + f. Equal values are counted before anything is sorted, so a
+column of few different values, such as amounts in cents, costs one aggregation.
+A running sum of the counts over the sorted values tells where each one ends;
+no task ever holds all values.
 """
 
 from __future__ import annotations
@@ -22,28 +23,23 @@ def exact_quantiles(
 ) -> DataFrame:
     """One row with a double column per entry of ``probs`` (name -> p)."""
     vals = df.select(F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
-    # a row id splits long runs of equal values across range partitions
-    vals = vals.withColumn("_id", F.monotonically_increasing_id())
-    pos = ranking.with_position(vals, [F.col("_v"), F.col("_id")], num_partitions, "_pos", "_n")
-    wanted = None
-    for p in probs.values():
-        k = F.floor((F.col("_n") - 1) * F.lit(p)) + 1
-        hit = (F.col("_pos") == k) | (F.col("_pos") == F.least(k + 1, F.col("_n")))
-        wanted = hit if wanted is None else (wanted | hit)
-    picked = pos.filter(wanted)
-    aggs = []
+    counts = vals.groupBy("_v").agg(F.count(F.lit(1)).alias("_n"))
+    ends = ranking.with_running_sum(counts, [F.col("_v")], "_n", "_end", "_total", num_partitions)
+
+    def at(index):
+        """The value at a position from 0: the first whose run ends behind it."""
+        return F.min(F.when(F.col("_end") > index, F.col("_v")))
+
+    picked = []
     for name, p in probs.items():
-        h = (F.col("_n") - 1) * F.lit(p)
-        k = F.floor(h) + 1
-        frac = h - F.floor(h)
-        lo = F.max(F.when(F.col("_pos") == k, F.col("_v")))
-        hi = F.max(F.when(F.col("_pos") == F.least(k + 1, F.col("_n")), F.col("_v")))
-        aggs.append((name, lo, hi, F.max(frac)))
-    g = picked.agg(
-        *[c.alias(f"_{n}_lo") for n, c, _, _ in aggs],
-        *[c.alias(f"_{n}_hi") for n, _, c, _ in aggs],
-        *[c.alias(f"_{n}_f") for n, _, _, c in aggs],
-    )
+        h = (F.col("_total") - 1) * F.lit(p)
+        k = F.floor(h)
+        picked += [
+            at(k).alias(f"_{name}_lo"),
+            at(F.least(k + 1, F.col("_total") - 1)).alias(f"_{name}_hi"),
+            F.max(h - k).alias(f"_{name}_f"),
+        ]
+    g = ends.agg(*picked)
     return g.select(
         *[
             (F.col(f"_{n}_lo") + (F.col(f"_{n}_hi") - F.col(f"_{n}_lo")) * F.col(f"_{n}_f")).alias(n)

@@ -79,6 +79,27 @@ def with_position(
     )
 
 
+def with_running_sum(
+    df: DataFrame, order: list[Column], weight: str, sum_col: str, total_col: str, num_partitions: int | None = None
+) -> DataFrame:
+    """Add the sum of ``weight`` up to and with each row in ``order``, and over all rows."""
+    spark = df.sparkSession
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = materialized(df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id()))
+    every = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranged.groupBy("_part").agg(F.sum(weight).alias("_size")).select(
+        "_part",
+        F.coalesce(F.sum("_size").over(every), F.lit(0)).alias("_offset"),
+        F.sum("_size").over(Window.partitionBy()).alias(total_col),
+    )
+    upto = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # one row per range partition: a bounded broadcast
+    return (
+        ranged.withColumn(sum_col, F.sum(weight).over(upto)).join(F.broadcast(offsets), "_part")
+        .withColumn(sum_col, F.col("_offset") + F.col(sum_col)).drop("_part", "_offset")
+    )
+
+
 def tile_of(pos: Column, total: Column, k: int) -> Column:
     """Tile 1..k of a 1-based position so that sizes differ by at most one and
     the larger tiles come first (the rule of SQL NTILE)."""

@@ -36,20 +36,15 @@ def not_cancelled_keep_null(status: Column) -> Column:
 
 
 def first_loaded(orders_raw: DataFrame) -> DataFrame:
-    """One raw row per (order_id, line_no): the earliest loaded one.
-
-    Rows loaded at the same instant are ordered by their remaining columns, so
-    the pick is reproducible. An aggregation of a struct minimum rather than a
-    window, so a key repeated on a large share of rows is combined map-side
-    instead of landing in one task.
-    """
-    cols = [c for c in orders_raw.columns if c not in ("order_id", "line_no", "etl_time")]
-    g = orders_raw.groupBy("order_id", "line_no").agg(
-        F.min(F.struct("etl_time", *cols)).alias("_r")
-    )
-    return g.select(
-        "order_id", "line_no", *[F.col(f"_r.{c}").alias(c) for c in cols], F.col("_r.etl_time").alias("etl_time")
-    )
+    """One raw row per (order_id, line_no): the earliest loaded one; of several
+    loaded at the same instant, any one.
+
+    A row number instead of an aggregation, so that a query reads only the
+    columns it uses. Spark drops later rows of a key before the shuffle, so a
+    key repeated on a large share of rows doesn't land in one task."""
+    cleaned_by = ["total_amount", "quantity", "order_date"]
+    first = F.row_number().over(Window.partitionBy("order_id", "line_no").orderBy("etl_time", *cleaned_by))
+    return orders_raw.withColumn("_place", first).where("_place = 1").drop("_place")
 
 
 def clean_orders_strict(orders_raw: DataFrame, start: str = ANALYSIS_START) -> DataFrame:

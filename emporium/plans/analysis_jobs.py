@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from emporium.plans import analysis as an
@@ -11,6 +14,7 @@ from emporium.plans.jobs import row_counts
 from emporium.sources.schemas import RAW_ORDERS
 from emporium.sources.store import TableStore
 
+
 def _cleaned_orders_schema() -> T.StructType:
     fields = []
     for c in an.STRICT_ORDER_COLUMNS:
@@ -38,34 +42,53 @@ CLEANED_CUSTOMERS_SCHEMA = T.StructType(
     ]
 )
 
-#: How cleaned files are written and read. NULL has its own mark, so that an empty text stays one.
+#: How cleaned files are written and read. NULL is ``\\N``; as backslashes inside
+#: texts are doubled, no text can pass for it.
 CSV_FORMAT = {
     "header": True,
     "nullValue": "\\N",
+    "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "dateFormat": "yyyy-MM-dd",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
+#: Line breaks inside texts and how they are written, so that a record is one line and Spark can split a file.
+LINE_BREAKS = {"\n": "\\n", "\r": "\\r"}
+
+
+def one_line(text: Column) -> Column:
+    """A text with backslashes doubled and line breaks written as ``\\n`` and ``\\r``."""
+    text = F.replace(text, F.lit("\\"), F.lit("\\\\"))
+    for given, written in LINE_BREAKS.items():
+        text = F.replace(text, F.lit(given), F.lit(written))
+    return text
+
+
+def from_one_line(text: Column) -> Column:
+    """The text that :func:`one_line` was given."""
+
+    def breaks(piece: Column) -> Column:
+        for given, written in LINE_BREAKS.items():
+            piece = F.replace(piece, F.lit(written), F.lit(given))
+        return piece
+
+    pieces = F.transform(F.split(text, r"\\\\"), breaks)
+    return F.when(F.contains(text, F.lit("\\")), F.array_join(pieces, "\\")).otherwise(text)
+
+
+def _on_texts(df: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
+    return df.withColumns({f.name: change(F.col(f.name)) for f in df.schema if isinstance(f.dataType, T.StringType)})
 
 
 def _csv(store: TableStore, df: DataFrame, name: str, schema: T.StructType) -> DataFrame:
-    (
-        df.write.mode("overwrite")
-        .options(**CSV_FORMAT)
-        .csv(store.path(name))
-    )
+    _on_texts(df, one_line).write.mode("overwrite").options(**CSV_FORMAT).csv(store.path(name))
     return read_cleaned(store, name, schema)
 
 
 def read_cleaned(store: TableStore, name: str, schema: T.StructType) -> DataFrame:
     """Read a cleaned CSV back with typed columns (dates as DATE)."""
-    return (
-        store.spark.read.schema(schema)
-        .options(**CSV_FORMAT)
-        .option("multiLine", True)
-        .csv(store.path(name))
-    )
+    return _on_texts(store.spark.read.schema(schema).options(**CSV_FORMAT).csv(store.path(name)), from_one_line)
 
 
 def write_cleaned(

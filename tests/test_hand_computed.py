@@ -81,13 +81,15 @@ def test_discount_depth_bands(spark):
     assert (deep.order_cnt, deep.line_cnt, deep.gross_revenue, deep.return_rate, deep.kept_revenue) == (2, 2, D("20.00"), 0.5, D("9.40"))
 
 
-def test_cleaned_files_keep_empty_texts_apart_from_null(spark, tmp_path):
-    rows = [order("O1", 1, cat=""), order("O2", 1, cat=None), order("O3", 1, cat='a "b",\nc')]
+def test_cleaned_files_keep_every_text(spark, tmp_path):
+    # Texts made up to look like marks of the file format.
+    texts = ["", None, 'a "b",\nc', "\\N", "\\", "\\\\", "\\n", "\\\n", "a\\\\n", "\r\n", '\\"', '""', " x ", "漢\\r"]
+    rows = [order(f"O{k}", 1, cat=text) for k, text in enumerate(texts)]
     tables = {"ods_orders_raw": (rows, RAW_ORDERS), "ods_customers_raw": ([], RAW_CUSTOMERS), "ods_promotions_raw": ([], RAW_PROMOTIONS)}
     for name, (held, schema) in tables.items():
         spark.createDataFrame(held, schema).write.parquet(f"{tmp_path}/{name}.parquet")
     store = TableStore(spark, f"{tmp_path}/store")
     got = {r.order_id: r.category for r in analysis_jobs.clean_orders_strict(spark, str(tmp_path), store).collect()}
-    assert got == {"O1": "", "O2": None, "O3": 'a "b",\nc'}
+    assert got == {f"O{k}": text for k, text in enumerate(texts)}
     counts = {r[0]: r[1] for r in analysis_jobs.run_analysis_suite(spark, str(tmp_path), store).collect()}
-    assert (counts["cleaned_orders"], counts["cleaned_customers"], counts["profile_overview"]) == (3, 0, 1)
+    assert (counts["cleaned_orders"], counts["cleaned_customers"], counts["profile_overview"]) == (len(texts), 0, 1)
