@@ -26,6 +26,7 @@ from emporium.plans.inputs import Inputs, StoredInputs
 from emporium.sources import raw
 from emporium.sources.schemas import FACT_COLUMNS, RAW_SCHEMAS
 from emporium.sources.store import TableStore, new_run_id
+from emporium.streaming.incremental import MonthlyFact
 
 FACT_PARTITIONS = ["order_year", "order_month"]
 
@@ -45,10 +46,10 @@ def row_counts(tables: dict[str, DataFrame], name_col: str = "table_name") -> Da
     return reduce(DataFrame.unionByName, parts)
 
 
-def write_fact(store: TableStore, fact: DataFrame, name: str = "order_fact") -> DataFrame:
-    """Store the fact by order month. Rows are dealt out by month first, so that a
+def write_fact(store: TableStore, fact: DataFrame) -> DataFrame:
+    """Store a run's fact by order month. Rows are dealt out by month first, so that a
     month is a few files; the hint lets Spark split the big months."""
-    stored = store.write(fact.hint("rebalance", *FACT_PARTITIONS), name, partition_by=FACT_PARTITIONS)
+    stored = store.write(fact.hint("rebalance", *FACT_PARTITIONS), "order_fact", partition_by=FACT_PARTITIONS)
     return stored.select(*FACT_COLUMNS)
 
 
@@ -78,9 +79,9 @@ def load_csv_exports(
 
 
 def build_order_fact(spark: SparkSession, raw_dir: str, store: TableStore | None = None) -> DataFrame:
-    """Build and store the order-line fact, partitioned by order year and month."""
+    """Build and store the order-line fact by order year and month, replacing the one before."""
     st = _store(spark, raw_dir, store)
-    return write_fact(st, Inputs(spark, raw_dir).fact)
+    return MonthlyFact(spark, st.path("order_fact")).replace(Inputs(spark, raw_dir).fact)
 
 
 def rejected_order_lines(spark: SparkSession, raw_dir: str, store: TableStore | None = None) -> DataFrame:
@@ -447,8 +448,6 @@ def backfill_fact_months(
     of the raw lines is rebuilt. Only the month partitions inside the range are
     replaced; returns the fact rows of the range after the run.
     """
-    from emporium.streaming.incremental import backfill_fact_months as _backfill
-
     st = _store(spark, raw_dir, store)
     orders = raw.read_orders(spark, raw_dir)
     if first_month is None or last_month is None:
@@ -460,7 +459,7 @@ def backfill_fact_months(
             return wh.order_fact(orders).limit(0)
         first_month = first_month or span["lo"]
         last_month = last_month or span["hi"]
-    return _backfill(spark, orders, st.path("order_fact"), first_month, last_month)
+    return MonthlyFact(spark, st.path("order_fact")).backfill(orders, first_month, last_month)
 
 
 # ---------------------------------------------------------------------------

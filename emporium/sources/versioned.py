@@ -63,6 +63,13 @@ class VersionedTable:
         rows = [(*p, version) for p in partitions]
         self.spark.createDataFrame(rows, self.log_schema).coalesce(1).write.mode("append").parquet(self.log)
 
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole contents of the table."""
+        version = self.stage(rows)
+        held = self.spark.read.schema(rows.schema).parquet(f"{self.data}/version={version}")
+        written = {tuple(r) for r in held.select(*self.partition_by).distinct().collect()}
+        self.commit(version, sorted(written | set(self._current())))
+
     def read(self, schema: T.StructType) -> DataFrame:
         """The committed rows; none if nothing was committed yet."""
         return self._read(schema, self._current())

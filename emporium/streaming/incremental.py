@@ -20,9 +20,8 @@ gain, lose or change fact rows are recomputed from the merged months and the
 other days of those months are carried over unchanged. The mart is committed
 before the fact, so that a replayed batch still knows which days it changed.
 
-A backfill rebuilds chosen order months of a month-partitioned fact from the
-raw layer; each month partition is replaced whole by Spark's partition
-overwrite, and months outside the range are not touched.
+A backfill rebuilds chosen order months of the batch fact from the raw layer
+and puts them in the place of the old ones all at once.
 """
 
 from __future__ import annotations
@@ -205,61 +204,31 @@ def month_range(first_month: str, last_month: str) -> list[tuple[int, int]]:
     return out
 
 
-def backfill_fact_months(
-    spark: SparkSession,
-    orders_raw: DataFrame,
-    fact_path: str,
-    first_month: str,
-    last_month: str,
-) -> DataFrame:
-    """Rebuild the fact's months in [first_month, last_month] from the raw lines.
-
-    The fact is stored partitioned by (order_year, order_month). Months of the
-    range that have valid lines are written in one job through dynamic
-    partition overwrite, which swaps each month folder whole. Months of the
-    range left without valid lines are emptied by a static-partition
-    ``INSERT OVERWRITE`` of no rows through a temporary external table over the
-    same folder, so Spark's own overwrite clears them. Months outside the range
-    are never opened. Returns the fact rows of the range after the run.
-    """
-    months = month_range(first_month, last_month)
-    lo = _dt.date(months[0][0], months[0][1], 1)
-    y, mth = months[-1]
-    hi = _dt.date(y + (mth == 12), 1 if mth == 12 else mth + 1, 1)
-    rebuilt = wh.order_fact(orders_raw).filter(
-        (F.col("order_date") >= F.lit(lo)) & (F.col("order_date") < F.lit(hi))
-    )
-    present = set(_touched(rebuilt, MONTH))
-    write_partitions(rebuilt, fact_path, MONTH)
-    empty_months = [ym for ym in months if ym not in present]
-    if empty_months and _exists(spark, fact_path):
-        _empty_month_partitions(spark, fact_path, rebuilt.schema, empty_months)
-    # A new store without any valid line has no file to read the columns from.
-    stored = spark.read.schema(rebuilt.schema).parquet(fact_path)
-    return stored.filter(in_partitions(MONTH, months)).select(*FACT_COLUMNS)
-
-
-def _empty_month_partitions(
-    spark: SparkSession, fact_path: str, schema: T.StructType, months: list[tuple[int, int]]
-) -> None:
-    import uuid
-
-    name = f"backfill_{uuid.uuid4().hex[:12]}"
-    data_cols = [f for f in schema.fields if f.name not in MONTH]
-    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in data_cols)
-    spark.sql(
-        f"CREATE TABLE {name} ({ddl}, order_year int, order_month int) USING parquet "
-        f"PARTITIONED BY (order_year, order_month) LOCATION '{fact_path}'"
-    )
-    nothing = f"{name}_none"
-    spark.createDataFrame([], T.StructType(data_cols)).createOrReplaceTempView(nothing)
-    try:
-        cols = ", ".join(f"`{f.name}`" for f in data_cols)
-        for y, m in months:
-            spark.sql(
-                f"INSERT OVERWRITE TABLE {name} PARTITION (order_year={y}, order_month={m}) "
-                f"SELECT {cols} FROM {nothing}"
-            )
-    finally:
-        spark.catalog.dropTempView(nothing)
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
+class MonthlyFact:
+    """The order fact at ``path``, stored by order month."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.table = VersionedTable(spark, path, MONTH)
+        self.schema = wh.order_fact(spark.createDataFrame([], RAW_ORDERS)).schema
+
+    def read(self) -> DataFrame:
+        return self.table.read(self.schema)
+
+    def replace(self, fact: DataFrame) -> DataFrame:
+        self.table.replace(fact.hint("rebalance", *MONTH))
+        return self.read()
+
+    def backfill(self, orders_raw: DataFrame, first_month: str, last_month: str) -> DataFrame:
+        """Rebuild the months from ``first_month`` to ``last_month`` ('YYYY-MM')
+        from the raw lines and return their rows.
+
+        The new months are written beside the old ones and take their place all
+        at once, those without valid lines empty. A run that stops before that
+        leaves every month as it was. Other months are never opened."""
+        months = month_range(first_month, last_month)
+        lo = _dt.date(*months[0], 1)
+        y, m = months[-1]
+        hi = _dt.date(y + (m == 12), m % 12 + 1, 1)
+        rebuilt = wh.order_fact(orders_raw).filter((F.col("order_date") >= F.lit(lo)) & (F.col("order_date") < F.lit(hi)))
+        self.table.commit(self.table.stage(rebuilt.hint("rebalance", *MONTH)), months)
+        return self.read().filter(in_partitions(MONTH, months))

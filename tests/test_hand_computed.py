@@ -43,7 +43,7 @@ def test_sets_count_orders_without_a_category_in_the_total_only(spark):
 
 def test_backfill_of_a_new_store_without_lines_is_empty(spark, tmp_path):
     raw = spark.createDataFrame([], RAW_ORDERS)
-    assert incremental.backfill_fact_months(spark, raw, f"{tmp_path}/fact", "2022-01", "2022-02").count() == 0
+    assert incremental.MonthlyFact(spark, f"{tmp_path}/fact").backfill(raw, "2022-01", "2022-02").count() == 0
 
 
 def test_only_a_missing_table_counts_as_none(spark, tmp_path):

@@ -194,38 +194,43 @@ def test_correction_moving_a_month_s_only_line_empties_that_month(spark, store):
     assert fact.filter("order_month = 2").count() == 0
 
 
-def test_backfill_replaces_only_months_in_range(spark, odd, store):
+def test_backfill_replaces_only_months_in_range(spark, odd, store, monkeypatch):
     d, orders = odd
-    fact_path = store.path("order_fact")
+    stored = inc.MonthlyFact(spark, store.path("order_fact"))
     full = wh.order_fact(orders)
     months = sorted({(r[0], r[1]) for r in full.select("order_year", "order_month").distinct().collect()})
     assert len(months) >= 3
     # start from a fact whose rows are doubled, so replaced months are visible
-    full.unionAll(full).write.partitionBy("order_year", "order_month").parquet(fact_path)
+    stored.replace(full.unionAll(full))
     (y0, m0), (y1, m1) = months[1], months[2]
-    out = inc.backfill_fact_months(spark, orders, fact_path, f"{y0}-{m0:02d}", f"{y1}-{m1:02d}")
-    inside = F.struct("order_year", "order_month").isin(
-        [F.struct(F.lit(y0), F.lit(m0)), F.struct(F.lit(y1), F.lit(m1))]
-    )
-    in_range = full.filter((F.col("order_year") * 100 + F.col("order_month")).between(y0 * 100 + m0, y1 * 100 + m1))
-    same_rows(out, in_range)
-    stored = spark.read.parquet(fact_path).select(*FACT_COLUMNS)
-    outside = full.filter(~(F.col("order_year") * 100 + F.col("order_month")).between(y0 * 100 + m0, y1 * 100 + m1))
-    same_rows(stored, in_range.unionAll(outside).unionAll(outside))
-    assert inside is not None
+    span = f"{y0}-{m0:02d}", f"{y1}-{m1:02d}"
+
+    def stop(*_):
+        raise RuntimeError("stopped before the commit")
+
+    with monkeypatch.context() as stopped:
+        stopped.setattr(VersionedTable, "commit", stop)
+        with pytest.raises(RuntimeError):
+            stored.backfill(orders, *span)
+    same_rows(stored.read(), full.unionAll(full))
+    inside = (F.col("order_year") * 100 + F.col("order_month")).between(y0 * 100 + m0, y1 * 100 + m1)
+    for _ in range(2):
+        same_rows(stored.backfill(orders, *span), full.filter(inside))
+    outside = full.filter(~inside)
+    same_rows(stored.read(), full.filter(inside).unionAll(outside).unionAll(outside))
 
 
 def test_backfill_empties_a_month_without_valid_lines(spark, odd, store):
     d, orders = odd
-    fact_path = store.path("order_fact")
+    stored = inc.MonthlyFact(spark, store.path("order_fact"))
     full = wh.order_fact(orders)
-    full.write.partitionBy("order_year", "order_month").parquet(fact_path)
+    stored.replace(full)
     y, m = full.select("order_year", "order_month").first()
-    no_lines = orders.limit(0)
-    out = inc.backfill_fact_months(spark, no_lines, fact_path, f"{y}-{m:02d}", f"{y}-{m:02d}")
-    assert out.count() == 0
-    stored = spark.read.parquet(fact_path).select(*FACT_COLUMNS)
-    same_rows(stored, full.filter(~((F.col("order_year") == y) & (F.col("order_month") == m))))
+    assert stored.backfill(orders.limit(0), f"{y}-{m:02d}", f"{y}-{m:02d}").count() == 0
+    same_rows(stored.read(), full.filter(~((F.col("order_year") == y) & (F.col("order_month") == m))))
+    # a new build also empties the months that it has no lines of
+    few = full.filter((F.col("order_year") == y) & (F.col("order_month") == m))
+    same_rows(stored.replace(few), few)
 
 
 def test_backfill_job_defaults_to_whole_span(spark, odd, store):
