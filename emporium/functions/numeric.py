@@ -32,11 +32,6 @@ def rounded_ratio(
     return F.round(q, digits).cast("double")
 
 
-def rounded_decimal(x: Column, digits: int) -> Column:
-    """Round an exact value half away from zero and return it as double."""
-    return F.round(x.cast(_WIDE), digits).cast("double")
-
-
 def ratio(num: Column, den: Column, scale: float = 1.0) -> Column:
     """Unrounded ``num / den * scale`` in double; NULL when ``den`` is 0 or NULL."""
     q = F.try_divide(num.cast("double"), den.cast("double"))
@@ -52,13 +47,3 @@ def pct_label(fraction_rounded: Column) -> Column:
     """``'12.3%'`` from a fraction: fraction*100 rounded half away to 1 decimal."""
     v = F.round(fraction_rounded.cast(_WIDE) * F.lit(100), 1).cast("decimal(38,1)")
     return F.concat(v.cast("string"), F.lit("%"))
-
-
-def mean_rounded(total: Column, count: Column, digits: int) -> Column:
-    """Mean from an exact sum and a count, rounded half away from zero."""
-    return rounded_ratio(total, count, digits)
-
-
-def clip_upper(x: Column, upper: float) -> Column:
-    """Cap at ``upper``; NULL stays NULL."""
-    return F.when(x.isNull(), F.lit(None)).otherwise(F.least(x, F.lit(upper)))

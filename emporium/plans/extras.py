@@ -129,13 +129,20 @@ def customer_360(fact: DataFrame, behavior: DataFrame, dim_cust: DataFrame) -> D
 
 def repurchase_interval(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
     """Days between consecutive non-cancelled orders of a customer, per
-    registration cohort. Intervals are whole days, so each cohort holds few
-    distinct values and exact percentiles are cheap."""
+    registration cohort.
+
+    Orders of one day are zero days apart, so only a customer's distinct days
+    are put in order, however many orders one account places. Intervals are
+    whole days, so each cohort holds few distinct values and exact percentiles
+    are cheap."""
     orders = _kept(fact).filter("customer_id is not null").groupBy("customer_id", "order_id").agg(F.min("order_date").alias("day"))
-    by_date = Window.partitionBy("customer_id").orderBy("day", "order_id")
-    gaps = orders.select("customer_id", F.datediff("day", F.lag("day").over(by_date)).alias("days")).filter("days is not null")
-    cohorts = dim_customer.select("customer_id", "cohort_month")
-    per_customer = gaps.groupBy("customer_id", "days").agg(F.count("*").alias("n"))
+    days = orders.groupBy("customer_id", "day").agg(F.count("*").alias("orders"))
+    since = F.datediff("day", F.lag("day").over(Window.partitionBy("customer_id").orderBy("day")))
+    gaps = days.select("customer_id", F.inline(F.array(
+        F.struct(F.lit(0).alias("days"), (F.col("orders") - 1).alias("n")), F.struct(since.alias("days"), F.lit(1).cast("long").alias("n"))
+    ))).filter("days is not null and n > 0")
+    cohorts = dim_customer.groupBy("customer_id").agg(F.min("cohort_month").alias("cohort_month"))
+    per_customer = gaps.groupBy("customer_id", "days").agg(F.sum("n").alias("n"))
     per_cohort = per_customer.join(cohorts, "customer_id", "left").groupBy("cohort_month")
     shares = F.array(*[F.lit(p) for p in (0.25, 0.5, 0.75, 0.95)])
     found = per_cohort.agg(

@@ -41,7 +41,6 @@ from emporium.sources.versioned import VersionedTable, in_partitions
 from emporium.streaming.marts import (
     MONTH,
     _exists,
-    _touched,
     raw_order_stream,
     write_partitions,
 )
