@@ -136,10 +136,10 @@ def repurchase_interval(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
     whole days, so each cohort holds few distinct values and exact percentiles
     are cheap."""
     orders = _kept(fact).filter("customer_id is not null").groupBy("customer_id", "order_id").agg(F.min("order_date").alias("day"))
-    days = orders.groupBy("customer_id", "day").agg(F.count("*").alias("orders"))
     since = F.datediff("day", F.lag("day").over(Window.partitionBy("customer_id").orderBy("day")))
+    days = orders.groupBy("customer_id", "day").agg(F.count("*").alias("orders")).withColumn("since", since)
     gaps = days.select("customer_id", F.inline(F.array(
-        F.struct(F.lit(0).alias("days"), (F.col("orders") - 1).alias("n")), F.struct(since.alias("days"), F.lit(1).cast("long").alias("n"))
+        F.struct(F.lit(0).alias("days"), (F.col("orders") - 1).alias("n")), F.struct(F.col("since").alias("days"), F.lit(1).cast("long").alias("n"))
     ))).filter("days is not null and n > 0")
     cohorts = dim_customer.groupBy("customer_id").agg(F.min("cohort_month").alias("cohort_month"))
     per_customer = gaps.groupBy("customer_id", "days").agg(F.sum("n").alias("n"))
