@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
 PART_TYPE = "struct<kind:string,text:string,uri:string,width:int,height:int,seconds:double,pages:int>"
+#: Kinds of attachments with a placeholder of their own; any other is ``<|unknown|>``.
+ATTACHMENTS = ["image", "audio", "document"]
 #: Side of the image square and seconds of sound that one token stands for; tokens of a document page.
 IMAGE_PATCH, AUDIO_STEP, PAGE_TOKENS = 28, 0.04, 1024
 
@@ -38,10 +40,27 @@ def text_part(text: Column) -> Column:
     return F.array(F.struct(F.lit("text").alias("kind"), text.alias("text"), *rest).cast(PART_TYPE))
 
 
+def _is_text(part: Column) -> Column:
+    return part["kind"].eqNullSafe(F.lit("text"))
+
+
+def _joined(parts: Column) -> Column:
+    """The parts with neighbouring texts made one: a control string may begin in
+    one and end in the next."""
+
+    def add(done: Column, part: Column) -> Column:
+        last = F.get(done, F.size(done) - 1)
+        text = F.struct(F.lit("text").alias("kind"), F.concat(F.coalesce(last["text"], F.lit("")), F.coalesce(part["text"], F.lit(""))).alias("text"))
+        both = F.concat(F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0))), F.array(text))
+        own = F.array(F.struct(part["kind"].alias("kind"), part["text"].alias("text")))
+        return F.when((F.size(done) > 0) & _is_text(last) & _is_text(part), both).otherwise(F.concat(done, own))
+
+    return F.aggregate(parts, F.array().cast("array<struct<kind:string,text:string>>"), add)
+
+
 def _written(part: Column) -> Column:
-    return F.when(part["kind"] == "text", escaped(F.coalesce(part["text"], F.lit("")))).otherwise(
-        F.concat(F.lit("<|"), F.coalesce(part["kind"], F.lit("unknown")), F.lit("|>"))
-    )
+    kind = F.when(part["kind"].isin(*ATTACHMENTS), part["kind"]).otherwise("unknown")
+    return F.when(_is_text(part), escaped(F.coalesce(part["text"], F.lit("")))).otherwise(F.concat(F.lit("<|"), kind, F.lit("|>")))
 
 
 def _tokens(part: Column) -> Column:
@@ -68,9 +87,9 @@ def format_chats(messages: DataFrame, conv: str, turn: str, role: str, parts: st
         F.col(conv).alias("conv_id"),
         F.col(turn).alias("turn"),
         F.coalesce(F.col(role).cast("string"), F.lit("")).alias("role"),
-        F.array_join(F.transform(given, _written), "").alias("content"),
+        F.array_join(F.transform(_joined(given), _written), "").alias("content"),
         F.transform(
-            F.filter(given, lambda p: ~p["kind"].eqNullSafe(F.lit("text"))),
+            F.filter(given, lambda p: ~_is_text(p)),
             lambda p: F.struct(p["kind"].alias("kind"), p["uri"].alias("uri"), _tokens(p).alias("n_tokens")),
         ).alias("attached"),
     )

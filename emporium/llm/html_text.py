@@ -31,8 +31,6 @@ from emporium.llm.sampling import hashed_sample
 
 #: Pages whose texts fill the layouts, and layouts to train on.
 SAMPLE_PAGES, LAYOUTS = 300, 1500
-#: Characters of a sampled page that are used.
-SAMPLE_CHARS = 20_000
 PATH_SLOTS, WORD_SLOTS = 192, 32
 #: Pages labelled together.
 TOGETHER = 256
@@ -41,20 +39,32 @@ INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em fo
     "math menclose merror mfrac mi mn mo mover mpadded mphantom mroot mrow ms mspace msqrt mstyle msub msubsup msup mtext munder munderover semantics".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Tags whose whole contents are no text of the page.
-UNREAD = "script|style|template|select|textarea|title"
-#: Tags that a new one of the same kind closes.
-SELF_CLOSING = frozenset("p li dt dd tr td th option".split())
-
-_ATTRIBUTES = r"(?:\"[^\"]*\"|'[^']*'|[^'\">])*"
+#: Tags whose whole contents are no text of the page, and what ends them.
+UNREAD = {tag: re.compile(rf"</{tag}\s*>", re.I) for tag in ("script", "style", "template", "select", "textarea", "title")}
+#: Open tags that a new one ends, unless one of the others stands between them.
+ENDS = {
+    "p": ("p", "div table td th li dd section article aside blockquote"),
+    "li": ("li", "ul ol menu"),
+    "dt": ("dt dd", "dl"),
+    "dd": ("dt dd", "dl"),
+    "option": ("option", "select datalist"),
+    "td": ("td th", "tr table"),
+    "th": ("td th", "tr table"),
+    "tr": ("tr", "table"),
+    "tbody": ("thead tbody tfoot", "table"),
+    "tfoot": ("thead tbody tfoot", "table"),
+}
+ENDS = {tag: (frozenset(ended.split()), frozenset(within.split())) for tag, (ended, within) in ENDS.items()}
+#: Tags deeper than this lie side by side, so that unclosed ones cost no more than others.
+DEEPEST = 100
+
+#: A quoted value that is never closed ends with the page. Nothing here is read twice.
 _TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({UNREAD})(?=[\s/>]|\Z)(?!/>|{_ATTRIBUTES}(?<=[\s\"'])/>).*?(?:</\1\s*>|\Z)|<[!?][^>]*(?:>|\Z)"
-    rf"|<(/?)([a-zA-Z][^\s/>]*)({_ATTRIBUTES})(?:>|\Z)",
-    re.S | re.I,
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:\"[^\"]*+(?:\"|\Z)|'[^']*+(?:'|\Z)|[^'\">]++)*+)(?:>|\Z)", re.S
 )
 #: The end of a self-closed tag; a slash right after an unquoted value belongs to the value.
 _CLOSED = re.compile(r"(?:\A|[\s\"'])/\Z")
-_NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
+_NAMES = re.compile(r"\b(?:class|id|role)\s*+=\s*+(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 _PART = re.compile(r"[a-z]+")
 _SPACE = re.compile(r"\s+")
 
@@ -75,6 +85,32 @@ def _slot(word: str, slots: int) -> int:
     return zlib.crc32(word.encode("utf-8", "replace")) % slots
 
 
+def _tokens(page: str) -> Iterator[tuple[int, int, str, bool, str]]:
+    """Begin, end, name, whether it ends one, and attributes of each tag; comments have no name."""
+    at = 0
+    while m := _TOKEN.search(page, at):
+        name, at = (m[2] or "").lower(), m.end()
+        if name in UNREAD and not m[1]:
+            if not _CLOSED.search(m[3]):
+                end = UNREAD[name].search(page, at)
+                at = end.end() if end else len(page)
+            name = ""
+        yield m.start(), at, name, bool(m[1]), m[3] or ""
+
+
+def _open(path: list[tuple[str, ...]], tag: str, names: str) -> None:
+    """Put a tag on the path, after ending those that it ends."""
+    ended, within = ENDS.get(tag, ((), ()))
+    for k in range(len(path) - 1, 0, -1) if ended else ():
+        if path[k][0] in within:
+            break
+        if path[k][0] in ended:
+            del path[k:]
+            break
+    del path[DEEPEST:]
+    path.append((tag, *("." + x for x in _PART.findall(names))))
+
+
 def blocks(page: str) -> list[tuple[tuple[str, ...], str, float]]:
     """Each leaf block's path of tags and names, its text, and the share of it in links."""
     found, path, parts, linked, at = [], [("html",)], [], 0, 0
@@ -88,27 +124,24 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str, float]]:
         linked = 0
 
     in_link = False
-    for m in _TOKEN.finditer(page):
-        parts.append(page[at : m.start()])
-        linked += (m.start() - at) * in_link
-        at = m.end()
-        tag = (m[3] or "").lower()
+    for begin, end, tag, ends, attributes in _tokens(page):
+        parts.append(page[at:begin])
+        linked += (begin - at) * in_link
+        at = end
         if tag in INLINE:
-            in_link = not (m[2] or _CLOSED.search(m[4])) if tag == "a" else in_link
+            in_link = not (ends or _CLOSED.search(attributes)) if tag == "a" else in_link
             parts.append(" " if tag == "br" else "")
             continue
         if not tag:
             continue
         close()
-        if m[2]:
+        if ends:
             deep = next((k for k in range(len(path) - 1, 0, -1) if path[k][0] == tag), 0)
             if deep:
                 del path[deep:]
-        elif tag not in VOID and not _CLOSED.search(m[4]):
-            if tag in SELF_CLOSING and path[-1][0] == tag:
-                path.pop()
-            names = " ".join(a or b or c for a, b, c in _NAMES.findall(m[4])).lower() if m[4] else ""
-            path.append((tag, *("." + x for x in _PART.findall(names))))
+        elif tag not in VOID and not _CLOSED.search(attributes):
+            names = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)).lower() if attributes else ""
+            _open(path, tag, names)
     parts.append(page[at:])
     close()
     return found
@@ -159,8 +192,8 @@ def _layout(rng: random.Random, long_texts: list[str], short_texts: list[str]) -
 
 
 def train(pages: DataFrame, html_col: str = "html", seed: int = 0) -> BlockLabeller:
-    """Fit the labeller on layouts filled with texts of about ``SAMPLE_PAGES`` pages, chosen by hash."""
-    rows = pages.select(F.substring(html_col, 1, SAMPLE_CHARS).alias("html")).where("html <> ''")
+    """Fit the labeller on layouts filled with texts of about ``SAMPLE_PAGES`` different pages, chosen by hash."""
+    rows = pages.select(F.col(html_col).alias("html")).where("html <> ''")
     sample = hashed_sample(rows, SAMPLE_PAGES, "html").collect()
     given = sorted({text for r in sample for _, text, _ in blocks(r[0])}, key=lambda t: (len(t), t)) or ["text"]
     rng = random.Random(seed)

@@ -84,11 +84,14 @@ class PpmModel:
             before = s[-3:]
         return total
 
-    def predict(self, data: bytes | None) -> tuple[str, float]:
+    def predict(self, data: bytes | None) -> tuple[str | None, float]:
         """The language that codes the text shortest and its share of the
-        probability; ``und`` with 0 without text, letters or languages."""
-        if not data or not self.languages or not _LETTER.search(data.decode("utf-8", "replace")):
+        probability; ``und`` with 0 without text or letters, and none if the
+        model knows no language."""
+        if not data or not _LETTER.search(data.decode("utf-8", "replace")):
             return UNDETERMINED, 0.0
+        if not self.languages:
+            return None, 0.0
         bits = self.code_lengths(data)
         best = int(bits.argmin())
         return self.languages[best], float(1 / np.exp2(np.maximum(bits[best] - bits, -1000)).sum())
@@ -168,17 +171,18 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def train(labelled: DataFrame, lang_col: str = "lang", text_col: str = "text", sample_rows: int = SAMPLE_ROWS) -> PpmModel:
-    """Fit the model on about ``sample_rows`` rows of each language.
+    """Fit the model on about ``sample_rows`` different texts of each language,
+    on all of them where there are fewer.
 
-    Rows are chosen by a hash of their text, so copies of one text count as
-    one choice and a rerun trains the same model. Rows without language or
-    text are ignored; without any row the model knows no language."""
+    Texts are chosen by a hash, so a rerun trains the same model. Rows without
+    language or text are ignored; without any row the model knows no language."""
     rows = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).where("lang is not null and text is not null")
-    sizes = {r[0]: r[1] for r in rows.groupBy("lang").count().collect()}
+    sizes = {r[0]: r[1] for r in rows.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text"))).collect()}
     if not sizes:
         return build_model(pd.DataFrame({"lang": [], "gram": [], "n": []}))
-    share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, sample_rows / n))])
-    chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share[F.col("lang")] * 1_000_003)
+    # The counts are approximate: few texts are taken whole, whatever the count says.
+    share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, sample_rows / max(1, n - sample_rows / 10)))])
+    chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share[F.col("lang")] * 1_000_003).distinct()
     grams = chosen.mapInArrow(_count_grams, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
     return build_model(grams.withColumn("rank", rank).where(F.col("rank") <= MOST_GRAMS).drop("rank").toPandas())
@@ -188,7 +192,8 @@ def identify_language(docs: DataFrame, model: PpmModel, id_col: str = "doc_id",
     """One row per document: ``doc_id``, ``lang_pred`` and ``score`` (0 to 1).
 
     Reads nothing but the whole text. Null and empty texts and texts without
-    letters are ``und`` with score 0."""
+    letters are ``und`` with score 0; other texts have a null language if the
+    model knows none."""
     shared = docs.sparkSession.sparkContext.broadcast(vars(model))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

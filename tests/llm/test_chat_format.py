@@ -42,3 +42,19 @@ def test_attachments_keep_their_place_and_size(spark):
     assert got.formatted == r"<|turn|>assistant<|text|>see <\|image|><|image|><|audio|><|document|><|unknown|><|image|><|end|><|turn|>user<|text|><|end|>"
     assert [(a.kind, a.uri, a.n_tokens) for a in got.attachments] == [("image", "a.png", 3), ("audio", "b.wav", 25), ("document", "c.pdf", 2048), (None, None, 0), ("image", None, 0)]
     assert [(s.turn, s.begin) for s in got.loss] == [(0, len("<|turn|>assistant<|text|>"))]
+
+
+KINDS = ["text", "image", "end", "turn|>", None]
+
+
+@settings(max_examples=12, deadline=None)
+@given(st.lists(st.lists(st.tuples(st.sampled_from(KINDS), PIECES), max_size=6), min_size=1, max_size=20))
+def test_texts_in_several_parts_come_back(spark, messages):
+    # Control strings cut anywhere between parts, and attachments that claim to be one.
+    rows = [(k, 0, "user", [(kind, text, None, None, None, None, None) for kind, text in parts]) for k, parts in enumerate(messages)]
+    chats = cf.format_chats(spark.createDataFrame(rows, f"c long, n long, who string, parts array<{cf.PART_TYPE}>"), "c", "n", "who", "parts")
+    got = {r.conv_id: r.turns for r in chats.select("conv_id", cf.read_turns(F.col("formatted")).alias("turns")).collect()}
+    for k, parts in enumerate(messages):
+        placeholder = {"image": "<|image|>"}
+        want = "".join(text if kind == "text" else placeholder.get(kind, "<|unknown|>") for kind, text in parts)
+        assert [tuple(t) for t in got[k]] == [("user", want)]

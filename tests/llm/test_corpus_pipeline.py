@@ -35,6 +35,19 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert final.count() == seen.count() and {"shard", "slot"} <= set(final.columns)
 
 
+def test_rows_without_labels_repeated_rows_and_shared_ids(spark, tmp_path):
+    rng = random.Random(4)
+    texts = [" ".join(words(rng, 40)) for _ in range(60)]
+    docs = [(i, t, None, "s", 1) for i, t in enumerate(texts)] + [(1, texts[1], None, "s", 1)] * 3
+    docs += [(70, texts[2], None, "s", 1), (70, " ".join(words(rng, 40)), None, "s", 1), (None, " ".join(words(rng, 40)), None, None, 1), (71, "12 34", None, "s", 1)]
+    write(spark, tmp_path, docs, [(1, "a b")])
+    seen = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    known = corpus_pipeline.keep_known_languages(spark, seen, str(tmp_path))
+    assert sorted(known.select("text").collect()) == sorted((d[1],) for d in docs if d[0] != 71)
+    kept = [(r.doc_id, r.text) for r in corpus_pipeline.drop_near_duplicates(spark, known, str(tmp_path)).collect()]
+    assert sorted(kept, key=repr) == sorted({d[:2] for d in docs if d[0] != 71 and d[:2] != (70, texts[2])}, key=repr)
+
+
 def test_empty_documents(spark, tmp_path):
     write(spark, tmp_path, [], [(1, "a b")])
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0

@@ -1,4 +1,5 @@
 import random
+import time
 
 import numpy as np
 import pytest
@@ -50,6 +51,29 @@ def test_text_after_and_inside_embedded_parts_is_read():
     assert found[1][0] == ("html", "article", "p") and found[-1][0] == ("html", "p")
 
 
+def test_long_malformed_pages_are_cut_in_linear_time():
+    cells = "<table>" + "<tr><td class=a>one<td>two" * 40_000
+    pages = {
+        "<p <b " * 170_000 + "'": 0, "<p a='x" * 140_000: None, "<script " * 125_000: 0, "<div>x" * 170_000: 170_000, cells: 80_000,
+        "<" * 1_000_000: 1, "<!--" * 250_000: 0, "<p class " + " " * 1_000_000: 0, "</div>" * 170_000: 0, "<select>" * 125_000: 0,
+    }
+    for page, n in pages.items():
+        began = time.perf_counter()
+        found = ht.blocks(page)
+        assert time.perf_counter() - began < 8, page[:20]
+        assert n is None or len(found) == n, page[:20]
+    assert {path for path, _, _ in ht.blocks(cells)} == {("html", "table", "tr", "td", ".a"), ("html", "table", "tr", "td")}
+
+
+def test_open_cells_items_and_paragraphs_end_at_the_next_one():
+    page = "<ul><li>a<ul><li>b</ul><li>c</ul><p>d<p>e<div>f<p>g</div><dl><dt>h<dd>i<dt>j</dl><table><tr><td><table><tr><td>k</table><td>l<tr><th>m</table>"
+    paths = {text: "/".join(path[1:]) for path, text, _ in ht.blocks(page)}
+    assert paths == {
+        "a": "ul/li", "b": "ul/li/ul/li", "c": "ul/li", "d": "p", "e": "p", "f": "p/div", "g": "p/div/p", "h": "p/dl/dt", "i": "p/dl/dd", "j": "p/dl/dt",
+        "k": "p/table/tr/td/table/tr/td", "l": "p/table/tr/td", "m": "p/table/tr/th",
+    }
+
+
 def test_odd_pages(spark, labeller):
     pages = odd_texts() + ["<", "<article", "<p a='", "</p></p>", "<script>", "<article>" * 3000 + "deep &#0; &#xD800; &bogus;", "<p>" * 5000]
     got = ht.extract_text(spark.createDataFrame(list(enumerate(pages)), "page_id long, html string"), labeller).collect()

@@ -56,11 +56,21 @@ def test_a_language_with_few_rows_keeps_its_sequences(spark, monkeypatch):
     assert model.languages == ["aa", "bb"] and model.predict(sample("bb", rng).encode())[0] == "bb"
 
 
+def test_a_language_with_many_rows_of_few_texts_is_learned(spark):
+    rng = random.Random(6)
+    few = [sample("bb", rng) for _ in range(3)]
+    rows = [(i, few[i % 3], "bb") for i in range(9000)] + [(i, sample("aa", rng), "aa") for i in range(300)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    for sample_rows in (3, 50):
+        assert li.train(frame, sample_rows=sample_rows).languages == ["aa", "bb"]
+
+
 def test_odd_texts_and_no_labels(spark):
     docs = spark.createDataFrame(list(enumerate(odd_texts())), "doc_id long, text string")
     found = {r.doc_id: r for r in li.identify_language(docs, li.train(labelled(spark))).collect()}
     assert len(found) == len(odd_texts())
     assert {i for i, r in found.items() if r.lang_pred == "und"} == {0, 1, 2, 8}
     empty = li.train(labelled(spark).limit(0))
-    assert {r.lang_pred for r in li.identify_language(docs, empty).collect()} == {"und"}
+    unlearned = {r.doc_id: r.lang_pred for r in li.identify_language(docs, empty).collect()}
+    assert unlearned == {i: "und" if i in (0, 1, 2, 8) else None for i in range(len(odd_texts()))}
     assert li.identify_language(docs.limit(0), empty).count() == 0
