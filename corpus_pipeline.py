@@ -4,42 +4,55 @@
 the step before kept and the folder of the input tables, and returns the
 documents that it keeps; ``run`` writes every step's result as Parquet in the
 shared checkpoint folder and hands the reread table to the next. All steps but
-the last return the columns of ``documents``. Rows without an id are never
-removed, and an empty table passes through all steps.
+the last return the columns of ``documents``. Documents are judged by their
+texts, whether ids are missing, repeated or shared, and an empty table passes
+through all steps.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emporium.llm import decontamination, jobs, language_id, mixing, sharding, simhash_dedup
 from emporium.operators.ranking import ensure_checkpoint_dir
 
 
+def _by_text(docs: DataFrame) -> DataFrame:
+    """``docs`` with a hash of the text to decide by. Ids may repeat, and texts
+    that share one must not share their fate."""
+    return docs.withColumn("_text", F.xxhash64("text"))
+
+
 def _without(docs: DataFrame, removed: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose id is in the one column of ``removed``."""
-    gone = removed.toDF("_removed")
-    return docs.join(gone, docs["doc_id"] == gone["_removed"], "left_anti")
+    """``docs`` without the rows whose text hash is in the one column of ``removed``."""
+    gone = removed.toDF("_gone").distinct()
+    return _by_text(docs).join(gone, F.col("_text") == F.col("_gone"), "left_anti").select(*docs.columns)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents whose text is in no language: null, empty, or without letters."""
-    found = language_id.identify_language(docs, language_id.train(docs))
+    """Drop the documents whose text is in no language: null, empty, or without
+    letters. Without any label no language can be told, and texts with letters stay."""
+    found = language_id.identify_language(_by_text(docs), language_id.train(docs), id_col="_text")
     return _without(docs, found.where(F.col("lang_pred") == language_id.UNDETERMINED).select("doc_id"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    groups = simhash_dedup.simhash_groups(docs, jobs.SIMHASH_SHINGLE_WORDS)
-    return _without(docs, groups.where("doc_id <> component_id").select("doc_id"))
+    """Keep one document of each near-duplicate group, the one with the smallest
+    id; of rows that repeat it, one stays."""
+    marked = _by_text(docs)
+    groups = simhash_dedup.simhash_groups(marked, jobs.SIMHASH_SHINGLE_WORDS, id_col="_text")
+    group_of = groups.select(F.col("doc_id").alias("_member"), F.col("component_id").alias("_group")).distinct()
+    first = F.row_number().over(Window.partitionBy("_group").orderBy(F.col("doc_id").asc_nulls_last(), "text"))
+    grouped = marked.join(group_of, F.col("_text") == F.col("_member"))
+    return grouped.withColumn("_place", first).where("_place = 1").select(*docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a passage of a benchmark item."""
-    found = decontamination.benchmark_overlap(docs, jobs.read_table(spark, sf_dir, "benchmark"))
+    found = decontamination.benchmark_overlap(_by_text(docs), jobs.read_table(spark, sf_dir, "benchmark"), id_col="_text")
     return _without(docs, found.where("n_hit > 0").select("doc_id"))
 
 
