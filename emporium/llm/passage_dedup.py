@@ -13,20 +13,21 @@ size and loses no link. Each pair's exact Jaccard similarity is verified, equal
 texts are one node with any number of places, and connected components cluster
 what is to be removed.
 
-A shared passage reaches beyond its paragraphs. So around each repeated one, the
-paragraphs from every word on are compared too, and together they cover all
-words that two documents share there. Stretches on both sides of edited words are
-one passage if, taken together, they are similar enough to what the other
-document holds in their place.
+A shared passage reaches beyond its paragraphs. Repeated paragraphs that follow
+each other in two documents alike make one stretch, and only at the two ends of
+a stretch are the words around it fetched and compared: it reaches as far as
+both documents agree, and beyond an edited word if the whole stays similar
+enough. So do stretches on both sides of edited words become one passage.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emporium.llm.arrow import texts
@@ -38,8 +39,12 @@ from emporium.operators.ranking import materialized
 SHINGLE_WORDS, LEAST_SIMILARITY = 5, 0.8
 #: Words of a paragraph, and of the shortest copied passage that is found for certain.
 PARAGRAPH_WORDS, PASSAGE_WORDS = 20, 30
-#: Words on both sides of a repeated paragraph that are compared too: far enough to pass an edited word.
+#: Anchors stand at most so many words apart.
+APART = PASSAGE_WORDS - PARAGRAPH_WORDS + 1
+#: Words around a stretch that are compared: far enough to pass an edited word and reach the end of a short passage.
 REACH = 40
+#: Shingles that a passage needs for each edited word, which changes up to five of them.
+PER_EDIT = math.ceil(SHINGLE_WORDS * (1 + LEAST_SIMILARITY) / (1 - LEAST_SIMILARITY) - 1e-9)
 #: Bands of two MinHash values each. At a similarity of 0.8 one paragraph is
 #: brought together with a chance of 87 %, and a passage holds several.
 BANDS = 2
@@ -49,8 +54,8 @@ CROWD = 12
 #: The bitmap of repeated bands has 2 to this power bits; a full one lets more paragraphs through.
 BITMAP_POWER = 25
 
-#: The same for the texts of repeated paragraphs; each one let through by chance has its surroundings compared.
-TEXTS_POWER = 27
+#: The same for the ends of stretches; each place let through by chance has its surroundings stored.
+ENDS_POWER = 27
 
 #: Paragraphs that are signed at a time, and those of the text that reaches this number.
 GROUP_PARAGRAPHS = 20_000
@@ -63,7 +68,7 @@ def _anchors(shingles: np.ndarray) -> np.ndarray:
     n = len(shingles) - (PARAGRAPH_WORDS - SHINGLE_WORDS)
     if n <= 0:
         return np.zeros(0, np.int64)
-    width = min(n, PASSAGE_WORDS - PARAGRAPH_WORDS + 1)
+    width = min(n, APART)
     found = []
     for at in range(0, n - width + 1, 1 << 16):
         part = shingles[at : min(at + (1 << 16) + width - 1, n)]
@@ -118,63 +123,106 @@ def _numbered(shingles: np.ndarray) -> np.ndarray:
 
 
 def _band_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many texts hold each band key. Paragraphs overlap and so share keys with
+    their neighbours; that makes none of them repeated."""
     hasher = WordHasher()
     for batch in batches:
-        found = ((_paragraphs(hasher.words((t or b"").lower())[2])[1],) for t in texts(batch.column(0)))
-        for (own,) in _in_groups(found):
-            token, n = np.unique(_keys(own), return_counts=True)
+        held = (_paragraphs(hasher.words((t or b"").lower())[2])[1] for t in texts(batch.column(0)))
+        for own, text in _in_groups((own, np.full(len(own), k, np.uint64)) for k, own in enumerate(held)):
+            keys = _keys(own)
+            _, once = np.unique(keys ^ (text[:, None] + np.uint64(1)) * _MULTIPLIERS[2], return_index=True)
+            token, n = np.unique(keys.ravel()[once], return_counts=True)
             yield pa.record_batch([pa.array(token.view(np.int64)), pa.array(n.astype(np.int64))], names=["token", "n"])
 
 
-_PLACES = "doc_id long, text_hash long, key0 long, key1 long, shingles array<int>"
-#: A place beyond every text.
-_UNKNOWN = 1 << 60
-_AROUND = "doc_id long, first_word long, begin long, end long, text_hash long"
+_PLACES = "doc_id long, at long, place long, text_hash long, key0 long, key1 long, shingles array<int>"
+#: Of one side of a paragraph: the words from its outermost one on, and where a passage begins or ends that takes in none, one, two ... of them.
+_SURROUNDINGS = "place long, is_head boolean, words binary, offsets binary"
+
+
+def _place(doc: int, at: np.ndarray) -> np.ndarray:
+    """A hash that stands for the paragraph of a document from a word on."""
+    h = (at.astype(np.uint64) + np.uint64(doc * int(_MULTIPLIERS[0]) & (1 << 64) - 1)) * _MULTIPLIERS[1]
+    h = (h ^ (h >> np.uint64(32))) * _MULTIPLIERS[3]
+    return h ^ (h >> np.uint64(29))
 
 
 def _signed(batch: pa.RecordBatch, hasher: WordHasher) -> Iterator[tuple]:
-    """Document, text hash and shingle hashes of each text's paragraphs."""
+    """Document, first word, place, text hash and shingle hashes of each text's paragraphs."""
     for doc, data in zip(batch.column(0).to_pylist(), texts(batch.column(1))):
         shingles = shingle_hashes(hasher.words((data or b"").lower())[2], SHINGLE_WORDS)
         starts = _anchors(shingles)
         if len(starts):
             own = shingles[starts[:, None] + np.arange(PARAGRAPH_WORDS - SHINGLE_WORDS + 1)]
-            yield np.full(len(starts), doc or 0, np.int64), np.full(len(starts), doc is None), _text_hashes(shingles)[starts], own
+            yield np.full(len(starts), doc), starts, _place(doc, starts), _text_hashes(shingles)[starts], own
 
 
-def _surroundings(batch: pa.RecordBatch, hasher: WordHasher, repeated: np.ndarray) -> Iterator[tuple]:
-    """Document, first word, begin, end and text hash of the paragraphs from every word near a repeated one."""
-    for doc, data in zip(batch.column(0).to_pylist(), texts(batch.column(1))):
-        data = (data or b"").lower()
+def _surroundings(docs: DataFrame, ends: np.ndarray) -> DataFrame:
+    """The words around the paragraphs whose place the bitmap lets through."""
+    shared = docs.sparkSession.sparkContext.broadcast(ends)
+
+    def around(doc: int, data: bytes, hasher: WordHasher) -> Iterator[tuple]:
         begins, ends, hashes = hasher.words(data)
-        shingles = shingle_hashes(hashes, SHINGLE_WORDS)
-        starts = _anchors(shingles)
-        if not len(starts):
-            continue
-        whole = _text_hashes(shingles)
-        starts = starts[passing(repeated, whole[starts])]
-        if len(starts):
-            turns = np.zeros(len(whole) + 1, np.int64)
-            np.add.at(turns, np.maximum(starts - REACH, 0), 1)
-            np.add.at(turns, np.minimum(starts + REACH + 1, len(whole)), -1)
-            near = np.flatnonzero(np.cumsum(turns[:-1]))
-            # Offsets in characters: bytes that do not continue a character.
-            chars = np.concatenate(([0], np.cumsum((np.frombuffer(data, np.uint8) & 0xC0) != 0x80)))
-            docs = np.full(len(near), doc or 0, np.int64), np.full(len(near), doc is None)
-            yield *docs, near, chars[begins[near]], chars[ends[near + PARAGRAPH_WORDS - 1]], whole[near].view(np.int64)
-
-
-def _around(docs: DataFrame, repeated: np.ndarray) -> DataFrame:
-    """The paragraphs from every word near one whose text hash the bitmap lets through."""
-    shared = docs.sparkSession.sparkContext.broadcast(repeated)
+        starts = _anchors(shingle_hashes(hashes, SHINGLE_WORDS))
+        places = _place(doc, starts)
+        found = passing(shared.value, places) if len(starts) else starts
+        if not len(found):
+            return
+        # Offsets in characters: bytes that do not continue a character.
+        chars = np.concatenate(([0], np.cumsum((np.frombuffer(data, np.uint8) & 0xC0) != 0x80))).astype(np.int32)
+        short, begins, ends = (hashes >> np.uint64(48)).astype(np.uint16), chars[begins], chars[ends]
+        for at, place in zip(starts[found].tolist(), places[found].view(np.int64).tolist()):
+            first, last = max(0, at - REACH), at + PARAGRAPH_WORDS
+            yield place, True, short[first : at + 1][::-1].tobytes(), begins[first : at + 2][::-1].tobytes()
+            yield place, False, short[last - 1 : last + REACH].tobytes(), ends[last - 2 : last + REACH].tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
+        names, types = [c.split()[0] for c in _SURROUNDINGS.split(", ")], [pa.int64(), pa.bool_(), pa.binary(), pa.binary()]
         for batch in batches:
-            for doc, no_doc, *rest in _in_groups(_surroundings(batch, hasher, shared.value)):
-                yield pa.record_batch([pa.array(doc, mask=no_doc), *map(pa.array, rest)], names=[c.split()[0] for c in _AROUND.split(", ")])
-
-    return docs.mapInArrow(run, _AROUND)
+            for doc, data in zip(batch.column(0).to_pylist(), texts(batch.column(1))):
+                rows = list(around(doc, (data or b"").lower(), hasher))
+                if rows:
+                    yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
+
+    return docs.mapInArrow(run, _SURROUNDINGS)
+
+
+def _shared_words(own: list[bytes], first: list[bytes], lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """How many words two documents share on one side of stretches of ``lengths``
+    words: without any edit, with edited words between, and the number of these."""
+    width = REACH + 1
+    a, b = (np.frombuffer(b"".join(w.ljust(2 * width, b"\0") for w in side), np.uint16).reshape(-1, width) for side in (own, first))
+    held = np.minimum([len(w) // 2 for w in own], [len(w) // 2 for w in first])
+    agree = (a == b) & (np.arange(width) < held[:, None])
+    exact = np.where(agree.all(1), width, np.argmin(agree, 1))
+    edits = np.cumsum(~agree, 1)
+    # Behind an edited word a whole shingle must agree again.
+    again = np.zeros(agree.shape, bool)
+    again[:, SHINGLE_WORDS - 1 :] = np.lib.stride_tricks.sliding_window_view(agree, SHINGLE_WORDS, 1).all(2)
+    whole = lengths[:, None] + np.arange(width) - (SHINGLE_WORDS - 1)
+    reached = np.where(again & (whole >= PER_EDIT * edits), np.arange(1, width + 1), 0).max(1)
+    reached = np.maximum(reached, exact)
+    return exact, reached, np.where(reached > exact, edits[np.arange(len(edits)), reached - 1], 0)
+
+
+_SIDES = (
+    "doc_id long, first_doc_id long, run long, shift long, is_head boolean, agrees boolean, edits long, exact_word long, exact_offset long, exact_first long, "
+    "word long, offset long, first_offset long"
+)
+
+
+def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        given = {name: batch.column(name) for name in batch.schema.names}
+        head, at = given["is_head"].to_numpy(zero_copy_only=False), given["at"].to_numpy()
+        exact, reached, edits = _shared_words(given["own_words"].to_pylist(), given["first_words"].to_pylist(), given["length"].to_numpy())
+        columns = [given[c] for c in ("doc_id", "first_doc_id", "run", "shift", "is_head")] + [pa.array(exact > 0), pa.array(edits.astype(np.int64))]
+        for n in (exact, reached):
+            columns.append(pa.array(np.where(head, at + 1 - n, at + PARAGRAPH_WORDS - 1 + n)))
+            for side in ("own_offsets", "first_offsets"):
+                columns.append(pa.array([int.from_bytes(o[4 * k : 4 * k + 4], "little") for o, k in zip(given[side].to_pylist(), n.tolist())], pa.int64()))
+        yield pa.record_batch(columns, names=[c.split()[0] for c in _SIDES.split(", ")])
 
 
 def _places(docs: DataFrame, repeated: np.ndarray) -> DataFrame:
@@ -188,12 +236,14 @@ def _places(docs: DataFrame, repeated: np.ndarray) -> DataFrame:
             for columns in _in_groups(_signed(batch, hasher)):
                 keys = _keys(columns[-1])
                 kept = np.unique(passing(shared.value, keys.ravel()) // BANDS)
-                doc, no_doc, whole, own = (c[kept] for c in columns)
+                doc, at, place, whole, own = (c[kept] for c in columns)
                 # Copies of a paragraph in one batch share its signature: the first carries it.
                 again = np.array([h in signed or signed.add(h) is not None for h in whole.tolist()], bool)
                 offsets = np.concatenate(([0], np.cumsum(~again * own.shape[1]))).astype(np.int32)
                 arrays = [
-                    pa.array(doc, mask=no_doc),
+                    pa.array(doc),
+                    pa.array(at),
+                    pa.array(place.view(np.int64)),
                     pa.array(whole.view(np.int64)),
                     *(pa.array(np.ascontiguousarray(k).view(np.int64), mask=again) for k in keys[kept].T),
                     pa.ListArray.from_arrays(pa.array(offsets, mask=np.append(again, False)), pa.array(_numbered(own[~again]).ravel())),
@@ -244,67 +294,131 @@ def _similar(distinct: DataFrame, signed: DataFrame) -> DataFrame:
     )
 
 
+def _stretches(places: DataFrame, named: DataFrame) -> DataFrame:
+    """Runs of repeated paragraphs that follow each other alike in a document and
+    in the first one that holds them: ``head`` and ``tail`` are their outermost ones."""
+    # A paragraph that is only similar differs in an outermost word: next to a copied one it tells nothing new.
+    beside = Window.partitionBy("doc_id").orderBy("at").rangeBetween(-PARAGRAPH_WORDS, PARAGRAPH_WORDS)
+    repeated = places.join(named, "text_hash").where(F.col("doc_id") != F.col("first.doc_id"))
+    copied = repeated.withColumn("beside", F.max("exact").over(beside)).where("exact or not beside").select(
+        "doc_id", F.col("first.doc_id").alias("first_doc_id"), (F.col("first.at") - F.col("at")).alias("shift"),
+        F.struct("at", "place", F.col("first.place").alias("first_place")).alias("own"),
+    )
+    order = Window.partitionBy("doc_id", "first_doc_id").orderBy("own")
+    goes_on = (F.col("own.at") - F.lag("own.at").over(order) <= APART) & (F.col("shift") == F.lag("shift").over(order))
+    numbered = copied.withColumn("run", F.sum((~F.coalesce(goes_on, F.lit(False))).cast("int")).over(order))
+    return numbered.groupBy("doc_id", "first_doc_id", "run").agg(F.min("own").alias("head"), F.max("own").alias("tail"), F.min("shift").alias("shift"))
+
+
+def _extended(stretches: DataFrame, around: DataFrame) -> DataFrame:
+    """The stretches with as many words on both sides as the two documents share.
+
+    ``first_word``, ``last_word``, ``begin`` and ``end`` tell where one lies in
+    its document, those after ``first_`` where in the first one."""
+    length = F.col("tail.at") - F.col("head.at") + PARAGRAPH_WORDS
+    ends = stretches.select("doc_id", "first_doc_id", "run", "shift", length.alias("length"), F.inline(F.array(
+        F.struct(F.lit(True).alias("is_head"), "head.*"), F.struct(F.lit(False).alias("is_head"), "tail.*")
+    )))
+    own = around.toDF("place", "is_head", "own_words", "own_offsets")
+    first = around.toDF("first_place", "is_head", "first_words", "first_offsets")
+    sides = ends.join(own, ["place", "is_head"]).join(first, ["first_place", "is_head"]).mapInArrow(_compare, _SIDES)
+
+    def of(is_head: bool) -> Column:
+        return F.max(F.when(F.col("is_head") == is_head, F.struct(
+            "agrees", "edits", F.struct(F.col("exact_word").alias("word"), F.col("exact_offset").alias("offset"), F.col("exact_first").alias("first_offset")).alias("exact"),
+            F.struct("word", "offset", "first_offset").alias("edited"),
+        )))
+
+    both = sides.groupBy("doc_id", "first_doc_id", "run", "shift").agg(of(True).alias("head"), of(False).alias("tail"))
+    # A similar paragraph may stand a word further on in the first document. Then no outermost word agrees, and the
+    # paragraphs beside it tell where the passage lies.
+    both = both.where("head.agrees or tail.agrees")
+    # Edits on both sides may together be too many: then one side ends before its first.
+    whole = F.col("tail.edited.word") - F.col("head.edited.word") - (SHINGLE_WORDS - 1)
+    too_many = whole < PER_EDIT * (F.col("head.edits") + F.col("tail.edits"))
+    return both.withColumns({"head": F.col("head.edited"), "tail": F.when(too_many, F.col("tail.exact")).otherwise(F.col("tail.edited"))}).select(
+        "doc_id", "first_doc_id", "shift", F.col("head.word").alias("first_word"), F.col("tail.*"),
+        F.col("head.offset").alias("begin"), F.col("head.first_offset").alias("first_begin"),
+    ).toDF("doc_id", "first_doc_id", "shift", "first_word", "last_word", "end", "first_end", "begin", "first_begin")
+
+
+def _joined(stretches: DataFrame) -> DataFrame:
+    """Stretches of the same two documents made one where only edited words lie between them."""
+    order = Window.partitionBy("doc_id", "first_doc_id").orderBy("first_word", "last_word")
+    before = {c: F.lag(c).over(order) for c in ("first_word", "last_word", "shift")}
+    n_edited, n_moved = F.col("first_word") - before["last_word"], F.col("shift") - before["shift"]
+    lost = SHINGLE_WORDS - 1
+    common = F.col("last_word") - F.col("first_word") + before["last_word"] - before["first_word"] - 2 * lost
+    every = 2 * (F.col("last_word") - before["first_word"] - lost) + n_moved - common
+    similar = (n_edited >= 0) & (n_edited + n_moved >= 0) & (common >= LEAST_SIMILARITY * every)
+    goes_on = F.coalesce(similar | (n_edited <= 0), F.lit(False))
+    return stretches.withColumn("passage", F.sum((~goes_on).cast("int")).over(order)).groupBy("doc_id", "first_doc_id", "passage").agg(
+        *[F.min(c).alias(c) for c in ("first_word", "begin", "first_begin")], *[F.max(c).alias(c) for c in ("last_word", "end", "first_end")],
+        F.min(F.col("first_word") + F.col("shift")).alias("first_first_word"), F.max(F.col("last_word") + F.col("shift")).alias("first_last_word"),
+    )
+
+
+def _outer(passages: DataFrame) -> DataFrame:
+    """Passages without those that lie inside another one of their document.
+
+    Near its ends a copied passage can have anchors that its first document
+    lacks, and so a later first document for the same words."""
+    order = Window.partitionBy("doc_id").orderBy("begin", F.desc("end"), "first_doc_id").rowsBetween(Window.unboundedPreceding, -1)
+    return passages.withColumn("covered", F.max("end").over(order)).where("covered is null or end > covered").drop("covered")
+
+
+def _kept(passages: DataFrame) -> DataFrame:
+    """What other documents share with their first one, as passages of that one; overlapping ones are one."""
+    pieces = passages.groupBy(F.col("first_doc_id").alias("doc_id"), F.col("first_first_word").alias("first_word")).agg(
+        F.max("first_last_word").alias("last_word"), F.min("first_begin").alias("begin"), F.max("first_end").alias("end")
+    )
+    order = Window.partitionBy("doc_id").orderBy("first_word")
+    reached = F.max("last_word").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    starts_anew = (F.col("first_word") > F.coalesce(reached, F.lit(-1))).cast("int")
+    return pieces.withColumn("reached", starts_anew).withColumn("passage", F.sum("reached").over(order)).groupBy("doc_id", "passage").agg(
+        F.min("begin").alias("begin"), F.max("end").alias("end"), (F.max("last_word") - F.min("first_word")).alias("n_words")
+    )
+
+
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per passage of a document that other documents hold too.
 
     ``begin`` and ``end`` are character offsets, ``n_words`` the passage's
     length, ``first_doc_id`` the smallest id among the documents of its
-    cluster and ``kept`` whether this is that document. Adjoining paragraphs
-    with the same ``first_doc_id`` make one passage, so passages with different
-    ones can overlap, and without those that are not ``kept`` each text is
-    still held once. Null, empty and short texts hold no passage. Rows of one id are one document; extra columns
-    are ignored."""
-    narrow = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    cluster and ``kept`` whether this is that document. Passages with different
+    first documents can overlap, and without those that are not ``kept`` each
+    text is still held once.
+
+    Null, empty and short texts hold no passage. Rows of one id are one
+    document, and rows without an id are left alone: nothing of them is
+    reported, and nothing counts as repeated because of them. Extra columns are
+    ignored."""
+    narrow = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).where("doc_id is not null")
     counts = narrow.select("text").mapInArrow(_band_keys, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
     places = stored(_places(narrow, token_bitmap(counts.where("n > 1"), BITMAP_POWER)))
     distinct = stored(
         places.groupBy("text_hash").agg(
-            *(F.first(c, ignorenulls=True).alias(c) for c in ("key0", "key1")), F.min("doc_id").alias("low"), F.max("doc_id").alias("high")
+            *(F.first(c, ignorenulls=True).alias(c) for c in ("key0", "key1")),
+            F.min(F.struct("doc_id", "at", "place")).alias("low"), F.max("doc_id").alias("high"),
         )
     )
     signed = places.where("shingles is not null").select("text_hash", "shingles")
     groups = connected_components(_similar(distinct, signed), "a", "b")
-    rooted = materialized(
-        distinct.join(groups, F.col("text_hash") == F.col("node"), "left")
-        .select("text_hash", "low", "high", F.coalesce("component", "text_hash").alias("root"))
-    )
-    shared = materialized(rooted.groupBy("root").agg(F.min("low").alias("first_doc_id"), F.max("high").alias("high")).where("first_doc_id < high"))
-    named = materialized(rooted.join(shared.select("root", "first_doc_id"), "root").select("text_hash", "first_doc_id"))
-    around = stored(_around(narrow, token_bitmap(named.select(F.col("text_hash").alias("token")), TEXTS_POWER)))
-    copied = around.groupBy("text_hash").agg(F.min(F.struct("doc_id", "first_word")).alias("first"), F.max("doc_id").alias("high"), F.min("doc_id").alias("low"))
-    copied = copied.where("low < high").select("text_hash", F.struct(F.col("low").alias("doc_id"), F.col("first.first_word").alias("at")).alias("first"), F.lit(True).alias("exact"))
-    # Where a similar paragraph stands in its first document is not known.
-    similar = named.select("text_hash", F.struct(F.col("first_doc_id").alias("doc_id"), F.lit(_UNKNOWN).alias("at")).alias("first"), F.lit(False).alias("exact"))
-    keepers = materialized(copied.union(similar).groupBy("text_hash").agg(F.min("first").alias("first"), F.max("exact").alias("exact")))
-    # A paragraph that is only similar differs in an outermost word: next to a copied one it would add just that.
-    beside = Window.partitionBy("doc_id").orderBy("first_word").rangeBetween(-PARAGRAPH_WORDS, PARAGRAPH_WORDS)
-    found = around.join(keepers, "text_hash").withColumn("beside", F.max("exact").over(beside)).where("exact or not beside").select(
-        "doc_id", "first_word", "begin", "end", F.col("first.doc_id").alias("first_doc_id"), (F.col("first.at") - F.col("first_word")).alias("shift")
+    rooted = distinct.join(groups, F.col("text_hash") == F.col("node"), "left").select(
+        "text_hash", "low", "high", F.coalesce("component", "text_hash").alias("root")
     )
-    order = Window.partitionBy("doc_id", "first_doc_id").orderBy("first_word", "end")
-    starts_anew = F.col("first_word") > F.coalesce(F.lag("first_word").over(order) + PARAGRAPH_WORDS, F.lit(-1))
-    stretches = (
-        found.withColumn("passage", F.sum(starts_anew.cast("int")).over(order))
-        .groupBy("doc_id", "first_doc_id", "passage")
-        .agg(
-            F.min("begin").alias("begin"),
-            F.max("end").alias("end"),
-            F.min("first_word").alias("first_word"),
-            (F.max("first_word") + PARAGRAPH_WORDS).alias("last_word"),
-            F.min_by("shift", "first_word").alias("shift"),
-            F.max_by("shift", "first_word").alias("last_shift"),
-        )
+    shared = rooted.groupBy("root").agg(F.min("low").alias("first"), F.max("high").alias("high")).where("first.doc_id < high")
+    # A paragraph that the first document holds itself stands where it does there, not where a similar one does.
+    exact = F.col("low.doc_id") == F.col("first.doc_id")
+    named = rooted.join(shared.select("root", "first"), "root").select(
+        "text_hash", F.when(exact, F.col("low")).otherwise(F.col("first")).alias("first"), exact.alias("exact")
     )
-    order = Window.partitionBy("doc_id", "first_doc_id").orderBy("first_word", "end")
-    before = {c: F.lag(c).over(order) for c in ("first_word", "last_word", "last_shift")}
-    n_edited, n_moved = F.col("first_word") - before["last_word"], F.col("shift") - before["last_shift"]
-    lost = SHINGLE_WORDS - 1
-    common = F.col("last_word") - F.col("first_word") + before["last_word"] - before["first_word"] - 2 * lost
-    every = 2 * (F.col("last_word") - before["first_word"] - lost) + n_moved - common
-    goes_on = (n_edited >= 0) & (n_edited + n_moved >= 0) & (common >= LEAST_SIMILARITY * every)
-    return (
-        stretches.withColumn("passage", F.sum((~F.coalesce(goes_on, F.lit(False))).cast("int")).over(order))
-        .groupBy("doc_id", "first_doc_id", "passage")
-        .agg(F.min("begin").alias("begin"), F.max("end").alias("end"), (F.max("last_word") - F.min("first_word")).alias("n_words"))
-        .select("doc_id", "begin", "end", "n_words", "first_doc_id", (F.col("doc_id") == F.col("first_doc_id")).alias("kept"))
+    stretches = stored(_stretches(places.select("doc_id", "at", "place", "text_hash"), named))
+    outermost = F.array("head.place", "head.first_place", "tail.place", "tail.first_place")
+    ends = token_bitmap(stretches.select(F.explode(outermost).alias("token")), ENDS_POWER)
+    passages = stored(_outer(_joined(_extended(stretches, stored(_surroundings(narrow, ends))))))
+    others = passages.select(
+        "doc_id", "begin", "end", (F.col("last_word") - F.col("first_word")).alias("n_words"), "first_doc_id", F.lit(False).alias("kept")
     )
+    kept = _kept(passages).select("doc_id", "begin", "end", "n_words", F.col("doc_id").alias("first_doc_id"), F.lit(True).alias("kept"))
+    return others.union(kept)

@@ -97,5 +97,13 @@ def test_repeated_shingles_are_numbered():
     assert set(found[0].tolist()) == set(pd_._numbered(np.array([[5, 5, 3, 5]], np.uint64) << np.uint64(32))[0].tolist())
 
 
+def test_rows_without_an_id_are_left_alone(spark):
+    passage = " ".join(words(random.Random(2), 80))
+    rows = [(None, passage), (None, passage), (4, passage), (None, None)]
+    assert pd_.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).count() == 0
+    found = pd_.repeated_passages(spark.createDataFrame([*rows, (9, passage), (9, passage)], "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.begin, r.end, r.kept) for r in found) == [(4, 0, len(passage), True), (9, 0, len(passage), False)]
+
+
 def test_empty_table(spark):
     assert pd_.repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
