@@ -294,20 +294,32 @@ def _similar(distinct: DataFrame, signed: DataFrame) -> DataFrame:
     )
 
 
+def _outer(rows: DataFrame, begin: Column, end: Column) -> DataFrame:
+    """Stretches or passages without those that lie inside another one of their document.
+
+    Near its ends a copied passage can have anchors that its first document
+    lacks, and so a later first document for the same words."""
+    order = Window.partitionBy("doc_id").orderBy(begin, end.desc(), "first_doc_id").rowsBetween(Window.unboundedPreceding, -1)
+    return rows.withColumn("covered", F.max(end).over(order)).where(F.col("covered").isNull() | (end > F.col("covered"))).drop("covered")
+
+
 def _stretches(places: DataFrame, named: DataFrame) -> DataFrame:
-    """Runs of repeated paragraphs that follow each other alike in a document and
-    in the first one that holds them: ``head`` and ``tail`` are their outermost ones."""
+    """Runs of repeated paragraphs that adjoin or overlap in a document and all
+    stand in one first document: ``head`` and ``tail`` are the outermost ones.
+
+    In a text that repeats itself their order can differ in the first document."""
     # A paragraph that is only similar differs in an outermost word: next to a copied one it tells nothing new.
     beside = Window.partitionBy("doc_id").orderBy("at").rangeBetween(-PARAGRAPH_WORDS, PARAGRAPH_WORDS)
     repeated = places.join(named, "text_hash").where(F.col("doc_id") != F.col("first.doc_id"))
     copied = repeated.withColumn("beside", F.max("exact").over(beside)).where("exact or not beside").select(
-        "doc_id", F.col("first.doc_id").alias("first_doc_id"), (F.col("first.at") - F.col("at")).alias("shift"),
-        F.struct("at", "place", F.col("first.place").alias("first_place")).alias("own"),
+        "doc_id", F.col("first.doc_id").alias("first_doc_id"),
+        F.struct("at", "place", F.col("first.place").alias("first_place"), (F.col("first.at") - F.col("at")).alias("shift")).alias("own"),
     )
     order = Window.partitionBy("doc_id", "first_doc_id").orderBy("own")
-    goes_on = (F.col("own.at") - F.lag("own.at").over(order) <= APART) & (F.col("shift") == F.lag("shift").over(order))
-    numbered = copied.withColumn("run", F.sum((~F.coalesce(goes_on, F.lit(False))).cast("int")).over(order))
-    return numbered.groupBy("doc_id", "first_doc_id", "run").agg(F.min("own").alias("head"), F.max("own").alias("tail"), F.min("shift").alias("shift"))
+    goes_on = F.coalesce(F.col("own.at") - F.lag("own.at").over(order) <= PARAGRAPH_WORDS, F.lit(False))
+    numbered = copied.withColumn("run", F.sum((~goes_on).cast("int")).over(order))
+    runs = numbered.groupBy("doc_id", "first_doc_id", "run").agg(F.min("own").alias("head"), F.max("own").alias("tail"))
+    return _outer(runs, F.col("head.at"), F.col("tail.at"))
 
 
 def _extended(stretches: DataFrame, around: DataFrame) -> DataFrame:
@@ -316,7 +328,7 @@ def _extended(stretches: DataFrame, around: DataFrame) -> DataFrame:
     ``first_word``, ``last_word``, ``begin`` and ``end`` tell where one lies in
     its document, those after ``first_`` where in the first one."""
     length = F.col("tail.at") - F.col("head.at") + PARAGRAPH_WORDS
-    ends = stretches.select("doc_id", "first_doc_id", "run", "shift", length.alias("length"), F.inline(F.array(
+    ends = stretches.select("doc_id", "first_doc_id", "run", length.alias("length"), F.inline(F.array(
         F.struct(F.lit(True).alias("is_head"), "head.*"), F.struct(F.lit(False).alias("is_head"), "tail.*")
     )))
     own = around.toDF("place", "is_head", "own_words", "own_offsets")
@@ -325,48 +337,43 @@ def _extended(stretches: DataFrame, around: DataFrame) -> DataFrame:
 
     def of(is_head: bool) -> Column:
         return F.max(F.when(F.col("is_head") == is_head, F.struct(
-            "agrees", "edits", F.struct(F.col("exact_word").alias("word"), F.col("exact_offset").alias("offset"), F.col("exact_first").alias("first_offset")).alias("exact"),
+            "agrees", "edits", "shift", F.struct(F.col("exact_word").alias("word"), F.col("exact_offset").alias("offset"), F.col("exact_first").alias("first_offset")).alias("exact"),
             F.struct("word", "offset", "first_offset").alias("edited"),
         )))
 
-    both = sides.groupBy("doc_id", "first_doc_id", "run", "shift").agg(of(True).alias("head"), of(False).alias("tail"))
+    both = sides.groupBy("doc_id", "first_doc_id", "run").agg(of(True).alias("head"), of(False).alias("tail"))
     # A similar paragraph may stand a word further on in the first document. Then no outermost word agrees, and the
     # paragraphs beside it tell where the passage lies.
     both = both.where("head.agrees or tail.agrees")
     # Edits on both sides may together be too many: then one side ends before its first.
     whole = F.col("tail.edited.word") - F.col("head.edited.word") - (SHINGLE_WORDS - 1)
     too_many = whole < PER_EDIT * (F.col("head.edits") + F.col("tail.edits"))
-    return both.withColumns({"head": F.col("head.edited"), "tail": F.when(too_many, F.col("tail.exact")).otherwise(F.col("tail.edited"))}).select(
-        "doc_id", "first_doc_id", "shift", F.col("head.word").alias("first_word"), F.col("tail.*"),
-        F.col("head.offset").alias("begin"), F.col("head.first_offset").alias("first_begin"),
-    ).toDF("doc_id", "first_doc_id", "shift", "first_word", "last_word", "end", "first_end", "begin", "first_begin")
+    tail = F.when(too_many, F.col("tail.exact")).otherwise(F.col("tail.edited"))
+    return both.withColumn("end", tail).select(
+        "doc_id", "first_doc_id", F.col("head.shift").alias("shift"), F.col("tail.shift").alias("last_shift"),
+        F.col("head.edited.word").alias("first_word"), F.col("end.word").alias("last_word"), F.col("head.edited.offset").alias("begin"),
+        F.col("end.offset").alias("end"), F.col("head.edited.first_offset").alias("first_begin"), F.col("end.first_offset").alias("first_end"),
+    )
 
 
 def _joined(stretches: DataFrame) -> DataFrame:
     """Stretches of the same two documents made one where only edited words lie between them."""
     order = Window.partitionBy("doc_id", "first_doc_id").orderBy("first_word", "last_word")
-    before = {c: F.lag(c).over(order) for c in ("first_word", "last_word", "shift")}
-    n_edited, n_moved = F.col("first_word") - before["last_word"], F.col("shift") - before["shift"]
+    before = {c: F.lag(c).over(order) for c in ("first_word", "last_word", "last_shift")}
+    n_edited, n_moved = F.col("first_word") - before["last_word"], F.col("shift") - before["last_shift"]
     lost = SHINGLE_WORDS - 1
     common = F.col("last_word") - F.col("first_word") + before["last_word"] - before["first_word"] - 2 * lost
     every = 2 * (F.col("last_word") - before["first_word"] - lost) + n_moved - common
     similar = (n_edited >= 0) & (n_edited + n_moved >= 0) & (common >= LEAST_SIMILARITY * every)
+    first, last = F.col("first_word") + F.col("shift"), F.col("last_word") + F.col("last_shift")
     goes_on = F.coalesce(similar | (n_edited <= 0), F.lit(False))
     return stretches.withColumn("passage", F.sum((~goes_on).cast("int")).over(order)).groupBy("doc_id", "first_doc_id", "passage").agg(
-        *[F.min(c).alias(c) for c in ("first_word", "begin", "first_begin")], *[F.max(c).alias(c) for c in ("last_word", "end", "first_end")],
-        F.min(F.col("first_word") + F.col("shift")).alias("first_first_word"), F.max(F.col("last_word") + F.col("shift")).alias("first_last_word"),
+        *[F.min(c).alias(c) for c in ("first_word", "begin")], *[F.max(c).alias(c) for c in ("last_word", "end")],
+        F.min(F.least("first_begin", "first_end")).alias("first_begin"), F.max(F.greatest("first_begin", "first_end")).alias("first_end"),
+        F.min(F.least(first, last)).alias("first_first_word"), F.max(F.greatest(first, last)).alias("first_last_word"),
     )
 
 
-def _outer(passages: DataFrame) -> DataFrame:
-    """Passages without those that lie inside another one of their document.
-
-    Near its ends a copied passage can have anchors that its first document
-    lacks, and so a later first document for the same words."""
-    order = Window.partitionBy("doc_id").orderBy("begin", F.desc("end"), "first_doc_id").rowsBetween(Window.unboundedPreceding, -1)
-    return passages.withColumn("covered", F.max("end").over(order)).where("covered is null or end > covered").drop("covered")
-
-
 def _kept(passages: DataFrame) -> DataFrame:
     """What other documents share with their first one, as passages of that one; overlapping ones are one."""
     pieces = passages.groupBy(F.col("first_doc_id").alias("doc_id"), F.col("first_first_word").alias("first_word")).agg(
@@ -416,7 +423,8 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     stretches = stored(_stretches(places.select("doc_id", "at", "place", "text_hash"), named))
     outermost = F.array("head.place", "head.first_place", "tail.place", "tail.first_place")
     ends = token_bitmap(stretches.select(F.explode(outermost).alias("token")), ENDS_POWER)
-    passages = stored(_outer(_joined(_extended(stretches, stored(_surroundings(narrow, ends))))))
+    joined = _joined(_extended(stretches, stored(_surroundings(narrow, ends))))
+    passages = stored(_outer(joined, F.col("begin"), F.col("end")))
     others = passages.select(
         "doc_id", "begin", "end", (F.col("last_word") - F.col("first_word")).alias("n_words"), "first_doc_id", F.lit(False).alias("kept")
     )
