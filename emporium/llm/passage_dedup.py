@@ -52,7 +52,7 @@ BANDS = 2
 CROWD = 12
 
 #: The bitmap of repeated bands has 2 to this power bits; a full one lets more paragraphs through.
-BITMAP_POWER = 25
+BITMAP_POWER = 28
 
 #: The same for the ends of stretches; each place let through by chance has its surroundings stored.
 ENDS_POWER = 27
@@ -158,23 +158,25 @@ def _signed(batch: pa.RecordBatch, hasher: WordHasher) -> Iterator[tuple]:
 
 
 def _surroundings(docs: DataFrame, ends: np.ndarray) -> DataFrame:
-    """The words around the paragraphs whose place the bitmap lets through."""
+    """The words before the paragraphs whose place the bitmap lets through, and
+    after those whose place it does with all bits turned."""
     shared = docs.sparkSession.sparkContext.broadcast(ends)
 
     def around(doc: int, data: bytes, hasher: WordHasher) -> Iterator[tuple]:
         begins, ends, hashes = hasher.words(data)
         starts = _anchors(shingle_hashes(hashes, SHINGLE_WORDS))
         places = _place(doc, starts)
-        found = passing(shared.value, places) if len(starts) else starts
-        if not len(found):
+        heads, tails = passing(shared.value, places), passing(shared.value, ~places)
+        if not len(heads) + len(tails):
             return
         # Offsets in characters: bytes that do not continue a character.
         chars = np.concatenate(([0], np.cumsum((np.frombuffer(data, np.uint8) & 0xC0) != 0x80))).astype(np.int32)
         short, begins, ends = (hashes >> np.uint64(48)).astype(np.uint16), chars[begins], chars[ends]
-        for at, place in zip(starts[found].tolist(), places[found].view(np.int64).tolist()):
-            first, last = max(0, at - REACH), at + PARAGRAPH_WORDS
+        for at, place in zip(starts[heads].tolist(), places[heads].view(np.int64).tolist()):
+            first = max(0, at - REACH)
             yield place, True, short[first : at + 1][::-1].tobytes(), begins[first : at + 2][::-1].tobytes()
-            yield place, False, short[last - 1 : last + REACH].tobytes(), ends[last - 2 : last + REACH].tobytes()
+        for at, place in zip((starts[tails] + PARAGRAPH_WORDS).tolist(), places[tails].view(np.int64).tolist()):
+            yield place, False, short[at - 1 : at + REACH].tobytes(), ends[at - 2 : at + REACH].tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
@@ -271,12 +273,16 @@ def _sharing_all_but_one(texts: DataFrame) -> DataFrame:
 def _similar(distinct: DataFrame, signed: DataFrame) -> DataFrame:
     """``a``, ``b``: verified links that join all similar paragraph texts which share a band.
 
-    Texts meet by their hashes alone; only those that share a band fetch their
-    shingles from ``signed``, which may hold a text more than once."""
-    banded = distinct.select(F.explode(F.array("key0", "key1")).alias("key"), "text_hash")
-    bands = materialized(
-        banded.groupBy("key").agg(F.count("*").alias("n"), F.min("text_hash").alias("low"), F.max("text_hash").alias("high")).where("n > 1")
+    Neighbouring paragraphs overlap and so are similar too. A band whose texts all
+    have the same ``docs``, first and last document, is left out: a link would
+    change nothing there. Texts meet by their hashes alone; only those that share
+    a band fetch their shingles from ``signed``, which may hold a text more than once."""
+    banded = distinct.select(F.explode(F.array("key0", "key1")).alias("key"), "text_hash", "docs")
+    sizes = banded.groupBy("key").agg(
+        F.count("*").alias("n"), F.min("text_hash").alias("low"), F.max("text_hash").alias("high"), (F.min("docs") < F.max("docs")).alias("differ")
     )
+    bands = materialized(sizes.where("n > 1 and differ").drop("differ"))
+    banded = banded.drop("docs")
     members = materialized(banded.join(bands, "key"))
     held = stored(signed.join(members.select("text_hash").distinct(), "text_hash").dropDuplicates(["text_hash"]))
     ends = members.where("n <= 3").select(F.col("text_hash").alias("a"), F.explode(F.array("low", "high")).alias("b"))
@@ -410,7 +416,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         )
     )
     signed = places.where("shingles is not null").select("text_hash", "shingles")
-    groups = connected_components(_similar(distinct, signed), "a", "b")
+    groups = connected_components(_similar(distinct.withColumn("docs", F.xxhash64("low.doc_id", "high")), signed), "a", "b")
     rooted = distinct.join(groups, F.col("text_hash") == F.col("node"), "left").select(
         "text_hash", "low", "high", F.coalesce("component", "text_hash").alias("root")
     )
@@ -421,7 +427,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         "text_hash", F.when(exact, F.col("low")).otherwise(F.col("first")).alias("first"), exact.alias("exact")
     )
     stretches = stored(_stretches(places.select("doc_id", "at", "place", "text_hash"), named))
-    outermost = F.array("head.place", "head.first_place", "tail.place", "tail.first_place")
+    outermost = F.array("head.place", "head.first_place", F.bitwise_not("tail.place"), F.bitwise_not("tail.first_place"))
     ends = token_bitmap(stretches.select(F.explode(outermost).alias("token")), ENDS_POWER)
     joined = _joined(_extended(stretches, stored(_surroundings(narrow, ends))))
     passages = stored(_outer(joined, F.col("begin"), F.col("end")))

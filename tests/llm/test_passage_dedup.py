@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 from rows import odd_texts, words
 
 from emporium.llm import passage_dedup as pd_
@@ -87,7 +88,7 @@ def test_one_copy_stays_when_a_text_joins_parts_of_others(spark):
 
 def test_no_link_is_lost_in_a_band_of_many_texts(spark):
     texts = [(100 * k + half, 7, -(100 * k + half), [100 * k + half + i for i in range(16)]) for k in range(20) for half in (0, 1)]
-    frame = spark.createDataFrame(texts, "text_hash long, key0 long, key1 long, shingles array<int>")
+    frame = spark.createDataFrame(texts, "text_hash long, key0 long, key1 long, shingles array<int>").withColumn("docs", F.col("text_hash"))
     assert {tuple(r) for r in pd_._similar(frame, frame.select("text_hash", "shingles").union(frame.select("text_hash", "shingles"))).collect()} == {(100 * k, 100 * k + 1) for k in range(20)}
 
 
