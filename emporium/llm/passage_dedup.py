@@ -52,7 +52,7 @@ BANDS = 2
 CROWD = 12
 
 #: The bitmap of repeated bands has 2 to this power bits; a full one lets more paragraphs through.
-BITMAP_POWER = 28
+BITMAP_POWER = 26
 
 #: The same for the ends of stretches; each place let through by chance has its surroundings stored.
 ENDS_POWER = 27
