@@ -91,9 +91,9 @@ def token_bitmap(tokens: DataFrame, power: int = BITMAP_POWER) -> np.ndarray:
     rows = tokens.select(F.shiftrightunsigned("token", 64 - power).alias("slot")).select(
         F.shiftright("slot", 6).alias("word"), F.expr("shiftleft(1L, cast(slot & 63 as int))").alias("bit")
     )
-    found = rows.groupBy("word").agg(F.bit_or("bit").alias("bits")).toPandas()
+    found = rows.groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()
     bitmap = np.zeros(1 << (power - 6), np.int64)
-    bitmap[found["word"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64)
+    bitmap[found["word"].to_numpy()] = found["bits"].to_numpy()
     return bitmap.view(np.uint8)
 
 
