@@ -26,14 +26,16 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from emporium.llm.arrow import texts
 from emporium.llm.components import connected_components
 from emporium.llm.decontamination import WordHasher, passing, shingle_hashes, token_bitmap
-from emporium.llm.stored import stored
+from emporium.llm.stored import short_lived, stored
 from emporium.operators.ranking import materialized
 
 SHINGLE_WORDS, LEAST_SIMILARITY = 5, 0.8
@@ -51,11 +53,11 @@ BANDS = 2
 #: Different texts up to which a band is paired up directly.
 CROWD = 12
 
-#: The bitmap of repeated bands has 2 to this power bits; a full one lets more paragraphs through.
-BITMAP_POWER = 26
-
-#: The same for the ends of stretches; each place let through by chance has its surroundings stored.
-ENDS_POWER = 27
+#: Bits of a filter for each token it holds. Two of them are set: at 16 bits, up
+#: to 16 of a thousand other tokens pass by chance, at 64 bits one.
+BAND_BITS, END_BITS = 16, 64
+#: A filter has 2 to these powers bits at least and at most; a fuller one lets more through and changes no result.
+LEAST_POWER, MOST_POWER = 16, 29
 
 #: Paragraphs that are signed at a time, and those of the text that reaches this number.
 GROUP_PARAGRAPHS = 20_000
@@ -135,26 +137,49 @@ def _band_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch([pa.array(token.view(np.int64)), pa.array(n.astype(np.int64))], names=["token", "n"])
 
 
-_PLACES = "doc_id long, at long, place long, text_hash long, key0 long, key1 long, shingles array<int>"
+_PLACES = "doc_id long, at long, text_hash long, key0 long, key1 long, shingles array<int>"
 #: Of one side of a paragraph: the words from its outermost one on, and where a passage begins or ends that takes in none, one, two ... of them.
 _SURROUNDINGS = "place long, is_head boolean, words binary, offsets binary"
 
 
-def _place(doc: int, at: np.ndarray) -> np.ndarray:
-    """A hash that stands for the paragraph of a document from a word on."""
-    h = (at.astype(np.uint64) + np.uint64(doc * int(_MULTIPLIERS[0]) & (1 << 64) - 1)) * _MULTIPLIERS[1]
+def _turned(tokens: np.ndarray) -> np.ndarray:
+    """The tokens with their halves swapped, which makes other bits of a bitmap stand for them."""
+    return tokens << np.uint64(32) | tokens >> np.uint64(32)
+
+
+def _filter_of(tokens: DataFrame, bits: int) -> np.ndarray:
+    """A bitmap with about ``bits`` bits for each row of the stored column ``token``, of which two are set."""
+    power = min(max((tokens.count() * bits).bit_length(), LEAST_POWER), MOST_POWER)
+    turned = F.shiftleft("token", 32).bitwiseOR(F.shiftrightunsigned("token", 32))
+    return token_bitmap(tokens.select(F.explode(F.array("token", turned)).alias("token")), power)
+
+
+def _let_through(bitmap: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    """Places of the tokens of which both bits are set."""
+    found = passing(bitmap, tokens)
+    return found[passing(bitmap, _turned(tokens[found]))]
+
+
+def _place(doc: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Hashes that stand for the paragraphs of documents from a word on."""
+    h = (at.astype(np.uint64) + doc.astype(np.uint64) * _MULTIPLIERS[0]) * _MULTIPLIERS[1]
     h = (h ^ (h >> np.uint64(32))) * _MULTIPLIERS[3]
     return h ^ (h >> np.uint64(29))
 
 
+@F.pandas_udf(T.LongType())
+def _place_of(doc: pd.Series, at: pd.Series) -> pd.Series:
+    return pd.Series(_place(doc.to_numpy(), at.to_numpy()).view(np.int64))
+
+
 def _signed(batch: pa.RecordBatch, hasher: WordHasher) -> Iterator[tuple]:
-    """Document, first word, place, text hash and shingle hashes of each text's paragraphs."""
+    """Document, first word, text hash and shingle hashes of each text's paragraphs."""
     for doc, data in zip(batch.column(0).to_pylist(), texts(batch.column(1))):
         shingles = shingle_hashes(hasher.words((data or b"").lower())[2], SHINGLE_WORDS)
         starts = _anchors(shingles)
         if len(starts):
             own = shingles[starts[:, None] + np.arange(PARAGRAPH_WORDS - SHINGLE_WORDS + 1)]
-            yield np.full(len(starts), doc), starts, _place(doc, starts), _text_hashes(shingles)[starts], own
+            yield np.full(len(starts), doc), starts, _text_hashes(shingles)[starts], own
 
 
 def _surroundings(docs: DataFrame, ends: np.ndarray) -> DataFrame:
@@ -165,8 +190,8 @@ def _surroundings(docs: DataFrame, ends: np.ndarray) -> DataFrame:
     def around(doc: int, data: bytes, hasher: WordHasher) -> Iterator[tuple]:
         begins, ends, hashes = hasher.words(data)
         starts = _anchors(shingle_hashes(hashes, SHINGLE_WORDS))
-        places = _place(doc, starts)
-        heads, tails = passing(shared.value, places), passing(shared.value, ~places)
+        places = _place(np.array([doc]), starts)
+        heads, tails = _let_through(shared.value, places), _let_through(shared.value, ~places)
         if not len(heads) + len(tails):
             return
         # Offsets in characters: bytes that do not continue a character.
@@ -237,15 +262,14 @@ def _places(docs: DataFrame, repeated: np.ndarray) -> DataFrame:
             signed: set[int] = set()
             for columns in _in_groups(_signed(batch, hasher)):
                 keys = _keys(columns[-1])
-                kept = np.unique(passing(shared.value, keys.ravel()) // BANDS)
-                doc, at, place, whole, own = (c[kept] for c in columns)
+                kept = np.unique(_let_through(shared.value, keys.ravel()) // BANDS)
+                doc, at, whole, own = (c[kept] for c in columns)
                 # Copies of a paragraph in one batch share its signature: the first carries it.
                 again = np.array([h in signed or signed.add(h) is not None for h in whole.tolist()], bool)
                 offsets = np.concatenate(([0], np.cumsum(~again * own.shape[1]))).astype(np.int32)
                 arrays = [
                     pa.array(doc),
                     pa.array(at),
-                    pa.array(place.view(np.int64)),
                     pa.array(whole.view(np.int64)),
                     *(pa.array(np.ascontiguousarray(k).view(np.int64), mask=again) for k in keys[kept].T),
                     pa.ListArray.from_arrays(pa.array(offsets, mask=np.append(again, False)), pa.array(_numbered(own[~again]).ravel())),
@@ -270,13 +294,14 @@ def _sharing_all_but_one(texts: DataFrame) -> DataFrame:
     return digests.join(first, "rest").select("a", F.col("text_hash").alias("b"))
 
 
-def _similar(distinct: DataFrame, signed: DataFrame) -> DataFrame:
+def _similar(distinct: DataFrame, signed: DataFrame, folder: str | None = None) -> DataFrame:
     """``a``, ``b``: verified links that join all similar paragraph texts which share a band.
 
     Neighbouring paragraphs overlap and so are similar too. A band whose texts all
     have the same ``docs``, first and last document, is left out: a link would
     change nothing there. Texts meet by their hashes alone; only those that share
-    a band fetch their shingles from ``signed``, which may hold a text more than once."""
+    a band fetch their shingles from ``signed``, which may hold a text more than once.
+    What the links are read from is stored in ``folder``."""
     banded = distinct.select(F.explode(F.array("key0", "key1")).alias("key"), "text_hash", "docs")
     sizes = banded.groupBy("key").agg(
         F.count("*").alias("n"), F.min("text_hash").alias("low"), F.max("text_hash").alias("high"), (F.min("docs") < F.max("docs")).alias("differ")
@@ -284,7 +309,7 @@ def _similar(distinct: DataFrame, signed: DataFrame) -> DataFrame:
     bands = materialized(sizes.where("n > 1 and differ").drop("differ"))
     banded = banded.drop("docs")
     members = materialized(banded.join(bands, "key"))
-    held = stored(signed.join(members.select("text_hash").distinct(), "text_hash").dropDuplicates(["text_hash"]))
+    held = stored(signed.join(members.select("text_hash").distinct(), "text_hash").dropDuplicates(["text_hash"]), below=folder)
     ends = members.where("n <= 3").select(F.col("text_hash").alias("a"), F.explode(F.array("low", "high")).alias("b"))
     few = members.where((F.col("n") > 3) & (F.col("n") <= CROWD)).select("key", "text_hash")
     every = few.toDF("key", "a").join(few.toDF("key", "b"), "key").select("a", "b")
@@ -316,16 +341,22 @@ def _stretches(places: DataFrame, named: DataFrame) -> DataFrame:
     In a text that repeats itself their order can differ in the first document."""
     # A paragraph that is only similar differs in an outermost word: next to a copied one it tells nothing new.
     beside = Window.partitionBy("doc_id").orderBy("at").rangeBetween(-PARAGRAPH_WORDS, PARAGRAPH_WORDS)
-    repeated = places.join(named, "text_hash").where(F.col("doc_id") != F.col("first.doc_id"))
+    repeated = places.join(named, "text_hash").where("doc_id <> first_doc_id").select(
+        "doc_id", "first_doc_id", "at", (F.col("first_at") - F.col("at")).alias("shift"), "exact"
+    )
     copied = repeated.withColumn("beside", F.max("exact").over(beside)).where("exact or not beside").select(
-        "doc_id", F.col("first.doc_id").alias("first_doc_id"),
-        F.struct("at", "place", F.col("first.place").alias("first_place"), (F.col("first.at") - F.col("at")).alias("shift")).alias("own"),
+        "doc_id", "first_doc_id", F.struct("at", "shift").alias("own")
     )
     order = Window.partitionBy("doc_id", "first_doc_id").orderBy("own")
     goes_on = F.coalesce(F.col("own.at") - F.lag("own.at").over(order) <= PARAGRAPH_WORDS, F.lit(False))
     numbered = copied.withColumn("run", F.sum((~goes_on).cast("int")).over(order))
     runs = numbered.groupBy("doc_id", "first_doc_id", "run").agg(F.min("own").alias("head"), F.max("own").alias("tail"))
-    return _outer(runs, F.col("head.at"), F.col("tail.at"))
+    sides = []
+    for side in ("head", "tail"):
+        at, shift = F.col(f"{side}.at"), F.col(f"{side}.shift")
+        place, first_place = _place_of("doc_id", at), _place_of("first_doc_id", at + shift)
+        sides.append(F.struct(at.alias("at"), place.alias("place"), first_place.alias("first_place"), shift.alias("shift")).alias(side))
+    return _outer(runs, F.col("head.at"), F.col("tail.at")).select("doc_id", "first_doc_id", "run", *sides)
 
 
 def _extended(stretches: DataFrame, around: DataFrame) -> DataFrame:
@@ -393,6 +424,33 @@ def _kept(passages: DataFrame) -> DataFrame:
     )
 
 
+def _copied_stretches(docs: DataFrame) -> DataFrame:
+    """The stored stretches of all documents. The paragraphs take much more room and are removed once these are known."""
+    with short_lived(docs.sparkSession) as folder:
+        counts = docs.select("text").mapInArrow(_band_keys, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
+        repeated = stored(counts.where("n > 1").select("token"), below=folder)
+        places = stored(_places(docs, _filter_of(repeated, BAND_BITS)), below=folder)
+        distinct = stored(
+            places.groupBy("text_hash").agg(
+                *(F.first(c, ignorenulls=True).alias(c) for c in ("key0", "key1")),
+                F.min(F.struct("doc_id", "at")).alias("low"), F.max("doc_id").alias("high"),
+            ),
+            below=folder,
+        )
+        signed = places.where("shingles is not null").select("text_hash", "shingles")
+        groups = connected_components(_similar(distinct.withColumn("docs", F.xxhash64("low.doc_id", "high")), signed, folder), "a", "b")
+        rooted = distinct.join(groups, F.col("text_hash") == F.col("node"), "left").select(
+            "text_hash", "low", "high", F.coalesce("component", "text_hash").alias("root")
+        )
+        shared = rooted.groupBy("root").agg(F.min("low").alias("first"), F.max("high").alias("high")).where("first.doc_id < high")
+        # A paragraph that the first document holds itself stands where it does there, not where a similar one does.
+        exact = F.col("low.doc_id") == F.col("first.doc_id")
+        named = rooted.join(shared.select("root", "first"), "root").select(
+            "text_hash", F.col("first.doc_id").alias("first_doc_id"), F.when(exact, F.col("low.at")).otherwise(F.col("first.at")).alias("first_at"), exact.alias("exact")
+        )
+        return stored(_stretches(places.select("doc_id", "at", "text_hash"), named))
+
+
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per passage of a document that other documents hold too.
 
@@ -407,28 +465,9 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     reported, and nothing counts as repeated because of them. Extra columns are
     ignored."""
     narrow = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).where("doc_id is not null")
-    counts = narrow.select("text").mapInArrow(_band_keys, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
-    places = stored(_places(narrow, token_bitmap(counts.where("n > 1"), BITMAP_POWER)))
-    distinct = stored(
-        places.groupBy("text_hash").agg(
-            *(F.first(c, ignorenulls=True).alias(c) for c in ("key0", "key1")),
-            F.min(F.struct("doc_id", "at", "place")).alias("low"), F.max("doc_id").alias("high"),
-        )
-    )
-    signed = places.where("shingles is not null").select("text_hash", "shingles")
-    groups = connected_components(_similar(distinct.withColumn("docs", F.xxhash64("low.doc_id", "high")), signed), "a", "b")
-    rooted = distinct.join(groups, F.col("text_hash") == F.col("node"), "left").select(
-        "text_hash", "low", "high", F.coalesce("component", "text_hash").alias("root")
-    )
-    shared = rooted.groupBy("root").agg(F.min("low").alias("first"), F.max("high").alias("high")).where("first.doc_id < high")
-    # A paragraph that the first document holds itself stands where it does there, not where a similar one does.
-    exact = F.col("low.doc_id") == F.col("first.doc_id")
-    named = rooted.join(shared.select("root", "first"), "root").select(
-        "text_hash", F.when(exact, F.col("low")).otherwise(F.col("first")).alias("first"), exact.alias("exact")
-    )
-    stretches = stored(_stretches(places.select("doc_id", "at", "place", "text_hash"), named))
+    stretches = _copied_stretches(narrow)
     outermost = F.array("head.place", "head.first_place", F.bitwise_not("tail.place"), F.bitwise_not("tail.first_place"))
-    ends = token_bitmap(stretches.select(F.explode(outermost).alias("token")), ENDS_POWER)
+    ends = _filter_of(stretches.select(F.explode(outermost).alias("token")), END_BITS)
     joined = _joined(_extended(stretches, stored(_surroundings(narrow, ends))))
     passages = stored(_outer(joined, F.col("begin"), F.col("end")))
     others = passages.select(

@@ -1,3 +1,4 @@
+import os
 import random
 
 import numpy as np
@@ -5,6 +6,7 @@ from pyspark.sql import functions as F
 from rows import odd_texts, words
 
 from emporium.llm import passage_dedup as pd_
+from emporium.llm.stored import stored
 
 
 def test_passages_planted_anywhere_are_found_and_clean_texts_left_alone(spark, monkeypatch):
@@ -108,3 +110,30 @@ def test_rows_without_an_id_are_left_alone(spark):
 
 def test_empty_table(spark):
     assert pd_.repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_a_filter_grows_with_its_tokens_and_lets_few_others_through(spark):
+    rng = np.random.default_rng(4)
+    for n in (0, 1000, 100_000):
+        tokens, others = rng.integers(0, 2**64, n, np.uint64), rng.integers(0, 2**64, 100_000, np.uint64)
+        frame = spark.createDataFrame([(t,) for t in tokens.view(np.int64).tolist()], "token long")
+        bitmap = pd_._filter_of(frame, pd_.BAND_BITS)
+        assert len(pd_._let_through(bitmap, tokens)) == n
+        assert len(pd_._let_through(bitmap, others)) < 0.02 * len(others)
+        assert 8 * len(bitmap) <= max(1 << pd_.LEAST_POWER, 2 * n * pd_.BAND_BITS)
+
+
+def test_only_stretches_stay_stored_of_all_paragraphs(spark, monkeypatch):
+    kept, removed = [], []
+
+    def noted(df, *by, below=None):
+        table = stored(df, *by, below=below)
+        (removed if below else kept).append(table.inputFiles()[0].removeprefix("file:").replace("///", "/"))
+        return table
+
+    monkeypatch.setattr(pd_, "stored", noted)
+    copied = " ".join(words(random.Random(8), 60))
+    found = pd_.repeated_passages(spark.createDataFrame([(1, copied), (2, copied)], "doc_id long, text string"))
+    assert {(r.doc_id, r.begin, r.end) for r in found.collect()} == {(k, 0, len(copied)) for k in (1, 2)}
+    assert len(removed) == 4 and not any(map(os.path.exists, removed))
+    assert all(map(os.path.exists, kept))
