@@ -35,9 +35,13 @@ def raw_order_stream(spark: SparkSession, source: str, files_per_batch: int | No
 
 
 def write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Replace exactly the partitions present in ``df``; others stay untouched."""
+    """Replace exactly the partitions present in ``df``; others stay untouched.
+
+    Rows of one partition are brought together first, so that it gets a few
+    files and not one from every task."""
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *partition_by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
@@ -152,7 +156,7 @@ def upsert_by_key(
     old = mart.read(fresh.schema).filter(in_partitions(["_bucket"], touched))
     keys = fresh.select(F.col(key).alias("_k"))
     kept = old.join(keys, old[key].eqNullSafe(keys["_k"]), "left_anti")
-    mart.commit(mart.stage(kept.unionByName(fresh)), touched)
+    mart.commit(mart.stage(kept.unionByName(fresh).hint("rebalance", "_bucket")), touched)
 
 
 def keyed_mart(spark: SparkSession, mart_path: str, rows: DataFrame) -> DataFrame:

@@ -280,3 +280,11 @@ def test_upserted_buckets_stay_whole_when_a_write_stops(spark, store, monkeypatc
     marts.upsert_by_key(spark, path, newer, "key", 4)
     expected = {f"k{i}": 1 for i in range(20)} | {"k3": 2, None: 2}
     assert {r.key: r.n for r in marts.keyed_mart(spark, path, rows).collect()} == expected
+
+
+def test_a_partition_is_written_by_few_tasks(spark, store):
+    rows = spark.range(0, 4000, 1, 16).select("id", (F.col("id") % 5).cast("int").alias("part"))
+    marts.write_partitions(rows, store.path("parts"), ["part"])
+    stored = spark.read.parquet(store.path("parts"))
+    same_rows(stored, rows)
+    assert len(stored.inputFiles()) == 5
