@@ -29,7 +29,7 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -71,10 +71,13 @@ def latest_per_key(lines: DataFrame) -> DataFrame:
     return picked.select(*KEY, *[F.col(f"_v.{c}").alias(c) for c in value_cols])
 
 
-def _of_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    """Semi or anti join of ``rows`` with the key rows ``_oid``/``_lno``."""
-    on = (rows["order_id"] == keys["_oid"]) & (rows["line_no"] == keys["_lno"])
-    return rows.join(keys, on, how)
+def _same_key() -> Column:
+    return (F.col("order_id") == F.col("_oid")) & (F.col("line_no") == F.col("_lno"))
+
+
+def _without(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """``rows`` whose key is not among the key rows ``_oid``/``_lno``."""
+    return rows.join(keys.select("_oid", "_lno"), _same_key(), "left_anti")
 
 
 class FactMerger:
@@ -114,17 +117,22 @@ class FactMerger:
         passing = materialized(
             latest_per_key(wh.order_fact(batch, keep=["etl_time"])).select(*UPSERT_COLUMNS)
         )
-        keys = passing.select(F.col("order_id").alias("_oid"), F.col("line_no").alias("_lno"))
+        mine = passing.select(
+            F.col("order_id").alias("_oid"), F.col("line_no").alias("_lno"), F.col("etl_time").alias("_at")
+        )
         stored = self.fact()
-        # key columns only; the planner broadcasts the batch keys when small
-        hit = _of_keys(stored.select(*KEY, "order_date", *MONTH), keys, "left_semi")
-        touched = passing.select("order_date", *MONTH).unionByName(hit.select("order_date", *MONTH))
+        # stored rows of the batch's keys: corrected and repeated lines only, found in the key columns
+        rivals = materialized(
+            stored.select(*KEY, "etl_time", "order_date", *MONTH).join(mine, _same_key())
+            .select("_oid", "_lno", "order_date", *MONTH, (F.col("etl_time") > F.col("_at")).alias("_later"))
+        )
+        touched = passing.select("order_date", *MONTH).unionByName(rivals.select("order_date", *MONTH))
         day_rows = touched.distinct().collect()  # at most one row per calendar day
         if day_rows:
             months = sorted({(r["order_year"], r["order_month"]) for r in day_rows})
             scope = stored.filter(in_partitions(MONTH, months))
-            winners = latest_per_key(_of_keys(scope, keys, "left_semi").unionByName(passing))
-            merged = _of_keys(scope, keys, "left_anti").unionByName(winners)
+            kept = _without(scope, rivals.where(~F.col("_later")))
+            merged = kept.unionByName(_without(passing, rivals.where("_later")))
             version = self.table.stage(merged.hint("rebalance", *MONTH))
             if follow:
                 follow([r["order_date"] for r in day_rows], self.table.read_staged(self._schema(), version, months))
