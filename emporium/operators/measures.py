@@ -77,10 +77,11 @@ def measures_from_orders(per_order: DataFrame, by: list[str]) -> DataFrame:
     j = base.join(renamed, cond, "left").drop(*[f"_r_{k}" for k in keys])
     if not by:  # one row even without any line
         j = per_order.sparkSession.range(1).select(F.lit(0).alias("_all")).join(j, "_all", "left")
-    return _finish(j, by)
+    return finish(j, by)
 
 
-def _finish(j: DataFrame, by: list[str]) -> DataFrame:
+def finish(j: DataFrame, by: list[str]) -> DataFrame:
+    """The eight measures per group from its sums and counts."""
     tc = F.coalesce(F.col("total_customers"), F.lit(0)).cast("bigint")
     return j.select(
         *by,

@@ -2,9 +2,11 @@
 
 Category, region and segment can each be set to one value or left open. An
 order may hold several categories, and a customer may buy in all of them, so
-distinct counts of open slicers can't be added up from set ones: each line
-counts once in every combination that it belongs to. Lines are first summed
-per order, so that what is spread over the combinations is as small as it gets.
+distinct counts of open slicers can't be added up from set ones. Region and
+segment belong to the customer, though: with the category slicer set or open,
+lines are summed per order and then per customer, and only one row per customer
+is spread over the settings of the other two slicers and added up there. Orders
+that name several customers are few; they are counted apart, once per cell.
 """
 
 from __future__ import annotations
@@ -12,7 +14,7 @@ from __future__ import annotations
 from functools import reduce
 from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emporium.functions.numeric import ratio
@@ -32,17 +34,21 @@ def _attach(cells: DataFrame, other: DataFrame) -> DataFrame:
     return cells.join(renamed, same, "left").drop(*[f"_other_{k}" for k in keys])
 
 
-def _combinations() -> Column:
-    """An array with the cell of a row for each way to leave slicers open."""
+def _settings(slicers: list[str]) -> Column:
+    """An array with the setting of a row for each way to leave ``slicers`` open."""
     return F.array(*[
         F.struct(
-            *[F.lit(int(is_open)).alias(SLICERS[s]) for s, is_open in zip(SLICERS, left_open)],
-            *[(F.lit(None).cast("string") if is_open else F.col(s)).alias(s) for s, is_open in zip(SLICERS, left_open)],
+            *[F.lit(int(is_open)).alias(SLICERS[s]) for s, is_open in zip(slicers, left_open)],
+            *[(F.lit(None).cast("string") if is_open else F.col(s)).alias(s) for s, is_open in zip(slicers, left_open)],
         )
-        for left_open in product((True, False), repeat=len(SLICERS))
+        for left_open in product((True, False), repeat=len(slicers))
     ])
 
 
+def _count_if(cond: str) -> Column:
+    return F.sum(F.expr(cond).cast("int"))
+
+
 def _with_growth(cells: DataFrame, months_back: int, out: str) -> DataFrame:
     """Growth of ``total_gmv`` against the same cell ``months_back`` months earlier."""
     before = cells.select((F.col("_month") + months_back).alias("_month"), *_CELL, F.col("total_gmv").alias("_before"))
@@ -56,23 +62,50 @@ def dashboard_measure_cube(fact: DataFrame, dim_cust: DataFrame, behavior: DataF
     NULL is also a value that a slicer can be set to, for lines without a
     category and customers without a region, a segment or a registration."""
     month = fact.withColumn("_month", F.col("order_year") * 12 + F.col("order_month") - 1)
-    per_order = m.order_rollup(month, ["_month", "category"])
-    customers = dim_cust.select(F.col("customer_id").alias("_id"), "region", "segment")
+    # with an order's lines in one place, all sums per order need no further shuffle
+    per_order = m.order_rollup(month.repartition("order_id"), ["_month", "category"])
+    set_or_open = ["_month", "all_categories", "category"]
+    orders = (
+        per_order.select("_month", "customer_id", "order_id", "_gmv", "_net", "_disc", "_promo", F.inline(_settings(["category"])))
+        .groupBy(*set_or_open, "customer_id", "order_id")
+        .agg(*[F.sum(c).alias(c) for c in ("_gmv", "_net", "_disc")], F.max("_promo").alias("_promo"))
+        .withColumn("_buyers", F.count(F.lit(1)).over(Window.partitionBy("order_id", *set_or_open)))
+    )
+    places = dim_cust.select(F.col("customer_id").alias("_id"), "region", "segment")
     high = behavior.where(F.col("monetary") >= HIGH_VALUE_SPEND).where("customer_id is not null").select(F.col("customer_id").alias("_high"))
-    known = per_order.join(customers, F.col("customer_id") == F.col("_id"), "left").join(high, F.col("customer_id") == F.col("_high"), "left")
-    spread = known.select(
-        "_month", "customer_id", "order_id", "_gmv", "_net", "_disc", "_promo", F.col("_high").isNotNull().alias("_is_high"), F.inline(_combinations())
+
+    def spread(rows: DataFrame) -> DataFrame:
+        placed = rows.join(places, F.col("customer_id") == F.col("_id"), "left")
+        return placed.select(*rows.columns, F.inline(_settings(["region", "segment"])))
+
+    customers = orders.groupBy(*set_or_open, "customer_id").agg(
+        *[F.sum(c).alias(c) for c in ("_gmv", "_net", "_disc")],
+        F.count(F.lit(1)).alias("_n"),
+        _count_if("_buyers = 1").alias("_own"),
+        _count_if("_buyers = 1 and _promo = 1").alias("_own_promo"),
     )
+    rated = customers.join(high, F.col("customer_id") == F.col("_high"), "left").withColumn("_is_high", F.col("_high").isNotNull()).drop("_high")
     keys = ["_month", *_CELL]
-    # Several aggregations read these rows: one per cell, customer and order.
-    orders = materialized(spread.groupBy(*keys, "customer_id", "order_id").agg(
-        *[F.sum(c).alias(c) for c in ("_gmv", "_net", "_disc")], F.max("_promo").alias("_promo"), F.max("_is_high").alias("_is_high")
-    ))
-    measures = m.measures_from_orders(orders, keys)
-    best = orders.where("_is_high").groupBy(*keys, "customer_id").agg(F.sum("_gmv").alias("_gmv")).groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_high"), F.sum("_gmv").alias("_high_gmv")
+    sums = spread(rated).groupBy(*keys).agg(
+        F.sum("_gmv").alias("total_gmv"),
+        F.sum("_net").alias("net_revenue"),
+        F.sum("_disc").alias("_disc"),
+        F.count("customer_id").alias("total_customers"),
+        _count_if("customer_id is not null and _n >= 2").alias("_repeat"),
+        F.sum("_own").alias("_own"),
+        F.sum("_own_promo").alias("_own_promo"),
+        _count_if("_is_high").alias("_high"),
+        F.sum(F.when(F.col("_is_high"), F.col("_gmv"))).alias("_high_gmv"),
+    )
+    shared = spread(orders.where("_buyers > 1").select(*set_or_open, "customer_id", "order_id", "_promo"))
+    shared = shared.groupBy(*keys, "order_id").agg(F.max("_promo").alias("_promo")).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_shared"), F.sum("_promo").alias("_shared_promo")
     )
-    cells = materialized(_attach(measures, best))
+    counted = _attach(sums, shared).withColumns({
+        "total_orders": F.col("_own") + F.coalesce("_shared", F.lit(0)),
+        "_promo_orders": F.col("_own_promo") + F.coalesce("_shared_promo", F.lit(0)),
+    })
+    cells = materialized(m.finish(counted, [*keys, "_high", "_high_gmv"]))
     cells = _with_growth(_with_growth(cells, 1, "mom_growth"), 12, "yoy_growth")
     return cells.select(
         F.format_string("%04d-%02d", F.floor(F.col("_month") / 12), F.col("_month") % 12 + 1).alias("year_month"),
