@@ -194,6 +194,20 @@ def test_correction_moving_a_month_s_only_line_empties_that_month(spark, store):
     assert fact.filter("order_month = 2").count() == 0
 
 
+def test_a_merge_picks_latest_lines_among_its_own_only(spark, store, monkeypatch):
+    t0 = dt.datetime(2024, 1, 1)
+    merger, sorted_rows, pick = inc.FactMerger(spark, store), [], inc.latest_per_key
+    monkeypatch.setattr(inc, "latest_per_key", lambda lines: sorted_rows.append(lines.count()) or pick(lines))
+    merger.merge(spark.createDataFrame([_line(f"o{i}", 1, "2024-01-05", t0) for i in range(9)], RAW_ORDERS), 0)
+    later, earlier = t0 + dt.timedelta(days=1), t0 - dt.timedelta(days=1)
+    second = [_line("o1", 1, "2024-01-05", later, "12.00"), _line("o2", 1, "2024-01-05", earlier, "13.00")]
+    merger.merge(spark.createDataFrame(second, RAW_ORDERS), 1)
+    amounts = {r.order_id: int(r.total_amount) for r in merger.fact().collect()}
+    assert amounts == {f"o{i}": 12 if i == 1 else 10 for i in range(9)}
+    # stored rows are never sorted again
+    assert sum(sorted_rows) == 9 + 2
+
+
 def test_backfill_replaces_only_months_in_range(spark, odd, store, monkeypatch):
     d, orders = odd
     stored = inc.MonthlyFact(spark, store.path("order_fact"))
