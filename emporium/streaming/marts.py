@@ -2,7 +2,8 @@
 
 Each micro-batch (``foreachBatch``) first stores its cleaned lines, partitioned
 by the batch id, so a batch replayed after a restart replaces its own files
-instead of adding them twice. It then recomputes only the mart slices the batch
+instead of adding them twice. Only the columns that the mart is computed from are
+stored, as every later batch may read them again. It then recomputes only the mart slices the batch
 touched: the order months of its lines (daily and category-month marts, whose
 rows depend only on their month) or the hash buckets of its customers or
 promotions. Late lines therefore update their own day or month, nothing is
@@ -26,6 +27,23 @@ NO_TABLE = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 MONTH = ["order_year", "order_month"]
 BUCKETS = 64
 
+#: What each mart is computed from.
+DAILY_COLUMNS = [
+    "order_date", "order_id", "customer_id", "quantity", "total_amount", "actual_amount", "order_status", "is_promotion",
+    *MONTH,
+]
+CATEGORY_COLUMNS = [
+    "category", "sub_category", "order_id", "quantity", "unit_price", "total_amount", "actual_amount", "discount_rate",
+    "order_status", *MONTH,
+]
+PROMOTION_COLUMNS = [
+    "promotion_id", "order_id", "customer_id", "total_amount", "actual_amount", "discount_rate", "order_status",
+]
+CUSTOMER_COLUMNS = [
+    "customer_id", "order_date", "order_id", "category", "quantity", "total_amount", "actual_amount", "order_status",
+    "is_promotion",
+]
+
 
 def raw_order_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
     r = spark.readStream.schema(RAW_ORDERS)
@@ -93,24 +111,24 @@ class StreamingMart:
     def lines(self) -> DataFrame:
         return self.spark.read.parquet(self.lines_path)
 
+    def add_lines(self, lines: DataFrame, batch_id: int, partition_by: list[str]) -> DataFrame:
+        """Store a batch's lines and return them as stored, so that the batch is cleaned once."""
+        lines = lines.withColumn("_batch", F.lit(batch_id))
+        write_partitions(lines, self.lines_path, [*partition_by, "_batch"])
+        return self.spark.read.schema(lines.schema).parquet(self.lines_path).where(F.col("_batch") == batch_id)
+
     def mart(self) -> DataFrame | None:
         return self.spark.read.parquet(self.mart_path) if _exists(self.spark, self.mart_path) else None
 
 
-def _fact_lines(batch: DataFrame, batch_id: int) -> DataFrame:
-    return wh.order_fact(batch).withColumn("_batch", F.lit(batch_id))
-
-
 def streaming_daily_sales(spark: SparkSession, source: str, store: TableStore, files_per_batch=None) -> DataFrame:
     m = StreamingMart(spark, store, "daily_sales")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        lines = _fact_lines(batch, batch_id)
-        write_partitions(lines, m.lines_path, MONTH + ["_batch"])
-        months = _touched(lines, MONTH)
+        months = _touched(m.add_lines(wh.order_fact(batch).select(*DAILY_COLUMNS), batch_id, MONTH), MONTH)
         if not months:
             return
-        recomputed = wh.daily_sales(m.lines().filter(in_partitions(MONTH, months)).select(*FACT_COLUMNS))
+        recomputed = wh.daily_sales(m.lines().filter(in_partitions(MONTH, months)))
         write_partitions(recomputed, m.mart_path, MONTH)
 
     m.run(raw_order_stream(spark, source, files_per_batch), handle)
@@ -125,12 +143,10 @@ def streaming_category_monthly(spark: SparkSession, source: str, store: TableSto
     empty = wh.category_monthly(wh.order_fact(spark.createDataFrame([], RAW_ORDERS)))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        lines = _fact_lines(batch, batch_id)
-        write_partitions(lines, m.lines_path, MONTH + ["_batch"])
-        months = _touched(lines, MONTH)
+        months = _touched(m.add_lines(wh.order_fact(batch).select(*CATEGORY_COLUMNS), batch_id, MONTH), MONTH)
         if not months:
             return
-        recomputed = wh.category_monthly(m.lines().filter(in_partitions(MONTH, months)).select(*FACT_COLUMNS))
+        recomputed = wh.category_monthly(m.lines().filter(in_partitions(MONTH, months)))
         write_partitions(recomputed, m.mart_path, MONTH)
 
     m.run(raw_order_stream(spark, source, files_per_batch), handle)
@@ -168,8 +184,8 @@ def _lines_of_keys(m: StreamingMart, batch_lines: DataFrame, key: str) -> DataFr
     """All stored lines of the keys present in a batch (bucket-pruned, then semi-joined)."""
     touched = _touched(batch_lines, ["_bucket"])
     keys = batch_lines.select(F.col(key).alias("_k")).distinct()
-    stored = m.lines().filter(in_partitions(["_bucket"], touched))
-    return stored.join(keys, stored[key].eqNullSafe(keys["_k"]), "left_semi").select(*FACT_COLUMNS)
+    stored = m.spark.read.schema(batch_lines.schema).parquet(m.lines_path).filter(in_partitions(["_bucket"], touched))
+    return stored.join(keys, stored[key].eqNullSafe(keys["_k"]), "left_semi")
 
 
 def streaming_promotion_effect(
@@ -181,14 +197,9 @@ def streaming_promotion_effect(
     empty = wh.promotion_effect(wh.order_fact(spark.createDataFrame([], RAW_ORDERS)), dim_promo)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        lines = (
-            _fact_lines(batch, batch_id)
-            .filter(F.col("promotion_id").isNotNull())
-            .withColumn("_bucket", bucket_of("promotion_id"))
-        )
-        write_partitions(lines, m.lines_path, ["_bucket", "_batch"])
-        stored = _lines_of_keys(m, spark.read.parquet(m.lines_path).filter(F.col("_batch") == batch_id),
-                                "promotion_id")
+        lines = wh.order_fact(batch).select(*PROMOTION_COLUMNS).filter(F.col("promotion_id").isNotNull())
+        lines = m.add_lines(lines.withColumn("_bucket", bucket_of("promotion_id")), batch_id, ["_bucket"])
+        stored = _lines_of_keys(m, lines, "promotion_id")
         upsert_by_key(spark, m.mart_path, wh.promotion_effect(stored, dim_promo), "promotion_id")
 
     m.run(raw_order_stream(spark, source, files_per_batch), handle)
@@ -206,10 +217,8 @@ def streaming_customer_behavior(
     empty = wh.customer_behavior(wh.order_fact(spark.createDataFrame([], RAW_ORDERS)), dim_cust)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        lines = _fact_lines(batch, batch_id).withColumn("_bucket", bucket_of("customer_id"))
-        write_partitions(lines, m.lines_path, ["_bucket", "_batch"])
-        stored = _lines_of_keys(m, spark.read.parquet(m.lines_path).filter(F.col("_batch") == batch_id),
-                                "customer_id")
+        lines = wh.order_fact(batch).select(*CUSTOMER_COLUMNS).withColumn("_bucket", bucket_of("customer_id"))
+        stored = _lines_of_keys(m, m.add_lines(lines, batch_id, ["_bucket"]), "customer_id")
         recomputed = wh.customer_behavior(stored, dim_cust).drop("recency_days")
         upsert_by_key(spark, m.mart_path, recomputed, "customer_id")
 
@@ -229,7 +238,7 @@ def streaming_fact_ingest(spark: SparkSession, source: str, store: TableStore, f
     quarantine = m.store.path("quarantine")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_partitions(_fact_lines(batch, batch_id), m.lines_path, MONTH + ["_batch"])
+        m.add_lines(wh.order_fact(batch), batch_id, MONTH)
         rejected = wh.rejected_order_lines(batch).withColumn("_batch", F.lit(batch_id))
         write_partitions(rejected, quarantine, ["_batch"])
 

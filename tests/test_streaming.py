@@ -302,3 +302,25 @@ def test_a_partition_is_written_by_few_tasks(spark, store):
     stored = spark.read.parquet(store.path("parts"))
     same_rows(stored, rows)
     assert len(stored.inputFiles()) == 5
+
+
+@pytest.mark.parametrize("job, unread", [
+    (marts.streaming_daily_sales, {"product_name", "category", "payment_method"}),
+    (marts.streaming_category_monthly, {"product_name", "customer_id", "payment_method"}),
+])
+def test_marts_store_only_what_they_are_computed_from(spark, odd, store, job, unread):
+    job(spark, land(odd[1], store.path("landing"), 2), store)
+    lines = spark.read.parquet(f"{store.root}/streams/{job.__name__.removeprefix('streaming_')}/lines")
+    assert lines.count() == wh.order_fact(odd[1]).count()
+    assert not unread & set(lines.columns)
+
+
+def test_customers_come_after_a_load_without_valid_lines(spark, odd, store):
+    orders = odd[1].where("order_id is not null")
+    source = store.path("landing")
+    orders.withColumn("quantity", F.lit(0)).write.parquet(f"{source}/load_0")
+    dim = wh.dim_customer(raw.read_customers(spark, odd[0]))
+    assert marts.streaming_customer_behavior(spark, f"{source}/load_*/*.parquet", store, dim).count() == 0
+    orders.write.parquet(f"{source}/load_1")
+    got = marts.streaming_customer_behavior(spark, f"{source}/load_*/*.parquet", store, dim)
+    same_rows(got, wh.customer_behavior(wh.order_fact(orders), dim))
