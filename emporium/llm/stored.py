@@ -2,18 +2,14 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from emporium.operators.ranking import ensure_checkpoint_dir
+from emporium.operators.ranking import new_folder, stored
 
-
-def new_folder(spark: SparkSession) -> str:
-    """A path of its own below the session's checkpoint folder."""
-    return f"{ensure_checkpoint_dir(spark)}/table-{uuid.uuid4().hex}"
+__all__ = ["new_folder", "short_lived", "stored"]
 
 
 @contextmanager
@@ -25,13 +21,3 @@ def short_lived(spark: SparkSession) -> Iterator[str]:
     finally:
         path = spark._jvm.org.apache.hadoop.fs.Path(folder)
         path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
-
-
-def stored(df: DataFrame, *partition_by: str, below: str | None = None) -> DataFrame:
-    """``df`` written once to a folder of its own below the session's checkpoint
-    folder and read back. For wide rows of which later steps read few columns:
-    a checkpoint keeps whole rows uncompressed. The files go when the
-    checkpoint folder is cleared, or with the folder ``below`` which they are put."""
-    path = f"{below}/{uuid.uuid4().hex}" if below else new_folder(df.sparkSession)
-    df.write.partitionBy(*partition_by).parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -33,7 +33,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from emporium.operators.ranking import materialized
+from emporium.operators.ranking import stored as stored_once
 from emporium.plans import warehouse as wh
 from emporium.sources.schemas import FACT_COLUMNS, RAW_ORDERS
 from emporium.sources.store import TableStore
@@ -112,17 +112,18 @@ class FactMerger:
         one value per calendar day) and the months that hold them as they will
         be. It runs before the fact is committed: after a stop in between, the
         batch is merged again and still finds the days that its lines left."""
-        # the batch's winning lines are read by several passes below; they are
-        # stored once (batch-sized)
-        passing = materialized(
+        # the batch's winning lines are read by several passes below, most of them
+        # for their keys only; they are stored once (batch-sized)
+        passing = stored_once(
             latest_per_key(wh.order_fact(batch, keep=["etl_time"])).select(*UPSERT_COLUMNS)
         )
         mine = passing.select(
             F.col("order_id").alias("_oid"), F.col("line_no").alias("_lno"), F.col("etl_time").alias("_at")
         )
         stored = self.fact()
-        # stored rows of the batch's keys: corrected and repeated lines only, found in the key columns
-        rivals = materialized(
+        # stored rows of the batch's keys: corrected and repeated lines only, found in the key
+        # columns. As files, their size is known: few are broadcast and no stored month is shuffled
+        rivals = stored_once(
             stored.select(*KEY, "etl_time", "order_date", *MONTH).join(mine, _same_key())
             .select("_oid", "_lno", "order_date", *MONTH, (F.col("etl_time") > F.col("_at")).alias("_later"))
         )
