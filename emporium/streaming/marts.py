@@ -13,6 +13,8 @@ build. Progress lives in the query's checkpoint folder on shared storage.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +28,8 @@ from emporium.sources.versioned import VersionedTable, in_partitions
 NO_TABLE = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 MONTH = ["order_year", "order_month"]
 BUCKETS = 64
+#: So many keys of a batch are sent to every task, to pick out their stored lines.
+FEW_KEYS = 50_000
 
 #: What each mart is computed from.
 DAILY_COLUMNS = [
@@ -180,12 +184,26 @@ def keyed_mart(spark: SparkSession, mart_path: str, rows: DataFrame) -> DataFram
     return VersionedTable(spark, mart_path, ["_bucket"]).read(rows.withColumn("_bucket", F.lit(0)).schema).drop("_bucket")
 
 
-def _lines_of_keys(m: StreamingMart, batch_lines: DataFrame, key: str) -> DataFrame:
-    """All stored lines of the keys present in a batch (bucket-pruned, then semi-joined)."""
-    touched = _touched(batch_lines, ["_bucket"])
-    keys = batch_lines.select(F.col(key).alias("_k")).distinct()
+def _update_keys(
+    m: StreamingMart, batch_lines: DataFrame, key: str, build: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Bring the rows of a batch's keys up to date in a mart stored by key bucket.
+
+    ``build`` makes mart rows from all stored lines of their keys. A batch of few
+    keys has only those recomputed. To pick out the lines of many keys, all stored
+    lines would have to be shuffled; their buckets are recomputed whole instead."""
+    in_buckets = batch_lines.groupBy("_bucket").agg(F.approx_count_distinct(key).alias("keys")).collect()
+    touched = [(r["_bucket"],) for r in in_buckets]
+    if not touched:
+        return
     stored = m.spark.read.schema(batch_lines.schema).parquet(m.lines_path).filter(in_partitions(["_bucket"], touched))
-    return stored.join(keys, stored[key].eqNullSafe(keys["_k"]), "left_semi")
+    if sum(r["keys"] for r in in_buckets) <= FEW_KEYS:
+        keys = F.broadcast(batch_lines.select(F.col(key).alias("_k")).distinct())
+        upsert_by_key(m.spark, m.mart_path, build(stored.join(keys, stored[key].eqNullSafe(keys["_k"]), "left_semi")), key)
+        return
+    mart = VersionedTable(m.spark, m.mart_path, ["_bucket"])
+    rows = build(stored).withColumn("_bucket", bucket_of(key))
+    mart.commit(mart.stage(rows.hint("rebalance", "_bucket")), touched)
 
 
 def streaming_promotion_effect(
@@ -199,8 +217,7 @@ def streaming_promotion_effect(
     def handle(batch: DataFrame, batch_id: int) -> None:
         lines = wh.order_fact(batch).select(*PROMOTION_COLUMNS).filter(F.col("promotion_id").isNotNull())
         lines = m.add_lines(lines.withColumn("_bucket", bucket_of("promotion_id")), batch_id, ["_bucket"])
-        stored = _lines_of_keys(m, lines, "promotion_id")
-        upsert_by_key(spark, m.mart_path, wh.promotion_effect(stored, dim_promo), "promotion_id")
+        _update_keys(m, lines, "promotion_id", lambda stored: wh.promotion_effect(stored, dim_promo))
 
     m.run(raw_order_stream(spark, source, files_per_batch), handle)
     return keyed_mart(spark, m.mart_path, empty)
@@ -218,9 +235,8 @@ def streaming_customer_behavior(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         lines = wh.order_fact(batch).select(*CUSTOMER_COLUMNS).withColumn("_bucket", bucket_of("customer_id"))
-        stored = _lines_of_keys(m, m.add_lines(lines, batch_id, ["_bucket"]), "customer_id")
-        recomputed = wh.customer_behavior(stored, dim_cust).drop("recency_days")
-        upsert_by_key(spark, m.mart_path, recomputed, "customer_id")
+        lines = m.add_lines(lines, batch_id, ["_bucket"])
+        _update_keys(m, lines, "customer_id", lambda stored: wh.customer_behavior(stored, dim_cust).drop("recency_days"))
 
     m.run(raw_order_stream(spark, source, files_per_batch), handle)
     if not _exists(spark, m.lines_path):

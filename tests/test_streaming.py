@@ -320,3 +320,20 @@ def test_customers_come_after_a_load_without_valid_lines(spark, odd, store):
     orders.write.parquet(f"{source}/load_1")
     got = marts.streaming_customer_behavior(spark, f"{source}/load_*/*.parquet", store, dim)
     same_rows(got, wh.customer_behavior(wh.order_fact(orders), dim))
+
+
+def test_a_batch_of_many_customers_recomputes_whole_buckets(spark, store, monkeypatch):
+    # made-up lines: the second load reaches half of the customers and one that is new
+    def line(number, customer, day, load):
+        return (*_line(f"o{number}", 1, day, dt.datetime(2024, 5, load))[:11], customer, *_line("", 1, day, dt.datetime(2024, 5, load))[12:])
+
+    first = [line(i, f"u{i % 40}" if i % 40 else None, "2024-01-05", 1) for i in range(120)]
+    second = [line(200 + i, f"u{i * 2}" if i else None, "2024-02-05", 2) for i in range(21)]
+    loads = [spark.createDataFrame(rows, RAW_ORDERS) for rows in (first, second)]
+    dim = spark.createDataFrame([("u1", "2023-01"), ("u2", "2023-02")], "customer_id string, cohort_month string")
+    monkeypatch.setattr(marts, "FEW_KEYS", 0)
+    monkeypatch.setattr(marts, "upsert_by_key", None)  # would look for old rows to keep
+    for i, load in enumerate(loads):
+        load.coalesce(1).write.parquet(store.path(f"landing/load_{i}"))
+        out = marts.streaming_customer_behavior(spark, store.path("landing/load_*/*.parquet"), store, dim)
+    same_rows(out, wh.customer_behavior(wh.order_fact(loads[0].union(loads[1])), dim))
