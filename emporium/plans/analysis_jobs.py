@@ -121,8 +121,13 @@ def clean_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def cleaning_report(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Rows before and after cleaning and the NULL share of every cleaned column.
+
+    Cleaning sorts all lines. Texts that it passes on unchanged only count as NULL
+    or not here, so they are sorted as empty texts."""
     i = Inputs(spark, raw_dir)
-    return an.cleaning_report(i.orders, i.customers, i.strict_orders, i.clean_customers)
+    short = i.orders.withColumns({c: F.when(F.col(c).isNotNull(), "") for c in an.UNCHANGED_TEXTS})
+    return an.cleaning_report(i.orders, i.customers, an.clean_orders_strict(short), i.clean_customers)
 
 
 def analyses(spark: SparkSession, orders: DataFrame, customers: DataFrame) -> dict[str, DataFrame]:
