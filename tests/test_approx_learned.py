@@ -296,3 +296,18 @@ def test_churn_propensity_with_too_short_a_history(spark):
     got = learned.churn_propensity(fact).collect()
     assert sorted(r.customer_id for r in got) == ["c0", "c1", "c2", "c3"]
     assert all(r.churn_probability is None for r in got)
+
+
+def test_lines_are_not_sorted_to_find_their_customers(spark):
+    columns = [*learned._RETURN_NUMBERS, "order_id", "line_no", "customer_id", "order_status", "promotion_id", "category", "payment_method"]
+    fact = spark.range(9).select(*[F.col("id").cast("string").alias(c) for c in columns])
+    customers = spark.range(9).selectExpr("cast(id as string) customer_id", "'east' region", "'new' segment")
+    promotions = F.broadcast(spark.range(9).selectExpr("cast(id as string) promotion_id", "'sale' promotion_type"))
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as if there were too many customers to send around
+    try:
+        lines = learned.return_lines(fact, customers, promotions)
+        assert "SortMergeJoin" not in lines._jdf.queryExecution().executedPlan().toString()
+        assert lines.where("region = 'east' and promotion_type = 'sale'").count() == 9
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
